@@ -186,3 +186,58 @@ def message_latency(spark: SparkSession, root: str) -> DataFrame:
     ads = tagged.filter(F.col("reject_reason").isNull()).select(
         "feed", "timestamp", F.col("ad_inserted_at").alias("inserted_at"))
     return monitoring.message_latency(ads)
+
+
+# ---------------------------------------------------------------- open-register sales
+
+def _responses(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "api_responses")
+
+
+def read_communes(spark: SparkSession, root: str) -> DataFrame:
+    from estatelens.sources import open_data
+    return open_data.read_communes(_responses(spark, root))
+
+
+def read_sections(spark: SparkSession, root: str) -> DataFrame:
+    from estatelens.sources import open_data
+    return open_data.read_sections(_responses(spark, root))
+
+
+def read_mutations(spark: SparkSession, root: str) -> DataFrame:
+    from estatelens.sources import open_data
+    return open_data.read_mutations(_responses(spark, root))
+
+
+def expand_geography(spark: SparkSession, root: str) -> DataFrame:
+    from estatelens.operators import dvf
+    from estatelens.sources import open_data
+    responses = _responses(spark, root)
+    return dvf.expand_geography(seeds.load_departments(_seed(spark, root)),
+                                open_data.read_communes(responses), open_data.read_sections(responses),
+                                open_data.read_mutations(responses))
+
+
+def null_sentinels(spark: SparkSession, root: str) -> DataFrame:
+    from estatelens.operators import dvf
+    return dvf.null_sentinels(expand_geography(spark, root))
+
+
+def coerce_mutations(spark: SparkSession, root: str) -> DataFrame:
+    from estatelens.operators import dvf
+    return dvf.coerce_mutations(null_sentinels(spark, root))
+
+
+def mutations_to_messages(spark: SparkSession, root: str) -> DataFrame:
+    from estatelens.operators import dvf
+    return dvf.mutations_to_messages(coerce_mutations(spark, root))
+
+
+def publish_messages(spark: SparkSession, root: str) -> DataFrame:
+    from estatelens.operators import dvf
+    return dvf.publish_messages(mutations_to_messages(spark, root))
+
+
+def dvf_ingest_counts(spark: SparkSession, root: str) -> DataFrame:
+    from estatelens.operators import dvf
+    return dvf.dvf_ingest_counts(coerce_mutations(spark, root))
