@@ -79,6 +79,9 @@ def _integral(text: Column, value: Column, key: str) -> Column:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Envelope columns plus ``id``, ``valid_json`` and each payload key as text.
 
+    ``id`` is the message coordinate ``topic:partition:offset`` unless the
+    input already carries an ``id`` (rows that are not broker messages).
+
     ``valid_json`` holds only for one complete JSON object; payload columns
     are null when the key is absent, JSON null, or the value is not valid.
     """
@@ -88,7 +91,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     df = messages.withColumns({"_j": parsed}).withColumns({"valid_json": F.coalesce(valid, F.lit(False))})
     fields = {k: F.when(F.col("valid_json"), json_value_text(F.col("_j")[k], k in NUMERIC_KEYS))
               for k in PAYLOAD_KEYS}
-    fields["id"] = message_id(F.col("topic"), F.col("partition"), F.col("offset"))
+    if "id" not in messages.columns:
+        fields["id"] = message_id(F.col("topic"), F.col("partition"), F.col("offset"))
     return df.withColumns(fields).drop("_j")
 
 

@@ -108,7 +108,7 @@ def append_checkpoints(checkpoints: DataFrame, advanced: DataFrame) -> DataFrame
 
 
 def extract_messages(extracted: DataFrame, topic: str = SCRAPER_TOPIC) -> DataFrame:
-    """Scraper messages for extracted documents: ``doc_id, source_id, topic, value``.
+    """Scraper messages for extracted documents: ``doc_id, source_id, last_seen, topic, value``.
 
     The value holds ``source_id``, ``last_seen`` as ``YYYY-MM-DD HH:MM:SS[.ffffff]``
     and the eleven item fields, nulls written out; a document without its
@@ -120,7 +120,7 @@ def extract_messages(extracted: DataFrame, topic: str = SCRAPER_TOPIC) -> DataFr
     short = F.to_json(F.struct(*head), {"ignoreNullFields": "false"})
     value = F.when(F.col("source_id").isNull(), None).when(F.col("_has_item"), full).otherwise(short)
     return (extracted.withColumn("value", value)
-            .select("doc_id", "source_id", F.lit(topic).alias("topic"), "value"))
+            .select("doc_id", "source_id", "last_seen", F.lit(topic).alias("topic"), "value"))
 
 
 def incremental_extract_with_flag(staged: DataFrame, checkpoints: DataFrame) -> DataFrame:

@@ -241,3 +241,46 @@ def publish_messages(spark: SparkSession, root: str) -> DataFrame:
 def dvf_ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     from estatelens.operators import dvf
     return dvf.dvf_ingest_counts(coerce_mutations(spark, root))
+
+
+# ---------------------------------------------------------------- change requests
+
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "change_requests")
+
+
+def _loaded_keys(spark: SparkSession, root: str) -> DataFrame:
+    from estatelens.operators import changes
+    seed = _seed(spark, root)
+    return changes.loaded_keys(seeds.load_cities(seed), seeds.load_departments(seed), seeds.load_regions(seed))
+
+
+def lookup_by_keys(spark: SparkSession, root: str) -> DataFrame:
+    from estatelens.operators import changes
+    return changes.lookup_by_keys(_ads(spark, root), _requests(spark, root))
+
+
+def paginate(spark: SparkSession, root: str, skip: int = 0, limit: int = 10) -> DataFrame:
+    from estatelens.operators import changes
+    return changes.paginate(_ads(spark, root), skip, limit)
+
+
+def insert_rows(spark: SparkSession, root: str) -> DataFrame:
+    from estatelens.operators import changes
+    return changes.insert_rows(_requests(spark, root), _loaded_keys(spark, root))
+
+
+def update_rows(spark: SparkSession, root: str) -> DataFrame:
+    from estatelens.operators import changes
+    return changes.update_rows(_requests(spark, root), _loaded_keys(spark, root))
+
+
+def update_ads(spark: SparkSession, root: str) -> DataFrame:
+    from estatelens.operators import changes
+    return changes.update_ads(_ads(spark, root), _requests(spark, root))
+
+
+def delete_rows(spark: SparkSession, root: str) -> DataFrame:
+    from estatelens.operators import changes
+    kept, _unknown = changes.delete_rows(_ads(spark, root), _requests(spark, root))
+    return kept
