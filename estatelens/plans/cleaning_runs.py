@@ -119,3 +119,26 @@ def avg_price_by_energy_class_of_cleaned(spark: SparkSession, root: str) -> Data
     """Price by energy class over ads cleaned from the message table, not the stored ads."""
     from estatelens.operators.analytics import avg_price_by_energy_class
     return avg_price_by_energy_class(cleaning.accepted_ads(tagged_messages(spark, root)))
+
+
+def _accepted_by_feed(spark: SparkSession, root: str):
+    from estatelens.session import shared_dir
+    shared_dir(spark)
+    # The model fit runs several small jobs over the listings: clean once, cut the lineage.
+    ads = cleaning.accepted_ads(tagged_messages(spark, root)).checkpoint()
+    return ads.filter(F.col("feed") == "scraper"), ads.filter(F.col("feed") == "dvf")
+
+
+def predict_missing_energy_classes(spark: SparkSession, root: str) -> DataFrame:
+    """DPE and GES classes for accepted sales, learnt from accepted listings outside the hold-out."""
+    from estatelens.operators import prediction
+    listings, sales = _accepted_by_feed(spark, root)
+    train = listings.filter(~prediction.is_held_out(F.col("id")))
+    return prediction.predict_classes(train, sales)
+
+
+def energy_class_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy of the class predictor against the most-frequent-class baseline."""
+    from estatelens.operators import prediction
+    listings, _ = _accepted_by_feed(spark, root)
+    return prediction.holdout_accuracy(listings)
