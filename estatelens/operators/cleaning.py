@@ -30,6 +30,7 @@ from estatelens.functions import codes
 from estatelens.functions.dates import iso_text_to_utc, is_iso_date_text
 from estatelens.functions.hashing import seeded_hash
 from estatelens.functions.json_text import json_value_text, parse_object, single_object
+from estatelens.operators.common import spread
 from estatelens.functions.numbers import (INTEGER_TEXT, is_finite, is_number_text, price_per_m2,
                                           to_double, trunc_to_int)
 from estatelens.schemas import CLEANED_AD_COLUMNS, DVF_TOPIC, PAYLOAD_KEYS
@@ -333,15 +334,22 @@ def finish_ads(df: DataFrame, now=None) -> DataFrame:
     return df.withColumns(cols)
 
 
+# Columns the ad, quarantine and report writers need from the tagged messages.
+OUTCOME_COLUMNS = ("id", "topic", "partition", "offset", "timestamp", "value", "feed", "source_id",
+                   "reject_reason")
+
+
 def tag_messages(messages: DataFrame, now=None, seed: int = IMPUTATION_SEED,
                  rental_max_price: float = RENTAL_MAX_PRICE, keep_event_date: bool = False,
-                 dvf_topic: str = DVF_TOPIC) -> DataFrame:
+                 dvf_topic: str = DVF_TOPIC, steps: bool = True) -> DataFrame:
     """All cleaning steps on message envelopes (``topic, partition, offset, value``).
 
-    One row per input message, with every intermediate column and the final
-    ``ad_*`` fields of accepted rows. A single narrow projection: no shuffle.
+    One row per input message with the outcome and the final ``ad_*`` fields
+    of accepted rows; with ``steps`` every intermediate column is kept too.
+    A narrow projection: no shuffle beyond spreading a small input over the
+    cores.
     """
-    df = parse_messages(messages)
+    df = parse_messages(spread(messages))
     df = route_by_topic(df, dvf_topic)
     df = coerce_dvf(df)
     df = filter_dvf(df)
@@ -352,7 +360,11 @@ def tag_messages(messages: DataFrame, now=None, seed: int = IMPUTATION_SEED,
     df = filter_scraped(df)
     df = validate_ads(df)
     df = classify_rejects(df)
-    return fence(finish_ads(df, now))
+    df = finish_ads(df, now)
+    if not steps:
+        df = df.select(*[c for c in OUTCOME_COLUMNS if c in df.columns],
+                       *[c for c in df.columns if c.startswith("ad_")])
+    return fence(df)
 
 
 def fence(df: DataFrame) -> DataFrame:

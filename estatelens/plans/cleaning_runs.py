@@ -90,42 +90,42 @@ def validate_ads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return tagged_messages(spark, root).select("id", "feed", "reject_reason")
+    return tagged_messages(spark, root, steps=False).select("id", "feed", "reject_reason")
 
 
 def score_energy_classes(spark: SparkSession, root: str) -> DataFrame:
-    ads = cleaning.accepted_ads(tagged_messages(spark, root))
+    ads = cleaning.accepted_ads(tagged_messages(spark, root, steps=False))
     return ads.select("id", "energy_consumption", "ges", "energy_consumption_score", "ges_score")
 
 
 def derive_price_per_m2(spark: SparkSession, root: str) -> DataFrame:
-    ads = cleaning.accepted_ads(tagged_messages(spark, root))
+    ads = cleaning.accepted_ads(tagged_messages(spark, root, steps=False))
     return ads.select("id", "price", "area", "price_per_m2")
 
 
 def union_feeds(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.accepted_ads(tagged_messages(spark, root))
+    return cleaning.accepted_ads(tagged_messages(spark, root, steps=False))
 
 
 def analysis_report(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.analysis_report(tagged_messages(spark, root))
+    return cleaning.analysis_report(tagged_messages(spark, root, steps=False))
 
 
 def reject_counts(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.reject_counts(tagged_messages(spark, root))
+    return cleaning.reject_counts(tagged_messages(spark, root, steps=False))
 
 
 def avg_price_by_energy_class_of_cleaned(spark: SparkSession, root: str) -> DataFrame:
     """Price by energy class over ads cleaned from the message table, not the stored ads."""
     from estatelens.operators.analytics import avg_price_by_energy_class
-    return avg_price_by_energy_class(cleaning.accepted_ads(tagged_messages(spark, root)))
+    return avg_price_by_energy_class(cleaning.accepted_ads(tagged_messages(spark, root, steps=False)))
 
 
 def _accepted_by_feed(spark: SparkSession, root: str):
     from estatelens.session import shared_dir
     shared_dir(spark)
     # The model fit runs several small jobs over the listings: clean once, cut the lineage.
-    ads = cleaning.accepted_ads(tagged_messages(spark, root)).checkpoint()
+    ads = cleaning.accepted_ads(tagged_messages(spark, root, steps=False)).checkpoint()
     return ads.filter(F.col("feed") == "scraper"), ads.filter(F.col("feed") == "dvf")
 
 

@@ -64,7 +64,7 @@ def write_cleaned(tagged: DataFrame, out: str, batch: str, started_at: datetime)
 def clean_messages(spark: SparkSession, root: str, out_dir: str | None = None, now=None) -> DataFrame:
     """Clean the whole message table into ads, a quarantine and one analysis report."""
     out, started = _out(spark, out_dir, "clean_messages"), _clock()
-    tagged = cleaning.tag_messages(read_table(spark, root, "ad_messages"), now=now)
+    tagged = cleaning.tag_messages(read_table(spark, root, "ad_messages"), now=now, steps=False)
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_cleaned(tagged, out, "run", started)
@@ -83,7 +83,7 @@ def append_ads(spark: SparkSession, root: str, out_dir: str | None = None, now=N
     """
     out = _out(spark, out_dir, "append_ads")
     table = table or f"{out}/property_ads"
-    ads = cleaning.accepted_ads(cleaning.tag_messages(read_table(spark, root, "ad_messages"), now=now))
+    ads = cleaning.accepted_ads(cleaning.tag_messages(read_table(spark, root, "ad_messages"), now=now, steps=False))
     existing = sinks.read_batches(spark, table, ADS_SCHEMA).select("id")
     new = ads.join(existing, "id", "left_anti")
     sinks.write_batch(new, table, f"append-{_clock().strftime('%Y%m%dT%H%M%S%f')}")
@@ -118,7 +118,7 @@ def dvf_to_ads(spark: SparkSession, root: str, out_dir: str | None = None, now=N
         F.concat_ws(":", F.col("response_id").cast("string"), F.col("position").cast("string")).alias("id"),
         "topic", F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
         F.lit(None).cast("timestamp").alias("timestamp"), "value")
-    tagged = cleaning.tag_messages(envelopes, now=now).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = cleaning.tag_messages(envelopes, now=now, steps=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_cleaned(tagged, out, "run", started)
     finally:
@@ -168,7 +168,7 @@ def staging_to_ads(spark: SparkSession, root: str, out_dir: str | None = None, n
     envelopes = written.select(F.col("doc_id").alias("id"), "topic", F.lit(None).cast("int").alias("partition"),
                                F.lit(None).cast("bigint").alias("offset"),
                                F.lit(None).cast("timestamp").alias("timestamp"), "value")
-    tagged = cleaning.tag_messages(envelopes, now=now).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = cleaning.tag_messages(envelopes, now=now, steps=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_cleaned(tagged, out, "run", started)
     finally:

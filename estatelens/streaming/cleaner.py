@@ -72,7 +72,7 @@ def start_stream_ads(messages: DataFrame, out_dir: str, checkpoint: str, now=Non
     def process(batch: DataFrame, batch_id: int) -> None:
         started = datetime.now(timezone.utc)
         stream = _stream_id(spark, checkpoint, cache)
-        tagged = cleaning.tag_messages(batch, now=now).persist(StorageLevel.MEMORY_AND_DISK)
+        tagged = cleaning.tag_messages(batch, now=now, steps=False).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_cleaned(tagged, out_dir, f"{stream}-{batch_id}", started)
         finally:
