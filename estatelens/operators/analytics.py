@@ -139,3 +139,65 @@ def price_per_m2_quantiles_by_class(ads: DataFrame, accuracy: int = 10000) -> Da
             .agg(F.count(F.lit(1)).alias("ads"), q.alias("_q"))
             .select("is_rental", "energy_consumption", "ads", F.col("_q")[0].alias("p10"),
                     F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90")))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the tables above return; the tests compare the operators with them.
+AVG_PRICE_BY_ENERGY_CLASS_SQL = """
+SELECT is_rental, energy_consumption, count(*) AS ads, avg(price) AS avg_price,
+       avg(price_per_m2) AS avg_price_per_m2
+FROM property_ads GROUP BY is_rental, energy_consumption
+"""
+
+CLASS_DISTRIBUTION_SQL = """
+WITH g AS (
+  SELECT is_rental, 'energy_consumption' AS grouping, energy_consumption, NULL::VARCHAR AS ges, count(*) AS ads
+  FROM property_ads GROUP BY is_rental, energy_consumption
+  UNION ALL
+  SELECT is_rental, 'ges', NULL::VARCHAR, ges, count(*) FROM property_ads GROUP BY is_rental, ges
+  UNION ALL
+  SELECT is_rental, 'both', energy_consumption, ges, count(*) FROM property_ads
+  GROUP BY is_rental, energy_consumption, ges)
+SELECT g.*, ads / sum(ads) OVER (PARTITION BY is_rental, grouping) AS share FROM g
+"""
+
+PRICE_ENERGY_CORRELATION_SQL = """
+WITH pairs AS (
+  SELECT is_rental, 'price' AS x, 'energy_consumption_score' AS y, price::DOUBLE AS xv,
+         energy_consumption_score::DOUBLE AS yv FROM property_ads
+  UNION ALL SELECT is_rental, 'price', 'ges_score', price, ges_score FROM property_ads
+  UNION ALL SELECT is_rental, 'energy_consumption_score', 'ges_score', energy_consumption_score,
+         ges_score FROM property_ads),
+s AS (
+  SELECT is_rental, x, y, count(*) FILTER (WHERE xv IS NOT NULL AND yv IS NOT NULL) AS pairs,
+         covar_samp(xv, yv) FILTER (WHERE xv IS NOT NULL AND yv IS NOT NULL) AS c,
+         var_samp(xv) FILTER (WHERE xv IS NOT NULL AND yv IS NOT NULL) AS vx,
+         var_samp(yv) FILTER (WHERE xv IS NOT NULL AND yv IS NOT NULL) AS vy
+  FROM pairs GROUP BY is_rental, x, y)
+SELECT is_rental, x, y, pairs,
+       CASE WHEN pairs >= 2 AND vx > 0 AND vy > 0 THEN c / sqrt(vx * vy) END AS correlation
+FROM s
+"""
+
+ENERGY_CLASS_PRICE_EFFECT_SQL = """
+WITH u AS (
+  SELECT is_rental, 'energy_consumption' AS kind, energy_consumption AS class, price_per_m2
+  FROM property_ads WHERE price_per_m2 IS NOT NULL AND energy_consumption IS NOT NULL
+  UNION ALL
+  SELECT is_rental, 'ges', ges, price_per_m2 FROM property_ads
+  WHERE price_per_m2 IS NOT NULL AND ges IS NOT NULL),
+c AS (SELECT is_rental, kind, class, count(*) AS ads, avg(price_per_m2) AS avg_price_per_m2,
+             sum(price_per_m2) AS s FROM u GROUP BY is_rental, kind, class),
+m AS (SELECT c.*, sum(s) OVER (PARTITION BY is_rental, kind) / sum(ads) OVER (PARTITION BY is_rental, kind)
+             AS market_avg FROM c)
+SELECT is_rental, kind, class, ads, avg_price_per_m2, market_avg,
+       CASE WHEN market_avg <> 0 THEN avg_price_per_m2 / market_avg END AS relative FROM m
+"""
+
+TOP_CITIES_BY_ADS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ads DESC, city_insee_code) AS INTEGER) AS rank,
+       city_insee_code, ads, avg_price_per_m2
+FROM (SELECT city_insee_code, count(*) AS ads, avg(price_per_m2) AS avg_price_per_m2
+      FROM property_ads WHERE NOT is_rental GROUP BY city_insee_code)
+ORDER BY ads DESC, city_insee_code LIMIT 20
+"""

@@ -67,3 +67,13 @@ def fetching_report(runs: DataFrame, items: DataFrame) -> DataFrame:
         "crawl_id", "source_name", F.lit(1).alias("fetch_type"), n.alias("item_processed_count"),
         (n > 0).alias("success"), "started_at", "ended_at",
         ((F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1e6).alias("duration_in_seconds"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+FETCHING_REPORT_SQL = """
+WITH n AS (SELECT crawl_id, count(*) AS c FROM crawl_items GROUP BY crawl_id)
+SELECT r.crawl_id, source_name, 1 AS fetch_type, coalesce(n.c, 0)::BIGINT AS item_processed_count,
+       coalesce(n.c, 0) > 0 AS success, started_at, ended_at,
+       (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS duration_in_seconds
+FROM crawl_runs r LEFT JOIN n USING (crawl_id)
+"""

@@ -155,3 +155,34 @@ def approx_distinct_listings_per_source(staged: DataFrame, rsd: float = 0.01) ->
     return staged.groupBy("source_id").agg(
         F.count(F.lit(1)).alias("staged_rows"),
         F.approx_count_distinct(listing, rsd).alias("distinct_listings"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+LATEST_CHECKPOINT_SQL = """
+SELECT source_id, max(last_schedule_date) AS last_schedule_date FROM schedule_checkpoints GROUP BY source_id
+"""
+
+SOURCE_FRESHNESS_SQL = """
+WITH s AS (SELECT source_id, max(last_seen) AS newest_last_seen, count(*) AS staged_rows
+           FROM staged_listings GROUP BY source_id),
+c AS (SELECT source_id, max(last_schedule_date) AS checkpoint FROM schedule_checkpoints GROUP BY source_id)
+SELECT s.source_id, newest_last_seen, checkpoint, staged_rows,
+       coalesce(checkpoint >= newest_last_seen, false) AS up_to_date
+FROM s LEFT JOIN c USING (source_id)
+"""
+
+SOURCE_BACKLOG_SQL = """
+WITH c AS (SELECT source_id, max(last_schedule_date) AS checkpoint FROM schedule_checkpoints GROUP BY source_id)
+SELECT source_id, count(*) AS staged_rows,
+       count(*) FILTER (WHERE checkpoint IS NULL OR last_seen > checkpoint) AS pending_rows,
+       count(*) FILTER (WHERE NOT (checkpoint IS NULL OR last_seen > checkpoint)) AS stranded_rows,
+       max(last_seen) AS newest_last_seen, max(checkpoint) AS checkpoint
+FROM staged_listings LEFT JOIN c USING (source_id) GROUP BY source_id
+"""
+
+ADVANCE_CHECKPOINTS_SQL = """
+WITH c AS (SELECT source_id, max(last_schedule_date) AS checkpoint FROM schedule_checkpoints GROUP BY source_id)
+SELECT source_id, max(last_seen) AS last_schedule_date
+FROM staged_listings LEFT JOIN c USING (source_id)
+WHERE checkpoint IS NULL OR last_seen > checkpoint GROUP BY source_id
+"""

@@ -68,3 +68,37 @@ def message_latency(ads_with_arrival: DataFrame, period: str = "hour") -> DataFr
             .select("period_start", "feed", "ads", "avg_latency_seconds",
                     F.col("_q")[0].alias("p50_latency_seconds"), F.col("_q")[1].alias("p95_latency_seconds"),
                     "max_latency_seconds"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+SCRAPING_HEALTH_SQL = """
+SELECT source_name, CAST(timezone('UTC', started_at) AS DATE) AS day, count(*) AS runs,
+       avg(CASE WHEN success THEN 1.0 ELSE 0.0 END) AS success_rate,
+       avg(duration_in_seconds) AS avg_duration, sum(item_processed_count)::BIGINT AS items,
+       CASE WHEN sum(duration_in_seconds) > 0
+            THEN sum(item_processed_count) / (sum(duration_in_seconds) / 60.0) END AS items_per_minute
+FROM fetching_reports GROUP BY 1, 2
+"""
+
+PROCESSING_HEALTH_SQL = """
+SELECT date_trunc('hour', timezone('UTC', started_at)) AS period_start, count(*) AS batches,
+       avg(duration_in_seconds) AS avg_duration, max(duration_in_seconds) AS max_duration,
+       avg(CASE WHEN accepted THEN 0.0 ELSE 1.0 END) AS not_accepted_share,
+       count(*) FILTER (WHERE list_contains(string_split(discard_reason, ','), 'filter_conditions')) AS filter_conditions,
+       count(*) FILTER (WHERE list_contains(string_split(discard_reason, ','), 'invalid_json')) AS invalid_json,
+       count(*) FILTER (WHERE list_contains(string_split(discard_reason, ','), 'missing_fields')) AS missing_fields,
+       count(*) FILTER (WHERE list_contains(string_split(discard_reason, ','), 'no_records')) AS no_records
+FROM analysis_reports GROUP BY 1
+"""
+
+DAILY_THROUGHPUT_SQL = """
+WITH r AS (SELECT CAST(timezone('UTC', started_at) AS DATE) AS day, count(*) AS extract_runs,
+                  sum(scheduled_ads_count)::BIGINT AS rows_scheduled,
+                  avg(CASE WHEN success THEN 0.0 ELSE 1.0 END) AS failed_share
+           FROM scheduling_reports GROUP BY 1),
+a AS (SELECT CAST(timezone('UTC', inserted_at) AS DATE) AS day, count(*) AS ads_stored
+      FROM property_ads GROUP BY 1)
+SELECT coalesce(r.day, a.day) AS day, coalesce(extract_runs, 0) AS extract_runs,
+       coalesce(rows_scheduled, 0) AS rows_scheduled, failed_share, coalesce(ads_stored, 0) AS ads_stored
+FROM r FULL OUTER JOIN a ON r.day = a.day
+"""
