@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from estatelens.functions import codes
 from estatelens.functions.dates import iso_text_to_utc, is_iso_date_text
 from estatelens.functions.hashing import seeded_hash
-from estatelens.functions.json_text import json_value_text, parse_object, single_object
+from estatelens.functions.json_text import json_value_text, object_keys, parse_object, single_object
 from estatelens.operators.common import spread
 from estatelens.functions.numbers import (INTEGER_TEXT, is_finite, is_number_text, price_per_m2,
                                           to_double, trunc_to_int)
@@ -112,7 +112,7 @@ def coerce_dvf(df: DataFrame) -> DataFrame:
     message, as does a non-finite rooms count or type.
     """
     is_sale = (F.col("feed") == "dvf") & F.col("valid_json")
-    keys = F.when(is_sale, F.json_object_keys(F.col("value")))
+    keys = F.when(is_sale, object_keys(F.col("value")))
     oks, values = [], {}
     for name in ("price", "area", "rooms_count", "building_type"):
         present = F.coalesce(F.array_contains(keys, name), F.lit(False))
