@@ -12,22 +12,24 @@ NON_FINITE_TEXT = r"[+-]?(nan|inf|infinity)"
 INTEGER_TEXT = r"[+-]?\d+"
 
 
-def is_number_text(text: Column, blanks: bool = True) -> Column:
+def is_number_text(text: Column, blanks: bool = True, nan: bool = True) -> Column:
     """True when ``text`` parses as a float: decimal, scientific, NaN or infinity.
 
-    Surrounding white space is allowed when ``blanks`` is true. Spark's own
+    Surrounding white space is allowed when ``blanks`` is true; ``nan=False``
+    refuses NaN spellings. Spark's own
     string-to-double cast is more lenient (``1d``, hex floats), so the shape
     is checked first.
     """
     pad = r"\s*" if blanks else ""
-    pattern = f"^{pad}({DECIMAL_TEXT}|(?i:{NON_FINITE_TEXT})){pad}$"
+    specials = NON_FINITE_TEXT if nan else r"[+-]?(inf|infinity)"
+    pattern = f"^{pad}({DECIMAL_TEXT}|(?i:{specials})){pad}$"
     return F.coalesce(text.rlike(pattern), F.lit(False))
 
 
-def to_double(text: Column, blanks: bool = True) -> Column:
+def to_double(text: Column, blanks: bool = True, nan: bool = True) -> Column:
     """The float a number text holds; null when it is not a number text."""
-    stripped = F.trim(text) if blanks else text
-    return F.when(is_number_text(text, blanks), stripped.try_cast("double"))
+    stripped = F.regexp_replace(text, r"^\s+|\s+$", "") if blanks else text
+    return F.when(is_number_text(text, blanks, nan), stripped.try_cast("double"))
 
 
 def is_finite(x: Column) -> Column:
