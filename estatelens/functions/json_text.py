@@ -96,14 +96,17 @@ def json_value_text(text: Column, numeric: bool = True) -> Column:
     return plain_number_text(text) if numeric else text
 
 
-# A bare non-finite number token in value position.
-_BARE_NON_FINITE = r"(?<=[:\[,]\s{0,16})[+-]?(NaN|Infinity)(?=\s*[,\]}])"
+# A bare non-finite number token in value position, with what precedes it.
+_BARE_NON_FINITE = r"([:\[,]\s*)[+-]?(?:NaN|Infinity)(?=\s*[,\]}])"
 
 
 def object_keys(value: Column) -> Column:
     """Top-level keys of a JSON object, also when it holds bare NaN or Infinity.
 
     ``json_object_keys`` uses a strict parser, so those tokens are replaced by
-    ``0`` first; replacing text inside a string literal cannot change the keys.
+    ``0`` first (only in texts that contain them); replacing text inside a
+    string literal cannot change the keys.
     """
-    return F.json_object_keys(F.regexp_replace(value, _BARE_NON_FINITE, "0"))
+    has_token = value.contains("NaN") | value.contains("Infinity")
+    cleaned = F.when(has_token, F.regexp_replace(value, _BARE_NON_FINITE, "$10")).otherwise(value)
+    return F.json_object_keys(cleaned)
