@@ -416,3 +416,11 @@ def reject_counts(tagged: DataFrame) -> DataFrame:
     """Messages per feed, payload source and outcome (null reason = accepted)."""
     return (tagged.groupBy("feed", "source_id", "reject_reason")
             .agg(F.count(F.lit(1)).alias("messages")))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+ROUTE_BY_TOPIC_SQL = """
+SELECT topic || ':' || "partition" || ':' || "offset" AS id, topic,
+       CASE WHEN topic = 'dvf-property-ads' THEN 'dvf' ELSE 'scraper' END AS feed
+FROM ad_messages
+"""

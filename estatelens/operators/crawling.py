@@ -77,3 +77,19 @@ SELECT r.crawl_id, source_name, 1 AS fetch_type, coalesce(n.c, 0)::BIGINT AS ite
        (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS duration_in_seconds
 FROM crawl_runs r LEFT JOIN n USING (crawl_id)
 """
+
+NORMALIZE_BUILDING_TYPE_SQL = """
+SELECT crawl_id, building_type AS label,
+       CASE lower(building_type)
+         WHEN 'house' THEN 'HOUSE' WHEN 'townhouse' THEN 'HOUSE' WHEN 'castle' THEN 'HOUSE'
+         WHEN 'flat' THEN 'APARTMENT' WHEN 'apartment' THEN 'APARTMENT' WHEN 'loft' THEN 'APARTMENT'
+         WHEN 'programme' THEN 'BUILDING' WHEN 'immeuble' THEN 'BUILDING' WHEN 'building' THEN 'BUILDING'
+         WHEN 'terrain' THEN 'LAND' WHEN 'land' THEN 'LAND'
+         WHEN 'parking' THEN 'PARKING'
+         WHEN 'office' THEN 'OFFICE' WHEN 'bureau' THEN 'OFFICE'
+         WHEN 'commerce' THEN 'SHOP' WHEN 'shop' THEN 'SHOP' WHEN 'local_commercial' THEN 'SHOP'
+         WHEN 'entrepot' THEN 'WAREHOUSE' WHEN 'warehouse' THEN 'WAREHOUSE'
+         WHEN 'other' THEN 'OTHER'
+         ELSE 'OTHER' END AS building_type
+FROM crawl_items
+"""

@@ -142,19 +142,25 @@ def scheduling_report(counts: DataFrame, started_at, ended_at) -> DataFrame:
          / 1e6).alias("duration_in_seconds"))
 
 
-def approx_distinct_listings_per_source(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per source: exact document count and an estimate of distinct listings.
+def approx_distinct_listings_per_source(staged: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Per source: document count and the number of distinct listings.
 
     A listing is its nested object as a whole (all eleven fields, nulls equal
-    to nulls; a missing object is one value). The object is rendered as JSON
-    text with nulls kept, so field positions cannot collide, and counted with
-    a HyperLogLog++ sketch (relative standard deviation ``rsd``) that merges
-    across partitions: re-staged copies never have to meet in one task.
+    to nulls; a missing object is one value), rendered as JSON text with nulls
+    kept so field positions cannot collide. By default the count is exact:
+    copies are first collapsed per (source, listing), a key that spreads even
+    a source holding a third of the rows over many tasks, then counted per
+    source. With ``rsd`` a HyperLogLog++ sketch of that relative error is
+    merged across partitions instead, in one pass.
     """
     listing = F.coalesce(F.to_json(F.col("property_ad_data"), {"ignoreNullFields": "false"}), F.lit("null"))
-    return staged.groupBy("source_id").agg(
-        F.count(F.lit(1)).alias("staged_rows"),
-        F.approx_count_distinct(listing, rsd).alias("distinct_listings"))
+    if rsd is not None:
+        return staged.groupBy("source_id").agg(
+            F.count(F.lit(1)).alias("staged_rows"),
+            F.approx_count_distinct(listing, rsd).alias("distinct_listings"))
+    per_listing = staged.groupBy("source_id", listing.alias("_listing")).agg(F.count(F.lit(1)).alias("_n"))
+    return per_listing.groupBy("source_id").agg(F.sum("_n").cast("bigint").alias("staged_rows"),
+                                                F.count(F.lit(1)).alias("distinct_listings"))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names).
@@ -186,3 +192,36 @@ SELECT source_id, max(last_seen) AS last_schedule_date
 FROM staged_listings LEFT JOIN c USING (source_id)
 WHERE checkpoint IS NULL OR last_seen > checkpoint GROUP BY source_id
 """
+
+LAST_SEEN_PER_SOURCE_SQL = """
+SELECT source_id, max(last_seen) AS last_seen FROM staged_listings GROUP BY source_id
+"""
+
+ADS_PER_SOURCE_SQL = """
+SELECT source_id, count(*) AS staged_rows FROM staged_listings GROUP BY source_id
+"""
+
+APPROX_DISTINCT_LISTINGS_PER_SOURCE_SQL = """
+SELECT source_id, count(*) AS staged_rows,
+       count(DISTINCT property_ad_data) + max(CASE WHEN property_ad_data IS NULL THEN 1 ELSE 0 END)
+         AS distinct_listings
+FROM staged_listings GROUP BY source_id
+"""
+
+FLATTEN_STAGED_SQL = """
+SELECT doc_id, source_id, last_seen, property_ad_data.building_type, property_ad_data.is_rent,
+       property_ad_data.price, property_ad_data.area, property_ad_data.latitude, property_ad_data.longitude,
+       property_ad_data.rooms_count, property_ad_data.energy_consumption, property_ad_data.ges,
+       property_ad_data.city_insee_code, property_ad_data.publication_date
+FROM staged_listings
+"""
+
+INCREMENTAL_EXTRACT_SQL = """
+WITH c AS (SELECT source_id, max(last_schedule_date) AS checkpoint FROM schedule_checkpoints GROUP BY source_id)
+SELECT doc_id, s.source_id, last_seen, property_ad_data.building_type, property_ad_data.is_rent,
+       property_ad_data.price, property_ad_data.area, property_ad_data.latitude, property_ad_data.longitude,
+       property_ad_data.rooms_count, property_ad_data.energy_consumption, property_ad_data.ges,
+       property_ad_data.city_insee_code, property_ad_data.publication_date
+FROM staged_listings s LEFT JOIN c USING (source_id)
+WHERE checkpoint IS NULL OR last_seen > checkpoint
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.operators.common import broadcast_if_small
+from estatelens.sources.seeds import LOAD_CITIES_SQL, LOAD_DEPARTMENTS_SQL, LOAD_REGIONS_SQL
 
 
 def enrich_geography(ads: DataFrame, cities: DataFrame, departments: DataFrame,
@@ -27,3 +28,26 @@ def enrich_geography(ads: DataFrame, cities: DataFrame, departments: DataFrame,
     return (ads.join(city, "city_insee_code", "left")
             .join(dept, "department_insee_code", "left")
             .join(region, "region_insee_code", "left"))
+
+
+# Reference SQL (DuckDB dialect): each ad with its city, department and region.
+ENRICH_GEOGRAPHY_SQL = (
+    "WITH cities AS (" + LOAD_CITIES_SQL + "), departments AS (" + LOAD_DEPARTMENTS_SQL
+    + "), regions AS (" + LOAD_REGIONS_SQL + """)
+SELECT a.id, a.city_insee_code, c.name AS city_name, c.department_insee_code, d.name AS department_name,
+       d.region_insee_code, r.name AS region_name
+FROM property_ads a
+LEFT JOIN cities c ON c.city_insee_code = a.city_insee_code
+LEFT JOIN departments d ON d.department_insee_code = c.department_insee_code
+LEFT JOIN regions r ON r.region_insee_code = d.region_insee_code
+""")
+
+DEPARTMENT_GES_PRICE_SQL = (
+    "WITH cities AS (" + LOAD_CITIES_SQL + "), departments AS (" + LOAD_DEPARTMENTS_SQL + """)
+SELECT d.department_insee_code, a.is_rental, count(*) AS ads, avg(a.ges_score) AS avg_ges_score,
+       avg(a.price_per_m2) AS avg_price_per_m2
+FROM property_ads a
+LEFT JOIN cities c ON c.city_insee_code = a.city_insee_code
+LEFT JOIN departments d ON d.department_insee_code = c.department_insee_code
+GROUP BY d.department_insee_code, a.is_rental
+""")

@@ -130,3 +130,92 @@ def load_cities(seed_lines: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("population"),
         pad_code(F.col("department_insee_code")).alias("department_insee_code"))
     return _first_line_per_key(df, "city_insee_code")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names). Fields
+# are trimmed of white space, empty fields are null, codes are padded to two
+# characters, and the earliest valid line wins for a repeated key.
+LOAD_REGIONS_SQL = r"""
+WITH l AS (
+  SELECT line_no, string_split(line, ',') AS f FROM seed_lines
+  WHERE file_name = 'regions.csv' AND line_no <> 1 AND regexp_replace(line, '\s', '', 'g') <> ''),
+t AS (
+  SELECT line_no, len(f) AS n,
+         nullif(regexp_replace(f[1], '^\s+|\s+$', '', 'g'), '') AS insee_code,
+         nullif(regexp_replace(f[2], '^\s+|\s+$', '', 'g'), '') AS name,
+         nullif(regexp_replace(f[3], '^\s+|\s+$', '', 'g'), '') AS area,
+         nullif(regexp_replace(f[4], '^\s+|\s+$', '', 'g'), '') AS population,
+         nullif(regexp_replace(f[5], '^\s+|\s+$', '', 'g'), '') AS capital_city_insee_code
+  FROM l),
+v AS (
+  SELECT * FROM t
+  WHERE n = 5 AND insee_code IS NOT NULL AND name IS NOT NULL
+    AND (area IS NULL OR regexp_full_match(area, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:[+-]?(nan|inf|infinity))'))
+    AND (population IS NULL OR regexp_full_match(population, '[+-]?\d+'))),
+k AS (
+  SELECT CASE WHEN length(insee_code) < 2 THEN lpad(insee_code, 2, '0') ELSE insee_code END AS region_insee_code,
+         name, TRY_CAST(area AS DOUBLE) AS area, TRY_CAST(population AS INTEGER) AS population,
+         capital_city_insee_code, line_no FROM v)
+SELECT region_insee_code, name, area, population, capital_city_insee_code FROM (
+  SELECT *, row_number() OVER (PARTITION BY region_insee_code ORDER BY line_no) AS rn FROM k) WHERE rn = 1
+"""
+
+LOAD_DEPARTMENTS_SQL = r"""
+WITH l AS (
+  SELECT line_no, string_split(line, ',') AS f FROM seed_lines
+  WHERE file_name = 'departments.csv' AND line_no <> 1 AND regexp_replace(line, '\s', '', 'g') <> ''),
+t AS (
+  SELECT line_no, len(f) AS n,
+         nullif(regexp_replace(f[1], '^\s+|\s+$', '', 'g'), '') AS insee_code,
+         nullif(regexp_replace(f[2], '^\s+|\s+$', '', 'g'), '') AS name,
+         nullif(regexp_replace(f[3], '^\s+|\s+$', '', 'g'), '') AS area,
+         nullif(regexp_replace(f[4], '^\s+|\s+$', '', 'g'), '') AS population,
+         nullif(regexp_replace(f[5], '^\s+|\s+$', '', 'g'), '') AS capital_city_insee_code,
+         nullif(regexp_replace(f[6], '^\s+|\s+$', '', 'g'), '') AS region_insee_code
+  FROM l),
+v AS (
+  SELECT * FROM t
+  WHERE n = 6 AND insee_code IS NOT NULL AND name IS NOT NULL AND region_insee_code IS NOT NULL
+    AND (area IS NULL OR regexp_full_match(area, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:[+-]?(nan|inf|infinity))'))
+    AND (population IS NULL OR regexp_full_match(population, '[+-]?\d+'))),
+k AS (
+  SELECT CASE WHEN length(insee_code) < 2 THEN lpad(insee_code, 2, '0') ELSE insee_code END
+           AS department_insee_code,
+         name, TRY_CAST(area AS DOUBLE) AS area, TRY_CAST(population AS INTEGER) AS population,
+         capital_city_insee_code,
+         CASE WHEN length(region_insee_code) < 2 THEN lpad(region_insee_code, 2, '0') ELSE region_insee_code END
+           AS region_insee_code,
+         line_no FROM v)
+SELECT department_insee_code, name, area, population, capital_city_insee_code, region_insee_code FROM (
+  SELECT *, row_number() OVER (PARTITION BY department_insee_code ORDER BY line_no) AS rn FROM k) WHERE rn = 1
+"""
+
+LOAD_CITIES_SQL = r"""
+WITH l AS (
+  SELECT line_no, string_split(line, ',') AS f FROM seed_lines
+  WHERE file_name = 'cities.csv' AND line_no <> 1 AND regexp_replace(line, '\s', '', 'g') <> ''),
+t AS (
+  SELECT line_no, len(f) AS n,
+         nullif(regexp_replace(f[1], '^\s+|\s+$', '', 'g'), '') AS insee_code,
+         nullif(regexp_replace(f[2], '^\s+|\s+$', '', 'g'), '') AS zip_code,
+         nullif(regexp_replace(f[3], '^\s+|\s+$', '', 'g'), '') AS name,
+         nullif(regexp_replace(f[4], '^\s+|\s+$', '', 'g'), '') AS latitude,
+         nullif(regexp_replace(f[5], '^\s+|\s+$', '', 'g'), '') AS longitude,
+         nullif(regexp_replace(f[6], '^\s+|\s+$', '', 'g'), '') AS department_insee_code
+  FROM l),
+v AS (
+  SELECT * FROM t
+  WHERE n = 6 AND insee_code IS NOT NULL AND name IS NOT NULL AND department_insee_code IS NOT NULL
+    AND zip_code IS NOT NULL AND regexp_full_match(zip_code, '[+-]?\d+')
+    AND (latitude IS NULL OR regexp_full_match(latitude, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:[+-]?(nan|inf|infinity))'))
+    AND (longitude IS NULL OR regexp_full_match(longitude, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:[+-]?(nan|inf|infinity))'))),
+k AS (
+  SELECT insee_code AS city_insee_code, TRY_CAST(zip_code AS INTEGER) AS zip_code, name,
+         TRY_CAST(latitude AS DOUBLE) AS latitude, TRY_CAST(longitude AS DOUBLE) AS longitude,
+         NULL::DOUBLE AS area, NULL::INTEGER AS population,
+         CASE WHEN length(department_insee_code) < 2 THEN lpad(department_insee_code, 2, '0')
+              ELSE department_insee_code END AS department_insee_code,
+         line_no FROM v)
+SELECT city_insee_code, zip_code, name, latitude, longitude, area, population, department_insee_code FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_insee_code ORDER BY line_no) AS rn FROM k) WHERE rn = 1
+"""

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -21,31 +22,28 @@ def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+        return None if math.isnan(v) else round(v, 6)
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
         return pd.Timestamp(v).isoformat()
-    if isinstance(v, pd.Timestamp) or hasattr(v, "tzinfo"):
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        if pd.isna(v):
+            return None
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(v.tolist() if hasattr(v, "tolist") else v)
-    if hasattr(v, "item"):
-        return v.item()
+    if v is pd.NaT or v is pd.NA:
+        return None
     return v
 
 
 def rows(df: pd.DataFrame, columns) -> list:
-    out = []
-    for rec in df[list(columns)].itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist")
-                                        and pd.isna(x)) else x) for x in rec))
+    out = [tuple(_norm(x) for x in rec) for rec in df[list(columns)].itertuples(index=False)]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
