@@ -13,11 +13,16 @@ BROADCAST_MAX_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when its row count is at most ``max_rows``.
 
-    The count is taken on the (small, filtered) dimension itself, so the
-    broadcast size is checked, not assumed; a larger side is left to a
-    shuffle join planned by adaptive execution, with skew splitting.
+    The side is first materialized once with ``checkpoint()`` in the shared
+    checkpoint folder, so the count that proves its size and the join that
+    uses it read the same stored rows instead of recomputing them; a larger
+    side is left to a shuffle join planned by adaptive execution, with skew
+    splitting.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    from estatelens.session import shared_dir
+    shared_dir(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
 def spread(df: DataFrame) -> DataFrame:
