@@ -47,6 +47,11 @@ def single_object(value: Column) -> Column:
     with ``}``, and its brackets may return to depth zero only at the end.
     Meant for texts whose leading object ``from_json`` already accepted.
     """
+    trimmed = F.regexp_replace(value, r"^\s+|\s+$", "")
+    opens = F.length(trimmed) - F.length(F.replace(trimmed, F.lit("{"), F.lit("")))
+    closes = F.length(trimmed) - F.length(F.replace(trimmed, F.lit("}"), F.lit("")))
+    # Fast path: a flat object, whose only braces are its first and last character.
+    flat = trimmed.startswith("{") & trimmed.endswith("}") & (opens == 1) & (closes == 1)
     skeleton = F.regexp_replace(F.regexp_replace(value, _STRING_LITERAL, '""'), r"^\s+|\s+$", "")
     brackets = F.regexp_replace(skeleton, r"[^\[\]{}]", "")
     closes_once = F.aggregate(
@@ -58,8 +63,8 @@ def single_object(value: Column) -> Column:
             (acc["early"] | ((acc["depth"] == 0) & (acc["seen"] > 0) & (ch != ""))).alias("early"),
             (acc["seen"] + 1).alias("seen")),
         lambda acc: ~acc["early"])
-    return (skeleton.startswith("{") & skeleton.endswith("}")
-            & ((brackets == "{}") | closes_once))
+    return flat | (skeleton.startswith("{") & skeleton.endswith("}")
+                   & ((brackets == "{}") | closes_once))
 
 
 def plain_number_text(text: Column) -> Column:

@@ -112,10 +112,13 @@ def coerce_dvf(df: DataFrame) -> DataFrame:
     message, as does a non-finite rooms count or type.
     """
     is_sale = (F.col("feed") == "dvf") & F.col("valid_json")
-    keys = F.when(is_sale, object_keys(F.col("value")))
+    # Keys are listed only when a field is null, to tell an absent key from JSON null.
+    some_null = (F.col("price").isNull() | F.col("area").isNull() | F.col("rooms_count").isNull()
+                 | F.col("building_type").isNull())
+    keys = F.when(is_sale & some_null, object_keys(F.col("value")))
     oks, values = [], {}
     for name in ("price", "area", "rooms_count", "building_type"):
-        present = F.coalesce(F.array_contains(keys, name), F.lit(False))
+        present = F.col(name).isNotNull() | F.coalesce(F.array_contains(keys, name), F.lit(False))
         text = F.col(name)
         number = F.when(~present, F.lit(0.0)).otherwise(to_double(text))
         ok = ~present | is_number_text(text)
