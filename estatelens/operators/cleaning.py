@@ -16,7 +16,7 @@ Feed rules:
 * scraped listings (every other topic): enum names mapped to codes, both
   energy classes required, the listing stamp used as publication date.
 
-Both then pass the stored-ad contract check and get scores and price per m2.
+Both then pass the stored-ad rules and get scores and price per m2.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ from estatelens.schemas import CLEANED_AD_COLUMNS, DVF_TOPIC, PAYLOAD_KEYS
 
 # Clock used when the caller gives none: fixed, so that a replayed batch
 # produces equal rows. Pass the run's own time for production stamps.
-REFERENCE_NOW = datetime(2025, 1, 1, tzinfo=timezone.utc)
+FIXED_NOW = datetime(2025, 1, 1, tzinfo=timezone.utc)
 IMPUTATION_SEED = 42
 RENTAL_MAX_PRICE = 5000.0
 DVF_MIN_PRICE = 200.0          # exclusive
@@ -52,7 +52,7 @@ CLASS_KINDS = ("energy_consumption", "ges")
 
 def _now(now) -> Column:
     if now is None:
-        now = REFERENCE_NOW
+        now = FIXED_NOW
     return now if isinstance(now, Column) else F.lit(now).cast("timestamp")
 
 
@@ -228,7 +228,7 @@ def filter_scraped(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- both feeds
 
 def validate_ads(df: DataFrame) -> DataFrame:
-    """Stored-ad contract check of candidates of both feeds.
+    """Stored-ad rules checked on candidates of both feeds.
 
     Adds ``violations`` (sorted broken field names) and ``valid`` for rows that
     passed their feed's filter; null elsewhere.

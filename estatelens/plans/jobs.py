@@ -243,7 +243,7 @@ def _dimensions(spark: SparkSession, root: str):
 def apply_change_requests(spark: SparkSession, root: str, out_dir: str | None = None, now=None) -> DataFrame:
     """Apply the whole change log to ads and dimensions, writing new snapshots and outcomes."""
     out = _out(spark, out_dir, "apply_change_requests")
-    now = now or cleaning.REFERENCE_NOW
+    now = now or cleaning.FIXED_NOW
     ads, requests = read_table(spark, root, "property_ads"), read_table(spark, root, "change_requests")
     base = ads.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     result, ad_outcomes = changes.apply_ad_requests(ads, requests, now, int(base))
