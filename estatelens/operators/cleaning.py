@@ -99,8 +99,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def route_by_topic(messages: DataFrame, dvf_topic: str = DVF_TOPIC) -> DataFrame:
     """Adds ``feed``: ``dvf`` for the sales topic, ``scraper`` for every other topic."""
-    return messages.withColumn(
-        "feed", F.when(F.col("topic") == dvf_topic, F.lit("dvf")).otherwise(F.lit("scraper")))
+    return messages.withColumns(
+        {"feed": F.when(F.col("topic") == dvf_topic, F.lit("dvf")).otherwise(F.lit("scraper"))})
 
 
 # ---------------------------------------------------------------- sales feed
@@ -350,9 +350,57 @@ def tag_messages(messages: DataFrame, now=None, seed: int = IMPUTATION_SEED,
     One row per input message with the outcome and the final ``ad_*`` fields
     of accepted rows; with ``steps`` every intermediate column is kept too.
     A narrow projection: no shuffle beyond spreading a small input over the
-    cores.
+    cores. The column expressions are built once per session and parameter
+    set and replayed, so a micro-batch does not pay for building them again.
     """
-    df = parse_messages(spread(messages))
+    params = (now, seed, rental_max_price, keep_event_date, dvf_topic, steps, tuple(messages.columns))
+    if isinstance(now, Column):
+        recipe = _record(params)
+    else:
+        recipe = _recipe(messages.sparkSession, params)
+    df = spread(messages)
+    for method, args in recipe:
+        df = getattr(df, method)(*args)
+    return df
+
+
+_RECIPES: dict = {}
+
+
+def _recipe(spark, params):
+    key = (id(spark._jsparkSession), params)
+    if key not in _RECIPES:
+        _RECIPES[key] = _record(params)
+    return _RECIPES[key]
+
+
+class _Recorder:
+    """Stands in for a DataFrame while the steps build their columns, noting each call."""
+
+    def __init__(self, columns):
+        self.columns = list(columns)
+        self.calls = []
+
+    def withColumns(self, cols):
+        self.calls.append(("withColumns", (dict(cols),)))
+        self.columns += [c for c in cols if c not in self.columns]
+        return self
+
+    def drop(self, *names):
+        self.calls.append(("drop", names))
+        self.columns = [c for c in self.columns if c not in names]
+        return self
+
+    def select(self, *cols):
+        self.calls.append(("select", cols))
+        self.columns = [c if isinstance(c, str) else None for c in cols]
+        return self
+
+
+def _record(params):
+    now, seed, rental_max_price, keep_event_date, dvf_topic, steps, columns = params
+    df = _Recorder(columns)
+    df = parse_messages(df)
     df = route_by_topic(df, dvf_topic)
     df = coerce_dvf(df)
     df = filter_dvf(df)
@@ -367,7 +415,8 @@ def tag_messages(messages: DataFrame, now=None, seed: int = IMPUTATION_SEED,
     if not steps:
         df = df.select(*[c for c in OUTCOME_COLUMNS if c in df.columns],
                        *[c for c in df.columns if c.startswith("ad_")])
-    return fence(df)
+    df = fence(df)
+    return df.calls
 
 
 def fence(df: DataFrame) -> DataFrame:

@@ -30,8 +30,11 @@ def spread(df: DataFrame) -> DataFrame:
 
     Cleaning costs CPU per row; a large input already arrives in many splits
     and is left alone, while a single file (or a small micro-batch) would
-    otherwise be cleaned by one task.
+    otherwise be cleaned by one task. Streaming frames are returned as they
+    are (their sources set the parallelism, e.g. Kafka ``minPartitions``).
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
