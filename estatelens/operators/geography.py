@@ -51,3 +51,23 @@ LEFT JOIN cities c ON c.city_insee_code = a.city_insee_code
 LEFT JOIN departments d ON d.department_insee_code = c.department_insee_code
 GROUP BY d.department_insee_code, a.is_rental
 """)
+
+ENERGY_CLASS_PRICE_EFFECT_BY_DEPARTMENT_SQL = (
+    "WITH cities AS (" + LOAD_CITIES_SQL + "), departments AS (" + LOAD_DEPARTMENTS_SQL + """),
+e AS (SELECT d.department_insee_code, a.* FROM property_ads a
+      LEFT JOIN cities c ON c.city_insee_code = a.city_insee_code
+      LEFT JOIN departments d ON d.department_insee_code = c.department_insee_code),
+u AS (
+  SELECT department_insee_code, is_rental, 'energy_consumption' AS kind, energy_consumption AS class, price_per_m2
+  FROM e WHERE price_per_m2 IS NOT NULL AND energy_consumption IS NOT NULL
+  UNION ALL
+  SELECT department_insee_code, is_rental, 'ges', ges, price_per_m2 FROM e
+  WHERE price_per_m2 IS NOT NULL AND ges IS NOT NULL),
+g AS (SELECT department_insee_code, is_rental, kind, class, count(*) AS ads,
+             avg(price_per_m2) AS avg_price_per_m2, sum(price_per_m2) AS s
+      FROM u GROUP BY department_insee_code, is_rental, kind, class),
+m AS (SELECT g.*, sum(s) OVER (PARTITION BY department_insee_code, is_rental, kind)
+               / sum(ads) OVER (PARTITION BY department_insee_code, is_rental, kind) AS market_avg FROM g)
+SELECT department_insee_code, is_rental, kind, class, ads, avg_price_per_m2, market_avg,
+       CASE WHEN market_avg <> 0 THEN avg_price_per_m2 / market_avg END AS relative FROM m
+""")

@@ -219,3 +219,41 @@ k AS (
 SELECT city_insee_code, zip_code, name, latitude, longitude, area, population, department_insee_code FROM (
   SELECT *, row_number() OVER (PARTITION BY city_insee_code ORDER BY line_no) AS rn FROM k) WHERE rn = 1
 """
+
+VALIDATE_RECORDS_SQL = r"""
+WITH l AS (
+  SELECT file_name, line_no, string_split(line, ',') AS f FROM seed_lines
+  WHERE file_name IN ('regions.csv', 'departments.csv', 'cities.csv') AND line_no <> 1
+    AND regexp_replace(line, '\s', '', 'g') <> ''),
+t AS (
+  SELECT file_name, line_no, f, len(f) AS n,
+         list_transform(f, lambda x: nullif(regexp_replace(x, '^\s+|\s+$', '', 'g'), '')) AS v FROM l),
+c AS (
+  SELECT file_name, line_no, n,
+    CASE file_name WHEN 'regions.csv' THEN 5 ELSE 6 END AS expected,
+    CASE file_name
+      WHEN 'regions.csv' THEN [
+        CASE WHEN v[3] IS NOT NULL AND NOT regexp_full_match(v[3], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:[+-]?(nan|inf|infinity))') THEN 'area' END,
+        CASE WHEN v[1] IS NULL THEN 'insee_code' END,
+        CASE WHEN v[2] IS NULL THEN 'name' END,
+        CASE WHEN v[4] IS NOT NULL AND NOT regexp_full_match(v[4], '[+-]?\d+') THEN 'population' END]
+      WHEN 'departments.csv' THEN [
+        CASE WHEN v[3] IS NOT NULL AND NOT regexp_full_match(v[3], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:[+-]?(nan|inf|infinity))') THEN 'area' END,
+        CASE WHEN v[1] IS NULL THEN 'insee_code' END,
+        CASE WHEN v[2] IS NULL THEN 'name' END,
+        CASE WHEN v[4] IS NOT NULL AND NOT regexp_full_match(v[4], '[+-]?\d+') THEN 'population' END,
+        CASE WHEN v[6] IS NULL THEN 'region_insee_code' END]
+      ELSE [
+        CASE WHEN v[6] IS NULL THEN 'department_insee_code' END,
+        CASE WHEN v[1] IS NULL THEN 'insee_code' END,
+        CASE WHEN v[4] IS NOT NULL AND NOT regexp_full_match(v[4], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:[+-]?(nan|inf|infinity))') THEN 'latitude' END,
+        CASE WHEN v[5] IS NOT NULL AND NOT regexp_full_match(v[5], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:[+-]?(nan|inf|infinity))') THEN 'longitude' END,
+        CASE WHEN v[3] IS NULL THEN 'name' END,
+        CASE WHEN v[2] IS NULL OR NOT regexp_full_match(v[2], '[+-]?\d+') THEN 'zip_code' END]
+    END AS checks
+  FROM t)
+SELECT file_name, line_no, len(violations) = 0 AS valid, violations FROM (
+  SELECT file_name, line_no,
+         CASE WHEN n <> expected THEN ['field_count'] ELSE list_filter(checks, lambda x: x IS NOT NULL) END AS violations
+  FROM c)
+"""
