@@ -64,3 +64,16 @@ def test_streaming_health_equals_batch(spark, data_dir):
     from estatelens.operators.monitoring import processing_health
     batch = processing_health(read_table(spark, root, "analysis_reports"))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select(*streamed.columns).collect()))
+
+
+def test_tagging_runs_on_a_streaming_frame(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    stream = cleaner.read_message_stream(spark, os.path.join(root, "ad_messages.parquet"))
+    counts = cleaning.tag_messages(stream, steps=False).groupBy("reject_reason").count()
+    q = counts.writeStream.outputMode("complete").format("memory").queryName("tag_counts").start()
+    q.processAllAvailable()
+    q.stop()
+    streamed = {r["reject_reason"]: r["count"] for r in spark.table("tag_counts").collect()}
+    batch = {r["reject_reason"]: r["count"] for r in cleaning.tag_messages(read_table(spark, root, "ad_messages"))
+             .groupBy("reject_reason").count().collect()}
+    assert streamed == batch
