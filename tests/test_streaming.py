@@ -77,3 +77,40 @@ def test_tagging_runs_on_a_streaming_frame(spark, data_dir):
     batch = {r["reject_reason"]: r["count"] for r in cleaning.tag_messages(read_table(spark, root, "ad_messages"))
              .groupBy("reject_reason").count().collect()}
     assert streamed == batch
+
+
+def test_crash_inside_a_batch_then_resume(spark, data_dir, monkeypatch):
+    from estatelens.plans import jobs
+    root = os.path.join(data_dir, "sf0.001")
+    messages = read_table(spark, root, "ad_messages")
+    src = tempfile.mkdtemp(prefix="estatelens-src-")
+    out = tempfile.mkdtemp(prefix="estatelens-crash-")
+    ckpt = os.path.join(out, "_checkpoint")
+    for part in range(3):
+        messages.filter(F.col("offset") % 3 == part).coalesce(1).write.parquet(os.path.join(src, f"part{part}"))
+    real_write = jobs.sinks.write_batch
+    calls = {"quarantine": 0}
+
+    def crash_on_second_quarantine(df, table_path, batch, fmt="parquet"):
+        if table_path.endswith("/quarantine"):
+            calls["quarantine"] += 1
+            if calls["quarantine"] == 2:
+                raise RuntimeError("simulated crash after the ads of a batch were written")
+        return real_write(df, table_path, batch, fmt)
+
+    monkeypatch.setattr(jobs.sinks, "write_batch", crash_on_second_quarantine)
+    stream = cleaner.read_message_stream(spark, os.path.join(src, "*"), max_files_per_trigger=1)
+    q = cleaner.start_stream_ads(stream, out, ckpt, available_now=True)
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert calls["quarantine"] == 2
+    monkeypatch.setattr(jobs.sinks, "write_batch", real_write)
+    stream = cleaner.read_message_stream(spark, os.path.join(src, "*"), max_files_per_trigger=1)
+    cleaner.start_stream_ads(stream, out, ckpt, available_now=True).awaitTermination()
+    streamed = cleaner.stored_ads(spark, out)
+    batch = cleaning.accepted_ads(cleaning.tag_messages(messages))
+    assert _ads_rows(streamed) == _ads_rows(batch)
+    assert cleaner.stored_quarantine(spark, out).count() + streamed.count() == messages.count()
+    assert cleaner.stored_reports(spark, out).count() == 3
