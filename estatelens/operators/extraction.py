@@ -225,3 +225,19 @@ SELECT doc_id, s.source_id, last_seen, property_ad_data.building_type, property_
 FROM staged_listings s LEFT JOIN c USING (source_id)
 WHERE checkpoint IS NULL OR last_seen > checkpoint
 """
+
+APPEND_CHECKPOINTS_SQL = """
+WITH c AS (SELECT source_id, max(last_schedule_date) AS checkpoint FROM schedule_checkpoints GROUP BY source_id)
+SELECT source_id, last_schedule_date FROM schedule_checkpoints
+UNION ALL
+SELECT source_id, max(last_seen) FROM staged_listings LEFT JOIN c USING (source_id)
+WHERE checkpoint IS NULL OR last_seen > checkpoint GROUP BY source_id
+"""
+
+DISPATCH_COUNTS_SQL = """
+WITH c AS (SELECT source_id, max(last_schedule_date) AS checkpoint FROM schedule_checkpoints GROUP BY source_id)
+SELECT source_id, count(*) FILTER (WHERE source_id IS NOT NULL) AS sent,
+       count(*) FILTER (WHERE source_id IS NULL) AS failed
+FROM staged_listings LEFT JOIN c USING (source_id)
+WHERE checkpoint IS NULL OR last_seen > checkpoint GROUP BY source_id
+"""

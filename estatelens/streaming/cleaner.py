@@ -128,3 +128,9 @@ def stream_batch_reports(spark: SparkSession, root: str, out_dir: str | None = N
 def read_message_stream_table(spark: SparkSession, root: str) -> DataFrame:
     """The envelopes of both topics as the cleaner reads them (table form)."""
     return read_messages(spark, root)
+
+
+# Reference SQL (DuckDB dialect): the envelopes the cleaner reads, unchanged.
+READ_MESSAGE_STREAM_SQL = """
+SELECT topic, "partition", "offset", value FROM ad_messages
+"""
