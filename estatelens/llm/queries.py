@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from estatelens.llm import simhash_dedup
+from estatelens.llm import histogram_shards, simhash_dedup, vector_packing
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -14,3 +17,15 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash_dedup.near_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def documents_in_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Forty shards of the documents with nearly equal bytes."""
+    placed = histogram_shards.shard_by_bytes(_table(spark, sf_dir, "documents"), 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as token pieces in sequences of at most 2048 tokens."""
+    return vector_packing.pack(_table(spark, sf_dir, "documents"), os.environ["TOKENIZER_DIR"])
