@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import histogram_shards, simhash_dedup, vector_packing
+from estatelens.llm import histogram_shards, quality_classifier, simhash_dedup, vector_packing, winnowing
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,21 @@ def documents_in_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents as token pieces in sequences of at most 2048 tokens."""
     return vector_packing.pack(_table(spark, sf_dir, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats benchmark items."""
+    return winnowing.find_contamination(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def _fold(column: str, folds: int) -> F.Column:
+    """A fixed fold of an id, so that training and held-out rows never mix."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % folds
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document by a model that never saw the third of the labels it is judged on."""
+    docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
+    model = quality_classifier.fit(docs, labels.where(_fold("doc_id", 3) != 1))
+    return quality_classifier.score(docs, model).select(
+        "doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
