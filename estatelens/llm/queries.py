@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import histogram_shards, quality_classifier, simhash_dedup, vector_packing, winnowing
+from estatelens.llm import (
+    contextual_pii, guessable_secrets, histogram_shards, quality_classifier, simhash_dedup, vector_packing, winnowing)
+from estatelens.llm.spans import count_of, joined
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -47,3 +49,18 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = quality_classifier.fit(docs, labels.where(_fold("doc_id", 3) != 1))
     return quality_classifier.score(docs, model).select(
         "doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document, counted by kind and marked by position."""
+    found = contextual_pii.find_personal_data(_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", *[count_of("base", k).alias(f"n_{k}") for k in contextual_pii.KINDS],
+                        F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document, counted by kind and marked by position."""
+    found = guessable_secrets.find_secrets(_table(spark, sf_dir, "documents"))
+    base = F.filter("spans", lambda s: s.kind != "guess")
+    return found.select("doc_id", *[count_of("spans", k).alias(f"n_{k}") for k in guessable_secrets.KINDS[:3]],
+                        F.sha2(joined(base), 256).alias("base_sha256"), joined("spans").alias("spans"))
