@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.llm import (
-    contextual_pii, guessable_secrets, histogram_shards, quality_classifier, simhash_dedup, vector_packing, winnowing)
+    contextual_pii, guessable_secrets, histogram_shards, posting_lists, quality_classifier, simhash_dedup,
+    vector_packing, winnowing)
 from estatelens.llm.spans import count_of, joined
 
 
@@ -64,3 +65,9 @@ def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s.kind != "guess")
     return found.select("doc_id", *[count_of("spans", k).alias(f"n_{k}") for k in guessable_secrets.KINDS[:3]],
                         F.sha2(joined(base), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return posting_lists.search(vectors, vectors.where("vec_id % 20 = 0")).select("query_id", "rank", "vec_id", "score")
