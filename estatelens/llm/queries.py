@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.llm import (
-    contextual_pii, guessable_secrets, histogram_shards, posting_lists, quality_classifier, simhash_dedup,
+    bilinear_lm, contextual_pii, guessable_secrets, histogram_shards, posting_lists, quality_classifier, simhash_dedup,
     vector_packing, winnowing)
 from estatelens.llm.spans import count_of, joined
 
@@ -71,3 +71,8 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector."""
     vectors = _table(spark, sf_dir, "embeddings")
     return posting_lists.search(vectors, vectors.where("vec_id % 20 = 0")).select("query_id", "rank", "vec_id", "score")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document by a model that never saw a seventh of them."""
+    return bilinear_lm.score(_table(spark, sf_dir, "documents"), _fold("doc_id", 7) == 2)
