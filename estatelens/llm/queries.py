@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.llm import (
-    bilinear_lm, contextual_pii, guessable_secrets, histogram_shards, posting_lists, quality_classifier, simhash_dedup,
+    bilinear_lm, contextual_pii, guessable_secrets, histogram_shards, posting_lists, quality_classifier, repeated_passages, simhash_dedup,
     vector_packing, winnowing)
 from estatelens.llm.spans import count_of, joined
 
@@ -76,3 +76,11 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log-probability of every document by a model that never saw a seventh of them."""
     return bilinear_lm.score(_table(spark, sf_dir, "documents"), _fold("doc_id", 7) == 2)
+
+
+def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that also start earlier."""
+    found = repeated_passages.find_repeats(_table(spark, sf_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s.end - s.start)
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))

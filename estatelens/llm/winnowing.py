@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.llm.arrow_text import map_texts
+from estatelens.llm.hash_filter import HashFilter
 from estatelens.session import shared_dir
 
 WINDOW_WORDS = 10
 RUN_WORDS = 5
 BLOCK_BYTES = 1 << 20
-# Bits of the fingerprint filter: 64 for each benchmark fingerprint, within these bounds.
-FILTER_BITS = (16, 27)
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -113,21 +112,7 @@ def _benchmark_windows(benchmark: DataFrame, item_col: str, text_col: str, windo
     return map_texts(rows, "text", "item string, length int, fingerprint bigint, digest binary", run)
 
 
-def _filter_bits(windows: DataFrame) -> tuple[np.ndarray, int]:
-    """A bit for each benchmark fingerprint, addressed by its upper bits."""
-    count = windows.agg(F.count_distinct("fingerprint")).first()[0]
-    bits = min(max(FILTER_BITS[0], (64 * count).bit_length()), FILTER_BITS[1])
-    slot = F.shiftrightunsigned("fingerprint", 64 - bits)
-    words = (windows.groupBy(F.shiftright(slot, 5).alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(fingerprint, {64 - bits}) & 31 as int))")).alias("set"))
-             .toArrow())
-    table = np.zeros(1 << (bits - 5), np.uint32)
-    table[words.column("word").to_numpy()] = words.column("set").to_numpy().astype(np.uint32)
-    return table, bits
-
-
-def _candidates(docs: DataFrame, id_col: str, text_col: str, table: np.ndarray, bits: int,
-                lengths: list[int]) -> DataFrame:
+def _candidates(docs: DataFrame, id_col: str, text_col: str, known: HashFilter, lengths: list[int]) -> DataFrame:
     """``id, row, n_words`` of each document and the windows whose fingerprint the filter has."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -139,9 +124,8 @@ def _candidates(docs: DataFrame, id_col: str, text_col: str, table: np.ndarray,
                 continue
             # Neighbouring windows mostly keep the same fingerprint, which is looked up once.
             changes = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]]))
-            slots = prints[changes] >> np.uint64(64 - bits)
-            known = table[slots >> np.uint64(5)] >> (slots & np.uint64(31)).astype(np.uint32) & np.uint32(1)
-            for at in np.flatnonzero(np.repeat(known, np.diff(changes, append=len(prints)))):
+            passing = known.passes(prints[changes])
+            for at in np.flatnonzero(np.repeat(passing, np.diff(changes, append=len(prints)))):
                 start = int(starts[at])
                 text = int(words.text[start])
                 found[text].append({"start": start - int(words.first[text]), "length": length,
@@ -174,8 +158,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     shared_dir(docs.sparkSession)
     windows = _benchmark_windows(benchmark, item_col, item_text_col, window_words).distinct().checkpoint()
     lengths = sorted(r.length for r in windows.select("length").distinct().collect())
-    table, bits = _filter_bits(windows)
-    scanned = _candidates(docs, id_col, text_col, table, bits, lengths).checkpoint()
+    known = HashFilter(windows, "fingerprint")
+    scanned = _candidates(docs, id_col, text_col, known, lengths).checkpoint()
     # Windows met by the same items share a class, so a document joins each set of items once.
     classes = (windows.select("digest", "item").distinct().groupBy("digest")
                .agg(F.struct(F.sum(F.xxhash64("item").cast("decimal(38,0)")),
