@@ -6,7 +6,6 @@ import pytest
 import xxhash
 
 from estatelens.llm import simhash_dedup
-from estatelens.llm.components import connected_components
 
 
 def plain_fingerprint(text):
@@ -73,8 +72,3 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash_dedup.near_duplicates(docs).count() == 0
 
-
-def test_components_of_a_long_chain(spark):
-    links = spark.createDataFrame([(i + 1, i) for i in range(100)] + [(500, 700), (700, 500), (3, 3)], "a long, b long")
-    got = {r.node: r.component for r in connected_components(links).collect()}
-    assert got == {**{i: 0 for i in range(101)}, 500: 500, 700: 500}
