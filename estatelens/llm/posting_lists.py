@@ -27,7 +27,7 @@ from estatelens.session import shared_dir
 # The index is fitted on at most this many vectors, chosen by a hash.
 SAMPLE_ROWS = 40_000
 LIST_ROWS = 400
-PART_ROWS = 4_096
+PART_ROWS = 16_384
 COPIES = 4
 LINKS = 24
 ENTRIES = 32
@@ -116,12 +116,18 @@ def border_lists(distance: np.ndarray, ratio: float) -> np.ndarray:
 
 def _matrix(column: pa.Array) -> np.ndarray:
     """Equally long vectors as a matrix."""
-    values = column.flatten().to_numpy(zero_copy_only=False)
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return values.reshape(len(column), -1)
 
 
+def vector_type(rows: DataFrame, vector_col: str) -> str:
+    """Single precision is kept as it is, for smaller rows; all else becomes double."""
+    kind = rows.schema[vector_col].dataType.simpleString()
+    return kind if kind == "array<float>" else "array<double>"
+
+
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    vector = F.col(vector_col).cast("array<double>")
+    vector = F.col(vector_col).cast(vector_type(rows, vector_col))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (rows.select(F.col(id_col).cast("bigint").alias("id"), vector.alias("vector"))
             .where(F.col("id").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0)))
@@ -141,11 +147,40 @@ def _assign(rows: DataFrame, centres: Centres, query: bool, ratio: float) -> Dat
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(near[row, at].astype(np.int32)), *part.take(pa.array(row)).columns], ["list", "key", "vector"])
 
-    return rows.select("key", "vector").mapInArrow(run, "list int, key bigint, vector array<double>")
+    return rows.select("key", "vector").mapInArrow(run, f"list int, key bigint, vector {vector_type(rows, 'vector')}")
+
+
+def nearest_of_lists(candidates: pa.Table, questions: pa.Table, count: int) -> pa.Table:
+    """The ``count`` best candidates of every question in the lists that it names; equal scores go by key."""
+    empty = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+    query, key, score = ([part] for part in empty)
+    if candidates.num_rows and questions.num_rows:
+        lists, keys, asking = (t.column(c).to_numpy() for t, c in ((candidates, "list"), (candidates, "key"), (questions, "list")))
+        points, wanted = (_matrix(t.column("vector").combine_chunks()) for t in (candidates, questions))
+        names = questions.column("key").to_numpy()
+        for number in np.unique(asking):
+            own = np.flatnonzero(lists == number)
+            own = own[np.argsort(keys[own])]
+            for rows in np.array_split(np.flatnonzero(asking == number), -(-(asking == number).sum() // 512)):
+                scores = wanted[rows] @ points[own].T
+                top = np.argsort(-scores, 1, kind="stable")[:, :count]
+                query.append(np.repeat(names[rows], top.shape[1]))
+                key.append(keys[own][top].ravel())
+                score.append(np.take_along_axis(scores, top, 1).ravel())
+    query, key, score = map(np.concatenate, (query, key, score))
+    order = np.lexsort((-score, key, query))  # a candidate of several lists counts once
+    new = np.diff(query[order], prepend=-1).astype(bool) | np.diff(key[order], prepend=-1).astype(bool)
+    if len(order):
+        new[0] = True
+    order = order[new]
+    order = order[np.lexsort((key[order], -score[order], query[order]))]
+    first = np.searchsorted(query[order], query[order])
+    order = order[np.arange(len(order)) - first < count]
+    return pa.table([query[order], key[order], score[order]], ["query", "key", "score"])
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-           border_ratio: float = 1.06, search_ratio: float = 1.14, list_rows: int = LIST_ROWS) -> DataFrame:
+           border_ratio: float = 1.03, search_ratio: float = 1.14, list_rows: int = LIST_ROWS) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every query, other than the one with its id.
 
     Returns ``query_id, rank, <id_col>, score``; equal scores are ranked by id,
@@ -166,7 +201,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
     if not facts.n:
         return vectors.sparkSession.createDataFrame([], result)
     folded = folded.where(F.size("vector") == facts.size)
-    longest = folded.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))).first()[0] ** 0.5
+    longest = folded.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x))).first()[0] ** 0.5
     sample = _matrix(folded.orderBy(F.xxhash64("key")).limit(SAMPLE_ROWS).select("vector").toArrow()
                      .column(0).combine_chunks())
     lists = max(1, min(facts.n // list_rows, len(sample) // 8))
@@ -175,31 +210,25 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
     asked = (asked.where(F.size("vector") == facts.size).distinct()
              .withColumn("key", F.xxhash64("vector")).checkpoint())
     stored = _assign(folded, centres, False, border_ratio).checkpoint()
-    parts = stored.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
+    # Small lists share a group, a large one is spread over several parts of a group.
+    groups = -(-stored.count() // PART_ROWS)
+    parts = (stored.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
+             .withColumn("group", F.col("list") % groups))
     stored = stored.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("key"), "parts")).drop("parts")
     wanted = (_assign(asked.dropDuplicates(["key", "vector"]), centres, True, search_ratio).join(parts, "list")
               .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))).drop("parts"))
+    wanted = wanted.toDF(*wanted.columns)  # both sides hold columns of ``parts``
 
     def best(candidates: pa.Table, questions: pa.Table) -> pa.Table:
-        names = ["query", "key", "score"]
-        if not candidates.num_rows or not questions.num_rows:
-            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], names)
-        keys = candidates.column("key").to_numpy()
-        order = np.argsort(keys)  # equal scores are ranked by id
-        points, keys = _matrix(candidates.column("vector").combine_chunks())[order], keys[order]
-        out = []
-        for start in range(0, questions.num_rows, 512):
-            part = questions.slice(start, 512)
-            scores = _matrix(part.column("vector").combine_chunks()) @ points.T
-            top = np.argsort(-scores, 1, kind="stable")[:, :k + 1]
-            out.append(pa.table([np.repeat(part.column("key").to_numpy(), top.shape[1]), keys[top].ravel(),
-                                 np.take_along_axis(scores, top, 1).ravel()], names))
-        return pa.concat_tables(out)
-
-    found = (stored.groupBy("list", "part").cogroup(wanted.groupBy("list", "part"))
+        return nearest_of_lists(candidates, questions, k + 1)
+
+    found = (stored.groupBy("group", "part").cogroup(wanted.groupBy("group", "part"))
              .applyInArrow(best, "query bigint, key bigint, score double"))
     nearest = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    top = (found.groupBy("query", "key").agg(F.max("score").alias("score")).join(folded.select("key", "ids"), "key")
+    # No id of a vector behind the first k + 1 can be among the nearest.
+    leading = (found.groupBy("query", F.col("key").alias("id")).agg(F.max("score").alias("score"))
+               .withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= k + 1))
+    top = (leading.select("query", F.col("id").alias("key"), "score").join(folded.select("key", "ids"), "key")
            .select("query", "score", F.explode("ids").alias("id")).withColumn("n", F.row_number().over(nearest))
            .where(F.col("n") <= k + 1).groupBy("query")
            .agg(F.array_sort(F.collect_list(F.struct("n", "id", "score"))).alias("top")))
