@@ -118,8 +118,9 @@ class Trainer:
         right = np.einsum("nd,nd->n", expected, p.outputs[target]) + p.bias[target] - self.noise_log[target]
         wrong = expected @ p.outputs[noise].T + p.bias[noise] - self.noise_log[noise]
         # How far each is from being told apart: data from noise, and noise from data.
-        right = 1 / (1 + np.exp(np.clip(right, -30, 30)))
-        wrong = -1 / (1 + np.exp(-np.clip(wrong, -30, 30)))
+        with np.errstate(over="ignore"):  # an infinite power gives a zero, as it should
+            right = 1 / (1 + np.exp(right))
+            wrong = -1 / (1 + np.exp(-wrong))
         back = right[:, None] * p.outputs[target] + wrong @ p.outputs[noise]
         outputs = _scattered(target, right[:, None] * expected, size)
         np.add.at(outputs, noise, wrong.T @ expected)
@@ -136,11 +137,10 @@ class Trainer:
 class Scorer:
     """Normalised log10-probabilities of symbols, and counts of the common words."""
 
-    symbols: dict[bytes, int]
+    words: dict[bytes, int]  # symbol and count in one number, for a single look-up
     nearest: np.ndarray
     second: np.ndarray
     total: np.ndarray
-    common: dict[bytes, int]
 
     @classmethod
     def of(cls, p: Parameters, symbols: dict[bytes, int], common: dict[bytes, int]) -> Scorer:
@@ -152,14 +152,15 @@ class Scorer:
             scores = scores + second
             most = scores.max(1)
             total[k] = most + np.log(np.exp(scores - most[:, None]).sum(1))
-        return cls(symbols, *(x / np.float32(np.log(10)) for x in (nearest, second, total)), common)
+        known = {w: symbols.get(w, OTHER) + SYMBOLS * n for w, n in (common | {w: common.get(w, 0) for w in symbols}).items()}
+        return cls(known, *(x / np.float32(np.log(10)) for x in (nearest, second, total)))
 
-    def score(self, words: list[bytes]) -> tuple[float, np.ndarray]:
-        """log10-probability of the symbols of one text, and the symbols."""
-        ids = np.fromiter((self.symbols.get(w, OTHER) for w in words), np.int64, len(words))
+    def score(self, words: list[bytes]) -> tuple[float, np.ndarray, np.ndarray]:
+        """log10-probability of the symbols of one text, the symbols, and the counts of the words (0 for rare ones)."""
+        counts, ids = np.divmod(np.array([self.words.get(w, OTHER) for w in words], np.int64), SYMBOLS)
         first, second = contexts(ids, np.zeros(1, np.int64))
         logs = self.nearest[first, ids] + self.second[second, ids] - self.total[first, second]
-        return float(logs.sum(dtype=np.float64)), ids
+        return float(logs.sum(dtype=np.float64)), ids, counts
 
 
 def word_counts(rows: DataFrame) -> DataFrame:
@@ -189,7 +190,7 @@ def _symbol_batches(batches: Iterable[pa.RecordBatch], symbols: dict[bytes, int]
     for batch in batches:
         for part in slices(batch, "text", 1 << 20):
             texts = [words_of(t) for t in part.column("text").to_pylist()]
-            ids = np.fromiter((symbols.get(w, OTHER) for words in texts for w in words), np.int64)
+            ids = np.array([symbols.get(w, OTHER) for words in texts for w in words], np.int64)
             starts = np.cumsum([0, *map(len, texts[:-1])])
             yield ids, contexts(ids, starts)
 
@@ -262,22 +263,25 @@ def score(docs: DataFrame, held_out: F.Column, id_col: str = "doc_id", text_col:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = shared.value
-        common, symbols = scorer.common, scorer.symbols
-        names = ["n_tokens", "n_known", "n_other", "base", "score", "rare"]
-        kinds = [pa.int64()] * 3 + [pa.float64()] * 2 + [pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))]
+        names = ["n_tokens", "n_known", "n_other", "base", "score"]
+        kinds = [pa.int64()] * 3 + [pa.float64()] * 2
         for batch in batches:
             for part in slices(batch, "text"):
-                out = []
+                out, rare, times, ends = [], [], [], [0]
                 for text in part.column("text").to_pylist():
                     words = words_of(text)
-                    found, ids = scorer.score(words)
-                    seen = np.fromiter((common.get(w, 0) for w in words), np.float64, len(words))
+                    found, ids, seen = scorer.score(words)
                     other, logs = ids == OTHER, np.log10(seen + 1)
-                    rare = Counter(words[k] for k in np.flatnonzero(seen == 0) if words[k])
+                    own = Counter([words[k] for k in np.flatnonzero(seen == 0).tolist() if words[k]])
+                    rare += own.keys()
+                    times += own.values()
+                    ends.append(len(rare))
                     out.append((len(words), int((seen > 0).sum()), int(other.sum()), float(logs.sum()),
-                                found + float(logs[other].sum()), [{"word": w, "times": n} for w, n in rare.items()]))
+                                found + float(logs[other].sum())))
+                rare = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(times, pa.int64())], ["word", "times"])
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], *(pa.array(c, k) for c, k in zip(zip(*out), kinds))], [*part.schema.names[:-1], *names])
+                    [*part.columns[:-1], *(pa.array(c, k) for c, k in zip(zip(*out), kinds)),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare)], [*part.schema.names[:-1], *names, "rare"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     scanned = rows.mapInArrow(run, f"id {kind}, held_out boolean, row bigint, n_tokens bigint, n_known bigint, n_other bigint, "
