@@ -76,8 +76,11 @@ class Texts:
     """Texts over symbols, each closed by ``END``, and the kinds of their suffixes."""
 
     def __init__(self, symbols: np.ndarray, cap: int):
-        self.symbols, self.cap = symbols, cap
         size = len(symbols)
+        padded = np.append(symbols, np.zeros(3, np.uint16))
+        self.symbols, self.cap = padded[:size], cap
+        self.fours = np.ndarray(size, np.uint64, padded, strides=(2,))
+        self.open = (padded[:size] != END) & (padded[1:size + 1] != END) & (padded[2:size + 2] != END) & (padded[3:] != END)
         ends = np.flatnonzero(np.append(symbols[1:] != symbols[:-1], True))  # of runs of one symbol
         runs = np.diff(ends, prepend=-1)
         rising = symbols[ends] < symbols[np.minimum(ends + 1, size - 1)]
@@ -157,15 +160,18 @@ class Texts:
 
     def common_prefix(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Shared symbols of pairs of suffixes, up to the cap or the end of a text."""
-        shared, going = np.zeros(len(one), np.uint8), np.arange(len(one))
-        for k in range(self.cap):
-            a = self.symbols[np.minimum(one[going] + k, len(self.symbols) - 1)]
-            b = self.symbols[np.minimum(other[going] + k, len(self.symbols) - 1)]
+        shared, going = np.zeros(len(one), np.int64), np.arange(len(one))
+        while len(going):  # four symbols at once, as long as none of them closes a text
+            a, b = one[going] + shared[going], other[going] + shared[going]
+            going = going[(self.fours[a] == self.fours[b]) & self.open[a]]
+            shared[going] += 4
+            going = going[shared[going] < self.cap]
+        going = np.flatnonzero(shared < self.cap)
+        for _ in range(3):
+            a, b = (self.symbols[side[going] + shared[going]] for side in (one, other))
             going = going[(a == b) & (a != END)]
-            if not len(going):
-                break
             shared[going] += 1
-        return shared
+        return np.minimum(shared, self.cap).astype(np.uint8)
 
     def sorted_minima(self) -> np.ndarray:
         """The suffixes at local minima in order, with shared prefixes."""

@@ -25,8 +25,10 @@ from estatelens.session import shared_dir
 LENGTH = 100
 # Bytes of pieces whose suffixes are sorted at once; pieces of one anchor stay together.
 SORTED_BYTES = 4 << 20
-SLICE_BYTES = 4 << 20
+# Texts whose equal pieces are folded before they travel.
+SLICE_BYTES = 32 << 20
 BLOCK = 1 << 17
+RANGES = "array<struct<start:bigint,end:bigint>>"
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -52,8 +54,8 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     count, width = len(data) - length + 1, length - (1 << doublings) + 1
-    at, own = np.empty(count, np.int64), np.empty(count, np.uint64)
     low = np.uint64(2 * BLOCK - 1)
+    first, last, own, before = [], [], [], (-1, -1)  # the passage before, and where its anchor is
     with np.errstate(over="ignore"):
         for block in range(0, count, BLOCK):
             part = min(BLOCK, count - block)
@@ -62,14 +64,24 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
             while reach < width:
                 step = min(reach, width - reach)
                 smallest, reach = np.minimum(smallest[:-step], smallest[step:]), reach + step
-            found = (smallest & low).astype(np.int64)
-            at[block:block + part], own[block:block + part] = block + found, hashes[found]
-    starts = np.arange(count)
-    whole = np.flatnonzero(ends[np.searchsorted(ends, starts, "right")] - starts >= length)
-    if not len(whole):
-        return whole, whole, own[whole]
-    new = np.append(True, (np.diff(whole) > 1) | (np.diff(at[whole]) != 0))
-    return whole[new], whole[np.append(new[1:], True)], own[whole[new]]
+            starts = np.arange(block, block + part)
+            starts = starts[ends[np.searchsorted(ends, starts, "right")] - starts >= length]
+            if not len(starts):
+                continue
+            found = (smallest[starts - block] & low).astype(np.int64)
+            new = (np.diff(starts, prepend=before[0]) > 1) | (np.diff(found + block, prepend=before[1]) != 0)
+            closing = starts[np.append(new[1:], True)]
+            if not new[0]:  # a piece goes on from one block to the next
+                last[-1][-1] = closing[0]
+                closing = closing[1:]
+            if len(closing):
+                first.append(starts[new])
+                last.append(closing)
+                own.append(hashes[found[new]])
+            before = starts[-1], found[-1] + block
+    if not first:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    return np.concatenate(first), np.concatenate(last), np.concatenate(own)
 
 
 def _laid_out(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -117,16 +129,14 @@ def _cut_pieces(length: int, repeated: HashFilter):
                 text = np.searchsorted(ends, first, "right")
                 begins = np.append(0, ends)[text]
                 ids, rows = (part.column(c).to_numpy() for c in ("id", "row"))
-                sizes = last - first + length
-                offsets = np.append(0, np.cumsum(sizes))
-                content = data[np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], sizes)]
-                content = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+                whole = data.tobytes()
+                content = pa.array([whole[a:b] for a, b in zip(first.tolist(), (last + length).tolist())], pa.binary())
                 same = content.dictionary_encode().indices.to_numpy()
                 ranked = np.lexsort((first, rows[text], ids[text], same))
                 leading = ranked[np.append(True, np.diff(same[ranked]) != 0)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor[leading].view(np.int64)), pa.array(ids[text[leading]]), pa.array(rows[text[leading]]),
-                     pa.array((first - begins)[leading]), pa.array((last - begins)[leading]), content.take(pa.array(leading)).cast(pa.binary())], PIECES)
+                     pa.array((first - begins)[leading]), pa.array((last - begins)[leading]), content.take(pa.array(leading))], PIECES)
                 copies = np.ones(len(first), bool)
                 copies[leading] = False
                 places, start, end = _runs(text[copies], first[copies], last[copies] + 1)
@@ -138,6 +148,34 @@ def _cut_pieces(length: int, repeated: HashFilter):
     return run
 
 
+def _repeating_parts(pieces: np.ndarray, content: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The parts of pieces that may hold repeats: piece, bytes before the part, and its bytes.
+
+    A passage is left out if the hashes of the stretches at its two ends don't
+    occur together again.
+    """
+    if not len(pieces):
+        return pieces, pieces, []
+    texts = content.to_pylist()
+    sizes = np.array([len(t) for t in texts])
+    ends = np.cumsum(sizes)
+    doublings = length.bit_length() - 1
+    with np.errstate(over="ignore"):
+        hashes = _stretch_hashes(np.frombuffer(b"".join(texts), np.uint8), doublings)
+        both = hashes[:len(hashes) - length + (1 << doublings)] * _MIX + hashes[length - (1 << doublings):]
+    starts = np.flatnonzero(np.repeat(ends, sizes)[:len(both)] - np.arange(len(both)) >= length)
+    order = np.argsort(both[starts])
+    equal = np.diff(both[starts][order]) == 0
+    again = np.zeros(len(starts), bool)
+    again[order[np.append(equal, False) | np.append(False, equal)]] = True
+    starts = starts[again]
+    text = np.searchsorted(ends, starts, "right")
+    text, first, last = _runs(text, starts, starts + 1)
+    first = first - (ends - sizes)[text]
+    last = last - (ends - sizes)[text] - 1
+    return pieces[text], first, [texts[t][a:b + length] for t, a, b in zip(text.tolist(), first.tolist(), last.tolist())]
+
+
 def repeats_in_pieces(anchor: np.ndarray, ids: np.ndarray, row: np.ndarray, start: np.ndarray, last: np.ndarray,
                       content: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Passages that another piece holds earlier: the row, and the first and last start."""
@@ -154,11 +192,12 @@ def repeats_in_pieces(anchor: np.ndarray, ids: np.ndarray, row: np.ndarray, star
     # Only anchors with different contents need their suffixes sorted.
     _, group, members = np.unique(anchor[leading], return_inverse=True, return_counts=True)
     mixed = leading[members[group] > 1]
-    if len(mixed):
-        text, offset, shared = sorted_suffixes(content.take(pa.array(mixed)).to_pylist(), length)
+    piece, skipped, texts = _repeating_parts(mixed, content.take(pa.array(mixed)), length)
+    if len(piece):
+        text, offset, shared = sorted_suffixes(texts, length)
         equal = np.cumsum(shared < length)
-        fits = offset <= (last - start)[mixed][text]
-        piece, offset, equal = mixed[text[fits]], offset[fits], equal[fits]
+        fits = offset <= np.array([len(t) for t in texts])[text] - length
+        piece, offset, equal = piece[text[fits]], offset[fits] + skipped[text[fits]], equal[fits]
         by_place = np.lexsort((offset, rank[piece], equal))
         later = by_place[np.append(False, np.diff(equal[by_place]) == 0)]
         at = start[piece[later]] + offset[later]
@@ -212,6 +251,14 @@ def _repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
             .mapInArrow(_settle(length), "row bigint, start bigint, end bigint"))
 
 
+def _passing(touched: HashFilter, wanted: bool):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(touched.passes(batch.column("hash").to_numpy().view(np.uint64)) == wanted))
+
+    return run
+
+
 def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the ranges of each text out of it."""
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -249,7 +296,12 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                        F.monotonically_increasing_id().alias("row"), F.col(text_col).cast("string").alias("text"))
     ranges = (_repeated_ranges(rows, length).groupBy("row")
               .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
-    found = (rows.withColumn("id", F.when(F.col("id") < (1 << 63) - 1, F.col("id"))).join(ranges, "row", "left")
-             .select("id", "text", "ranges")
-             .mapInArrow(_without, "id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"))
+    ranges = ranges.checkpoint()
+    rows = rows.withColumn("hash", F.xxhash64("row"))
+    touched = HashFilter(ranges.select(F.xxhash64("row").alias("hash")), "hash")
+    # Only texts that may have repeats travel to their ranges.
+    whole = rows.mapInArrow(_passing(touched, False), rows.schema).select("id", "text", F.lit(None).cast(RANGES).alias("ranges"))
+    found = (rows.mapInArrow(_passing(touched, True), rows.schema).join(ranges, "row", "left").select("id", "text", "ranges")
+             .union(whole).withColumn("id", F.when(F.col("id") < (1 << 63) - 1, F.col("id")))
+             .mapInArrow(_without, f"id bigint, n_bytes bigint, spans {RANGES}, kept binary"))
     return found.withColumnRenamed("id", id_col)
