@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from estatelens.functions.numbers import INTEGER_TEXT, is_finite, is_number_text, to_double
+
 # One JSON string literal, escapes included; possessive so long texts do not
 # exhaust the regex engine's stack.
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
@@ -92,13 +94,32 @@ def unquote_non_finite(text: Column) -> Column:
     return F.when(text.isin(*_QUOTED_NON_FINITE), F.regexp_replace(text, '"', "")).otherwise(text)
 
 
-def json_value_text(text: Column, numeric: bool = True) -> Column:
-    """A field read by ``from_json`` as text, numbers shown as the writer wrote them.
+def number_member(value: Column, key: str) -> Column:
+    """True when the last member ``key`` of the JSON text ``value`` is a number, not a text that looks like one."""
+    return F.coalesce(value.rlike(rf'(?s)"{key}"\s*:\s*-?\d(?!.*"{key}"\s*:)'), F.lit(False))
+
+
+def integer_member(text: Column, value: Column, key: str) -> Column:
+    """The 32-bit integer that member ``key`` of ``value`` holds, else null.
+
+    ``text`` is the member as text: an integer text, or a JSON number without a fraction.
+    """
+    number = to_double(text, blanks=False)
+    return (F.when(text.rlike(f"^{INTEGER_TEXT}$"), text.try_cast("int"))
+            .when(is_number_text(text, blanks=False) & is_finite(number) & (number == F.floor(number))
+                  & number_member(value, key), number.try_cast("int")))
+
+
+def json_value_text(text: Column, value: Column | None = None, key: str = "") -> Column:
+    """A field read by ``from_json`` as text.
 
-    ``numeric=False`` skips the number re-rendering for fields that hold text.
+    With ``value``, the whole JSON text, member ``key`` may be a number, which is
+    then shown as the writer wrote it; a text that looks like a number stays.
     """
     text = unquote_non_finite(text)
-    return plain_number_text(text) if numeric else text
+    if value is None:
+        return text
+    return F.when(text.rlike(_JAVA_SCIENTIFIC) & number_member(value, key), plain_number_text(text)).otherwise(text)
 
 
 # A bare non-finite number token in value position, with what precedes it.

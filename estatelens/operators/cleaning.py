@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 from estatelens.functions import codes
 from estatelens.functions.dates import iso_text_to_utc, is_iso_date_text
 from estatelens.functions.hashing import seeded_hash
-from estatelens.functions.json_text import json_value_text, object_keys, parse_object, single_object
+from estatelens.functions.json_text import (integer_member, json_value_text, number_member, object_keys,
+                                            parse_object, single_object)
 from estatelens.operators.common import spread
-from estatelens.functions.numbers import (INTEGER_TEXT, is_finite, is_number_text, price_per_m2,
+from estatelens.functions.numbers import (is_finite, is_number_text, price_per_m2,
                                           to_double, trunc_to_int)
 from estatelens.schemas import CLEANED_AD_COLUMNS, DVF_TOPIC, PAYLOAD_KEYS
 
@@ -61,20 +62,6 @@ def message_id(topic: Column, partition: Column, offset: Column) -> Column:
     return F.concat_ws(":", topic, partition.cast("string"), offset.cast("string"))
 
 
-def _number_token(value: Column, key: str) -> Column:
-    """True when the last ``key`` member of the JSON text is written as a bare number."""
-    return F.coalesce(value.rlike(rf'"{key}"\s*:\s*-?\d(?!.*"{key}"\s*:)'), F.lit(False))
-
-
-def _integral(text: Column, value: Column, key: str) -> Column:
-    """Integer a payload field holds: an integer text, or a number with no fraction."""
-    as_number = to_double(text, blanks=False)
-    return (F.when(text.rlike(f"^{INTEGER_TEXT}$"), text.try_cast("bigint"))
-            .when(is_number_text(text, blanks=False) & is_finite(as_number)
-                  & (as_number == F.floor(as_number)) & _number_token(value, key),
-                  as_number.try_cast("bigint")))
-
-
 # ---------------------------------------------------------------- parse, route
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -90,7 +77,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     valid = (F.col("value").isNotNull() & parsed.isNotNull() & parsed["_corrupt"].isNull()
              & single_object(F.col("value")))
     df = messages.withColumns({"_j": parsed}).withColumns({"valid_json": F.coalesce(valid, F.lit(False))})
-    fields = {k: F.when(F.col("valid_json"), json_value_text(F.col("_j")[k], k in NUMERIC_KEYS))
+    fields = {k: F.when(F.col("valid_json"), json_value_text(F.col("_j")[k], F.col("value") if k in NUMERIC_KEYS else None, k))
               for k in PAYLOAD_KEYS}
     if "id" not in messages.columns:
         fields["id"] = message_id(F.col("topic"), F.col("partition"), F.col("offset"))
@@ -214,7 +201,7 @@ def filter_scraped(df: DataFrame) -> DataFrame:
     missing = F.col("energy_consumption").isNull() | F.col("ges").isNull()
     bt = F.col("scr_building_type")
     zero_type = (is_number_text(bt, blanks=False) & (to_double(bt, blanks=False) == 0)
-                 & _number_token(F.col("value"), "building_type"))
+                 & number_member(F.col("value"), "building_type"))
     pub = F.col("scr_publication_date")
     non_finite = F.lit(False)
     for c in ("price", "area", "latitude", "longitude"):
@@ -243,12 +230,13 @@ def validate_ads(df: DataFrame) -> DataFrame:
     def null_or_class(c: Column) -> Column:
         return c.isNull() | codes.is_energy_class(c)
 
-    bt_code = _integral(F.col("scr_building_type"), value, "building_type")
-    rooms = _integral(F.col("rooms_count"), value, "rooms_count")
+    bt_code = integer_member(F.col("scr_building_type"), value, "building_type")
+    rooms = integer_member(F.col("rooms_count"), value, "rooms_count")
+    city_is_text = F.col("city_insee_code").isNotNull() & ~number_member(value, "city_insee_code")
     scr_checks = {
         "area": is_number_text(F.col("area")),
         "building_type": F.coalesce(bt_code.between(1, 9), F.lit(False)),
-        "city_insee_code": F.col("city_insee_code").isNotNull(),
+        "city_insee_code": city_is_text,
         "energy_consumption": null_or_class(F.col("energy_consumption")),
         "ges": null_or_class(F.col("ges")),
         "is_rental": F.col("scr_is_rental").isin("true", "false"),
@@ -262,7 +250,7 @@ def validate_ads(df: DataFrame) -> DataFrame:
     dvf_checks = {
         "area": F.col("dvf_area").isNotNull(),
         "building_type": F.col("dvf_building_type").between(1, 9),
-        "city_insee_code": F.col("city_insee_code").isNotNull(),
+        "city_insee_code": city_is_text,
         "energy_consumption": null_or_class(F.col("dvf_energy_consumption")),
         "ges": null_or_class(F.col("dvf_ges")),
         "is_rental": F.col("dvf_is_rental").isNotNull(),
@@ -315,15 +303,15 @@ def finish_ads(df: DataFrame, now=None) -> DataFrame:
     cols = {
         "ad_city_insee_code": pick(F.col("city_insee_code"), F.col("city_insee_code")),
         "ad_building_type": pick(F.col("dvf_building_type"),
-                                 _integral(F.col("scr_building_type"), F.col("value"),
-                                           "building_type").cast("int")),
+                                 integer_member(F.col("scr_building_type"), F.col("value"),
+                                           "building_type")),
         "ad_is_rental": pick(F.col("dvf_is_rental"), F.col("scr_is_rental") == "true"),
         "ad_price": price,
         "ad_area": area,
         "ad_publication_date": pick(F.col("dvf_publication_date"),
                                     iso_text_to_utc(F.col("scr_publication_date"))),
         "ad_rooms_count": pick(F.col("dvf_rooms_count"),
-                               _integral(F.col("rooms_count"), F.col("value"), "rooms_count").cast("int")),
+                               integer_member(F.col("rooms_count"), F.col("value"), "rooms_count")),
         "ad_longitude": pick(F.col("dvf_longitude"), to_double(F.col("longitude"))),
         "ad_latitude": pick(F.col("dvf_latitude"), to_double(F.col("latitude"))),
         "ad_energy_consumption": ec,
@@ -446,22 +434,29 @@ def rejected_messages(tagged: DataFrame) -> DataFrame:
             .select("id", "topic", "partition", "offset", "value", "feed", "reject_reason"))
 
 
-def analysis_report(tagged: DataFrame) -> DataFrame:
-    """One report row for a batch of tagged messages.
+def report_measures() -> list[Column]:
+    """What a batch report is made of, as aggregates that can be observed while a batch is written."""
+    return [F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reject_reason").isNull()).alias("accepted_messages"),
+            *[F.count_if(F.col("reject_reason") == r).alias(r) for r in REASONS]]
+
+
+def report_of(measures: DataFrame) -> DataFrame:
+    """The report row of a batch from its measures.
 
     ``accepted`` when any message is; otherwise ``discard_reason`` lists the
     distinct reasons sorted and comma-joined, or ``no_records`` for an empty batch.
     """
-    agg = tagged.agg(F.count(F.lit(1)).alias("messages"),
-                     F.count_if(F.col("reject_reason").isNull()).alias("_accepted"),
-                     F.array_sort(F.collect_set("reject_reason")).alias("_reasons"))
-    reasons = F.array_join(F.col("_reasons"), ",")
-    return agg.select(
-        F.lit(True).alias("success"),
-        (F.col("_accepted") > 0).alias("accepted"),
-        F.when(F.col("_accepted") > 0, F.lit(None).cast("string"))
-        .when(reasons == "", F.lit("no_records")).otherwise(reasons).alias("discard_reason"),
-        F.col("messages"))
+    accepted = F.col("accepted_messages") > 0
+    reasons = F.concat_ws(",", *[F.when(F.col(r) > 0, F.lit(r)) for r in REASONS])
+    return measures.select(
+        F.lit(True).alias("success"), accepted.alias("accepted"),
+        F.when(accepted, F.lit(None).cast("string"))
+        .when(reasons == "", F.lit("no_records")).otherwise(reasons).alias("discard_reason"), "messages")
+
+
+def analysis_report(tagged: DataFrame) -> DataFrame:
+    """One report row for a batch of tagged messages."""
+    return report_of(tagged.agg(*report_measures()))
 
 
 def reject_counts(tagged: DataFrame) -> DataFrame:

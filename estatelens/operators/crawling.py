@@ -41,16 +41,26 @@ def latest_runs(runs: DataFrame) -> DataFrame:
         F.max_by("crawl_id", F.struct("started_at", "crawl_id")).alias("crawl_id"))
 
 
+def latest_crawl_documents(runs: DataFrame, items: DataFrame) -> DataFrame:
+    """Staging documents of the latest crawl of every crawled source, none for an empty crawl."""
+    latest = latest_runs(runs).select("crawl_id")
+    return stage_listings(items.join(latest, "crawl_id", "left_semi")).drop("crawl_id")
+
+
+def replace_sources(staged: DataFrame, crawled: DataFrame, new_docs: DataFrame) -> DataFrame:
+    """The staging store with all documents of the ``crawled`` sources (``source_id``) replaced by ``new_docs``."""
+    columns = ["doc_id", "source_id", "property_ad_data", "last_seen"]
+    return staged.join(crawled, "source_id", "left_anti").select(*columns).unionByName(new_docs.select(*columns))
+
+
 def replace_source_snapshot(staged: DataFrame, runs: DataFrame, items: DataFrame) -> DataFrame:
     """The staging store after each crawled source is replaced by its latest crawl.
 
     Sources with at least one run lose all their documents and receive the
     items of their latest run, possibly none; other sources are unchanged.
     """
-    latest = latest_runs(runs)
-    new_docs = stage_listings(items.join(latest.select("crawl_id"), "crawl_id", "left_semi")).drop("crawl_id")
-    kept = staged.join(latest.select(F.col("source_name").alias("source_id")), "source_id", "left_anti")
-    return kept.select("doc_id", "source_id", "property_ad_data", "last_seen").unionByName(new_docs)
+    return replace_sources(staged, runs.select(F.col("source_name").alias("source_id")).distinct(),
+                           latest_crawl_documents(runs, items))
 
 
 def fetching_report(runs: DataFrame, items: DataFrame) -> DataFrame:

@@ -2,17 +2,16 @@
 
 Each job writes into ``out_dir`` (by default a new folder under the session's
 shared checkpoint directory) and returns its main table read back from what
-was written. Jobs never delete: a rerun writes a new folder with the same
-content. Intermediate results used by several sinks are persisted for the
-duration of the job; a lost executor recomputes them from the sources.
+was written. Jobs never delete: a rerun in the same folder writes each batch
+again, and readers take the latest finished one, so equal input leaves equal
+tables and new input takes the place of the old.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,8 +38,7 @@ def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return (out_dir or run_dir(spark, job)).rstrip("/")
 
 
-def report_row(spark: SparkSession, summary: DataFrame, run_key: str, started_at: datetime,
-               ended_at: datetime) -> DataFrame:
+def report_row(summary: DataFrame, run_key: str, started_at: datetime, ended_at: datetime) -> DataFrame:
     """Adds the run columns of a report to a one-row summary: id from the run key, timing."""
     return summary.select(
         F.xxhash64(F.lit(run_key)).alias("id"), "*",
@@ -51,26 +49,35 @@ def report_row(spark: SparkSession, summary: DataFrame, run_key: str, started_at
 
 
 def write_cleaned(tagged: DataFrame, out: str, batch: str, started_at: datetime) -> None:
-    """Ads, quarantine and one analysis report of a tagged batch, each written once."""
-    sinks.write_batch(cleaning.accepted_ads(tagged), f"{out}/ads", batch)
-    sinks.write_batch(cleaning.rejected_messages(tagged), f"{out}/quarantine", batch)
-    summary = cleaning.analysis_report(tagged)
-    report = report_row(tagged.sparkSession, summary, f"{out}:{batch}", started_at, _clock())
+    """Ads and quarantine of a tagged batch in one pass over it, then its analysis report."""
+    measures = Observation()
+    accepted = F.col("reject_reason").isNull()
+    rows = tagged.observe(measures, *cleaning.report_measures()).select(
+        F.when(accepted, F.lit("ads")).otherwise(F.lit("quarantine")).alias("outcome"), "id", "feed",
+        *[F.col(f"ad_{c}").alias(c) for c in cleaning.CLEANED_AD_COLUMNS[2:]],
+        "topic", "partition", "offset", F.when(~accepted, F.col("value")).alias("value"), "reject_reason")
+    sinks.write_batch(rows, f"{out}/cleaned", batch, ["outcome"])
+    spark = tagged.sparkSession
+    found = spark.range(1).select(*[F.lit(n).cast("bigint").alias(name) for name, n in measures.get.items()])
+    report = report_row(cleaning.report_of(found), f"{out}:{batch}", started_at, _clock())
     sinks.write_batch(report.select("id", "success", "started_at", "ended_at", "duration_in_seconds",
                                     "inserted_at", "accepted", "discard_reason", "messages"),
                       f"{out}/analysis_reports", batch)
 
 
+def stored_ads(spark: SparkSession, out: str) -> DataFrame:
+    return sinks.read_batches(spark, f"{out}/cleaned", ADS_SCHEMA, "outcome=ads")
+
+
+def stored_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    return sinks.read_batches(spark, f"{out}/cleaned", QUARANTINE_SCHEMA, "outcome=quarantine")
+
+
 def clean_messages(spark: SparkSession, root: str, out_dir: str | None = None, now=None) -> DataFrame:
     """Clean the whole message table into ads, a quarantine and one analysis report."""
     out, started = _out(spark, out_dir, "clean_messages"), _clock()
-    tagged = cleaning.tag_messages(read_table(spark, root, "ad_messages"), now=now, steps=False)
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_cleaned(tagged, out, "run", started)
-    finally:
-        tagged.unpersist()
-    return sinks.read_batches(spark, f"{out}/ads", ADS_SCHEMA, key=["id"])
+    write_cleaned(cleaning.tag_messages(read_table(spark, root, "ad_messages"), now=now, steps=False), out, "run", started)
+    return stored_ads(spark, out)
 
 
 def append_ads(spark: SparkSession, root: str, out_dir: str | None = None, now=None,
@@ -81,13 +88,11 @@ def append_ads(spark: SparkSession, root: str, out_dir: str | None = None, now=N
     are skipped, so appending the same messages again adds nothing. Returns
     the table after the append.
     """
-    out = _out(spark, out_dir, "append_ads")
-    table = table or f"{out}/property_ads"
+    table = table or f"{_out(spark, out_dir, 'append_ads')}/property_ads"
     ads = cleaning.accepted_ads(cleaning.tag_messages(read_table(spark, root, "ad_messages"), now=now, steps=False))
     existing = sinks.read_batches(spark, table, ADS_SCHEMA).select("id")
-    new = ads.join(existing, "id", "left_anti")
-    sinks.write_batch(new, table, f"append-{_clock().strftime('%Y%m%dT%H%M%S%f')}")
-    return sinks.read_batches(spark, table, ADS_SCHEMA, key=["id"])
+    sinks.write_batch(ads.join(existing, "id", "left_anti"), table, f"append-{_clock().strftime('%Y%m%dT%H%M%S%f')}")
+    return sinks.read_batches(spark, table, ADS_SCHEMA)
 
 
 # ---------------------------------------------------------------- open-register sales
@@ -99,57 +104,70 @@ def dvf_backfill(spark: SparkSession, root: str, out_dir: str | None = None, now
     walked = dvf.expand_geography(seeds.load_departments(read_table(spark, root, "seed_lines")),
                                   open_data.read_communes(responses), open_data.read_sections(responses),
                                   open_data.read_mutations(responses))
-    cast = dvf.coerce_mutations(dvf.null_sentinels(walked)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        messages = dvf.mutations_to_messages(cast, now=now)
-        sinks.write_batch(messages, f"{out}/messages", "run")
-        sinks.write_batch(dvf.publish_messages(messages), f"{out}/topic", "run")
-        sinks.write_batch(dvf.dvf_ingest_counts(cast), f"{out}/ingest_counts", "run")
-    finally:
-        cast.unpersist()
-    return spark.read.parquet(f"{out}/messages/batch=run")
+    # The typed sales are stored once; messages and counts are read off them.
+    cast = spark.read.parquet(sinks.write_batch(dvf.coerce_mutations(dvf.null_sentinels(walked)), f"{out}/mutations", "run"))
+    messages = spark.read.parquet(sinks.write_batch(dvf.mutations_to_messages(cast, now=now), f"{out}/messages", "run"))
+    sinks.write_batch(dvf.publish_messages(messages), f"{out}/topic", "run")
+    sinks.write_batch(dvf.dvf_ingest_counts(cast), f"{out}/ingest_counts", "run")
+    return messages
+
+
+def _envelopes(messages: DataFrame, message_id: Column) -> DataFrame:
+    """Messages that never went through a broker, in the form that cleaning reads."""
+    return messages.select(message_id.alias("id"), "topic", F.lit(None).cast("int").alias("partition"),
+                           F.lit(None).cast("bigint").alias("offset"), F.lit(None).cast("timestamp").alias("timestamp"), "value")
 
 
 def dvf_to_ads(spark: SparkSession, root: str, out_dir: str | None = None, now=None) -> DataFrame:
     """Landed responses to stored sale ads in one pass; rejected messages to the quarantine."""
     out, started = _out(spark, out_dir, "dvf_to_ads"), _clock()
-    messages = dvf_backfill(spark, root, f"{out}/backfill", now=now)
-    envelopes = dvf.publish_messages(messages).select(
-        F.concat_ws(":", F.col("response_id").cast("string"), F.col("position").cast("string")).alias("id"),
-        "topic", F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
-        F.lit(None).cast("timestamp").alias("timestamp"), "value")
-    tagged = cleaning.tag_messages(envelopes, now=now, steps=False).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_cleaned(tagged, out, "run", started)
-    finally:
-        tagged.unpersist()
-    return sinks.read_batches(spark, f"{out}/ads", ADS_SCHEMA, key=["id"])
+    messages = dvf.publish_messages(dvf_backfill(spark, root, f"{out}/backfill", now=now))
+    tagged = cleaning.tag_messages(_envelopes(messages, F.concat_ws(":", "response_id", "position")), now=now, steps=False)
+    write_cleaned(tagged, out, "run", started)
+    return stored_ads(spark, out)
 
 
 # ---------------------------------------------------------------- extraction
 
+def _pass_name(checkpoints: DataFrame) -> str:
+    """A name for the extraction pass that starts from this checkpoint log, the same on a rerun."""
+    state = checkpoints.agg(F.count("*"), F.sum(F.xxhash64("source_id", "last_schedule_date").cast("decimal(38,0)"))).first()
+    return f"pass-{state[0]}-{state[1] or 0}"
+
+
+def _publish_pending(spark: SparkSession, root: str, out: str, staged: DataFrame | None,
+                     checkpoints: DataFrame | None) -> tuple[str, DataFrame]:
+    """Write the messages of all documents newer than their checkpoint; the pass and what was written."""
+    staged = staged if staged is not None else read_table(spark, root, "staged_listings")
+    checkpoints = checkpoints if checkpoints is not None else read_table(spark, root, "schedule_checkpoints")
+    name = _pass_name(checkpoints)
+    messages = extraction.extract_messages(extraction.incremental_extract_with_flag(staged, checkpoints))
+    return name, spark.read.parquet(sinks.write_batch(messages, f"{out}/messages", name))
+
+
+def _advance(written: DataFrame, out: str, name: str) -> None:
+    """Add the checkpoints of a pass to the log, after its output is safe."""
+    sinks.write_batch(extraction.advance_checkpoints(written.filter(F.col("value").isNotNull())),
+                      f"{out}/schedule_checkpoints", name)
+
+
 def run_incremental_extract(spark: SparkSession, root: str, out_dir: str | None = None,
                             staged: DataFrame | None = None, checkpoints: DataFrame | None = None) -> DataFrame:
     """One extraction pass: publish new staged listings, then checkpoint, then report.
 
     The extracted set is fixed once by writing the messages; the advanced
-    checkpoints are derived from what was written, and appended only after
-    it, so a failure in between can resend rows but never lose them.
+    checkpoints are derived from what was written, and added only after it, so
+    a failure in between can resend rows but never lose them. The folder keeps
+    one batch for each pass: a pass repeated from the same checkpoints replaces
+    its own rows, and ``schedule_checkpoints`` holds the new rows of all passes.
     """
     out, started = _out(spark, out_dir, "run_incremental_extract"), _clock()
-    staged = staged if staged is not None else read_table(spark, root, "staged_listings")
-    checkpoints = checkpoints if checkpoints is not None else read_table(spark, root, "schedule_checkpoints")
-    extracted = extraction.incremental_extract_with_flag(staged, checkpoints)
-    messages = extraction.extract_messages(extracted)
-    sinks.write_batch(messages, f"{out}/messages", "run")
-    written = spark.read.parquet(f"{out}/messages/batch=run")
-    advanced = extraction.advance_checkpoints(written.filter(F.col("value").isNotNull()))
-    sinks.append_table(extraction.append_checkpoints(checkpoints, advanced), f"{out}/schedule_checkpoints")
-    counts = extraction.dispatch_counts(written)
-    report = extraction.scheduling_report(counts, started, _clock())
-    sinks.append_table(report.select(F.xxhash64(F.lit(out)).alias("id"), "*",
-                                     F.lit(_clock()).cast("timestamp").alias("inserted_at")),
-                       f"{out}/scheduling_reports")
+    name, written = _publish_pending(spark, root, out, staged, checkpoints)
+    _advance(written, out, name)
+    report = extraction.scheduling_report(extraction.dispatch_counts(written), started, _clock())
+    sinks.write_batch(report.select(F.xxhash64(F.lit(f"{out}:{name}")).alias("id"), "*",
+                                    F.lit(_clock()).cast("timestamp").alias("inserted_at")),
+                      f"{out}/scheduling_reports", name)
     return written.select("doc_id", "topic", "value")
 
 
@@ -159,23 +177,10 @@ def staging_to_ads(spark: SparkSession, root: str, out_dir: str | None = None, n
     Checkpoints advance only after the ads and the quarantine are written.
     """
     out, started = _out(spark, out_dir, "staging_to_ads"), _clock()
-    staged = read_table(spark, root, "staged_listings")
-    checkpoints = read_table(spark, root, "schedule_checkpoints")
-    extracted = extraction.incremental_extract_with_flag(staged, checkpoints)
-    messages = extraction.extract_messages(extracted)
-    sinks.write_batch(messages, f"{out}/messages", "run")
-    written = spark.read.parquet(f"{out}/messages/batch=run")
-    envelopes = written.select(F.col("doc_id").alias("id"), "topic", F.lit(None).cast("int").alias("partition"),
-                               F.lit(None).cast("bigint").alias("offset"),
-                               F.lit(None).cast("timestamp").alias("timestamp"), "value")
-    tagged = cleaning.tag_messages(envelopes, now=now, steps=False).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_cleaned(tagged, out, "run", started)
-    finally:
-        tagged.unpersist()
-    advanced = extraction.advance_checkpoints(written.filter(F.col("value").isNotNull()))
-    sinks.append_table(extraction.append_checkpoints(checkpoints, advanced), f"{out}/schedule_checkpoints")
-    return sinks.read_batches(spark, f"{out}/ads", ADS_SCHEMA, key=["id"])
+    name, written = _publish_pending(spark, root, out, None, None)
+    write_cleaned(cleaning.tag_messages(_envelopes(written, F.col("doc_id")), now=now, steps=False), out, name, started)
+    _advance(written, out, name)
+    return stored_ads(spark, out)
 
 
 def scheduling_report(spark: SparkSession, root: str) -> DataFrame:
@@ -200,15 +205,13 @@ def seed_dimensions(spark: SparkSession, root: str, out_dir: str | None = None)
     """Load the three seed files into tables, quarantine invalid lines; cities with their region."""
     out = _out(spark, out_dir, "seed_dimensions")
     lines = read_table(spark, root, "seed_lines")
-    regions, departments, cities = seeds.load_regions(lines), seeds.load_departments(lines), seeds.load_cities(lines)
-    sinks.write_batch(regions, f"{out}/regions", "run")
-    sinks.write_batch(departments, f"{out}/departments", "run")
-    sinks.write_batch(cities, f"{out}/cities", "run")
+    loaders = {"regions": seeds.load_regions, "departments": seeds.load_departments, "cities": seeds.load_cities}
+    written = {name: sinks.write_batch(load(lines), f"{out}/{name}", "run") for name, load in loaders.items()}
     invalid = seeds.validate_records(lines).filter(~F.col("valid")).select("file_name", "line_no", "line",
                                                                             "violations")
     sinks.write_batch(invalid, f"{out}/quarantine", "run")
-    cities = spark.read.parquet(f"{out}/cities/batch=run")
-    depts = spark.read.parquet(f"{out}/departments/batch=run").select("department_insee_code", "region_insee_code")
+    cities = spark.read.parquet(written["cities"])
+    depts = spark.read.parquet(written["departments"]).select("department_insee_code", "region_insee_code")
     from estatelens.operators.common import broadcast_if_small
     return cities.join(broadcast_if_small(depts), "department_insee_code", "left").select(
         "city_insee_code", "name", "zip_code", "latitude", "longitude", "department_insee_code", "region_insee_code")
@@ -217,20 +220,23 @@ def seed_dimensions(spark: SparkSession, root: str, out_dir: str | None = None)
 def crawl_to_staging(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Stage crawled items source by source and report every crawl run.
 
-    The new staging store is written partitioned by source; each crawled
-    source holds exactly its latest crawl (none after an empty crawl).
+    Only the crawled sources are written, partitioned by source: each holds
+    exactly its latest crawl, none after an empty one. The returned store joins
+    them with the untouched documents of the other sources.
     """
     out = _out(spark, out_dir, "crawl_to_staging")
     runs, items = read_table(spark, root, "crawl_runs"), read_table(spark, root, "crawl_items")
-    store = crawling.replace_source_snapshot(read_table(spark, root, "staged_listings"), runs, items)
-    store.write.mode("append").partitionBy("source_id").parquet(f"{out}/staged_listings")
+    sinks.write_batch(runs.select(F.col("source_name").alias("source_id")).distinct(), f"{out}/crawled_sources", "run")
+    new_docs = sinks.write_batch(crawling.latest_crawl_documents(runs, items), f"{out}/staged_listings", "run", ["source_id"])
     report = crawling.fetching_report(runs, items).select(
         F.col("crawl_id").alias("id"), "success", "started_at", "ended_at", "duration_in_seconds",
         F.lit(_clock()).cast("timestamp").alias("inserted_at"), "source_name", "fetch_type",
         "item_processed_count")
-    sinks.append_table(report, f"{out}/fetching_reports")
-    written = spark.read.schema(schemas.STAGED_LISTINGS).parquet(f"{out}/staged_listings")
-    return extraction.flatten_staged(written)
+    sinks.write_batch(report, f"{out}/fetching_reports", "run")
+    crawled = sinks.read_batches(spark, f"{out}/crawled_sources", schemas.struct(("source_id", schemas.S)))
+    store = crawling.replace_sources(read_table(spark, root, "staged_listings"), crawled,
+                                     spark.read.schema(schemas.STAGED_LISTINGS).parquet(new_docs))
+    return extraction.flatten_staged(store)
 
 
 # ---------------------------------------------------------------- change requests
@@ -249,10 +255,10 @@ def apply_change_requests(spark: SparkSession, root: str, out_dir: str | None =
     result, ad_outcomes = changes.apply_ad_requests(ads, requests, now, int(base))
     cities, departments, regions = _dimensions(spark, root)
     dims = changes.apply_dimension_requests(requests, cities, departments, regions)
-    sinks.write_batch(result, f"{out}/property_ads", "run")
+    written = sinks.write_batch(result, f"{out}/property_ads", "run")
     for name, (table, _) in dims.items():
         sinks.write_batch(table, f"{out}/{name}", "run")
     outcomes = ad_outcomes.unionByName(
         dims["cities"][1].unionByName(dims["departments"][1]).unionByName(dims["regions"][1]))
     sinks.write_batch(outcomes, f"{out}/outcomes", "run")
-    return spark.read.schema(schemas.PROPERTY_ADS).parquet(f"{out}/property_ads/batch=run")
+    return spark.read.schema(schemas.PROPERTY_ADS).parquet(written)

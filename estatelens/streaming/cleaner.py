@@ -1,27 +1,27 @@
 """The streaming cleaner: both topics in, ads, quarantine and batch reports out.
 
 Each micro-batch goes through the same tagging as the batch job and is
-written with ``foreachBatch``: ads, quarantine and one analysis report, each
-into its own batch folder named by the stream id and the batch id. The
-stream id is the query id Spark keeps in the checkpoint, so a restart from
-the same checkpoint replays into the same folders (a committed folder is
-skipped; rows are keyed, readers drop copies), while a new checkpoint gets a
-new id. ``now`` is fixed by default so a replayed batch gives equal rows.
+written with ``foreachBatch`` as a batch named by the stream id and the batch
+id: ads and quarantine in one pass, then an analysis report. The stream id is
+the query id Spark keeps in the checkpoint, so a restart from the same
+checkpoint replays a batch in place of its first attempt, while a new
+checkpoint gets a new id. ``now`` is fixed by default so a replayed batch gives
+equal rows.
 """
 
 from __future__ import annotations
 
 import json
+import time
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from estatelens.operators import cleaning
-from estatelens.plans.jobs import ADS_SCHEMA, QUARANTINE_SCHEMA, write_cleaned
+from estatelens.plans.jobs import stored_ads, write_cleaned
 from estatelens.schemas import ANALYSIS_REPORTS, DVF_TOPIC, ENVELOPE, SCRAPER_TOPIC
 from estatelens.session import run_dir
 from estatelens.sources import sinks
@@ -72,11 +72,7 @@ def start_stream_ads(messages: DataFrame, out_dir: str, checkpoint: str, now=Non
     def process(batch: DataFrame, batch_id: int) -> None:
         started = datetime.now(timezone.utc)
         stream = _stream_id(spark, checkpoint, cache)
-        tagged = cleaning.tag_messages(batch, now=now, steps=False).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_cleaned(tagged, out_dir, f"{stream}-{batch_id}", started)
-        finally:
-            tagged.unpersist()
+        write_cleaned(cleaning.tag_messages(batch, now=now, steps=False), out_dir, f"{stream}-{batch_id}", started)
 
     writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if available_now:
@@ -86,26 +82,23 @@ def start_stream_ads(messages: DataFrame, out_dir: str, checkpoint: str, now=Non
     return writer.start()
 
 
-def stored_ads(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.read_batches(spark, f"{out_dir}/ads", ADS_SCHEMA, key=["id"])
-
-
-def stored_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.read_batches(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA, key=["id"])
-
-
 def stored_reports(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.read_batches(spark, f"{out_dir}/analysis_reports", REPORT_SCHEMA, key=["id"])
+    return sinks.read_batches(spark, f"{out_dir}/analysis_reports", REPORT_SCHEMA)
 
 
 def _run_over_table(spark: SparkSession, root: str, out_dir: str | None, checkpoint: str | None, now=None,
-                    passes: int = 1) -> str:
-    out = out_dir or run_dir(spark, "stream_ads")
-    checkpoint = checkpoint or f"{out}/_checkpoint"
-    for _ in range(passes):
-        q = start_stream_ads(read_message_stream(spark, table_path(root, "ad_messages"), topics=None),
-                             out, checkpoint, now=now, available_now=True)
-        q.awaitTermination()
+                    stopped: bool = False) -> str:
+    """Drain the message table through the cleaner; ``stopped`` interrupts the first batch and restarts."""
+    out = (out_dir or run_dir(spark, "stream_ads")).rstrip("/")
+    for stop in ([True, False] if stopped else [False]):
+        query = start_stream_ads(read_message_stream(spark, table_path(root, "ad_messages")), out,
+                                 checkpoint or f"{out}/_checkpoint", now=now, available_now=True)
+        if stop:
+            while query.isActive and not query.status["isTriggerActive"]:
+                time.sleep(0.05)
+            query.stop()
+        else:
+            query.awaitTermination()
     return out
 
 
@@ -116,8 +109,8 @@ def stream_ads(spark: SparkSession, root: str, out_dir: str | None = None, check
 
 
 def stream_resume(spark: SparkSession, root: str, out_dir: str | None = None, now=None) -> DataFrame:
-    """Run the cleaner, stop, and restart it from its checkpoint; the stored ads converge."""
-    return stored_ads(spark, _run_over_table(spark, root, out_dir, None, now, passes=2))
+    """Stop the cleaner inside its first batch and restart it from its checkpoint; the stored ads converge."""
+    return stored_ads(spark, _run_over_table(spark, root, out_dir, None, now, stopped=True))
 
 
 def stream_batch_reports(spark: SparkSession, root: str, out_dir: str | None = None, now=None) -> DataFrame:

@@ -31,13 +31,8 @@ def start_processing_health(reports: DataFrame, out_dir: str, checkpoint: str, a
 
 
 def latest_health(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The table written by the most recent committed micro-batch."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/health")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [s.getPath().getName() for s in fs.listStatus(path)
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    return spark.read.parquet(f"{out_dir}/health/{max(done)}")
+    """The table written by the most recent finished micro-batch."""
+    return spark.read.parquet(sinks.finished_attempts(spark, f"{out_dir}/health")[-1])
 
 
 def stream_processing_health(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from estatelens.operators import cleaning
-from estatelens.plans.jobs import write_cleaned
+from estatelens.plans.jobs import stored_ads, stored_quarantine, write_cleaned
 from estatelens.schemas import ENVELOPE
 from estatelens.streaming import cleaner, health
 from estatelens.sources.tables import read_table
@@ -32,15 +32,15 @@ def test_stream_restart_equals_batch(spark, data_dir):
         cleaner.start_stream_ads(stream, out, ckpt, available_now=True).awaitTermination()
 
     run()
-    first = cleaner.stored_ads(spark, out).count()
+    first = stored_ads(spark, out).count()
     messages.filter(F.col("offset") % 3 == 2).coalesce(1).write.parquet(os.path.join(src, "part2"))
     run()
     run()
-    streamed = cleaner.stored_ads(spark, out)
+    streamed = stored_ads(spark, out)
     batch = cleaning.accepted_ads(cleaning.tag_messages(messages))
     assert 0 < first < streamed.count()
     assert _ads_rows(streamed) == _ads_rows(batch)
-    quarantine = cleaner.stored_quarantine(spark, out)
+    quarantine = stored_quarantine(spark, out)
     assert quarantine.count() + streamed.count() == messages.count()
     assert cleaner.stored_reports(spark, out).count() == 3
 
@@ -53,7 +53,7 @@ def test_replayed_batch_adds_nothing(spark):
     started = datetime.now(timezone.utc)
     write_cleaned(tagged, out, "s-0", started)
     write_cleaned(tagged, out, "s-0", started)
-    assert cleaner.stored_quarantine(spark, out).count() == 1
+    assert stored_quarantine(spark, out).count() == 1
     assert cleaner.stored_reports(spark, out).count() == 1
 
 
@@ -89,28 +89,28 @@ def test_crash_inside_a_batch_then_resume(spark, data_dir, monkeypatch):
     for part in range(3):
         messages.filter(F.col("offset") % 3 == part).coalesce(1).write.parquet(os.path.join(src, f"part{part}"))
     real_write = jobs.sinks.write_batch
-    calls = {"quarantine": 0}
+    calls = {"reports": 0}
 
-    def crash_on_second_quarantine(df, table_path, batch, fmt="parquet"):
-        if table_path.endswith("/quarantine"):
-            calls["quarantine"] += 1
-            if calls["quarantine"] == 2:
+    def crash_on_second_report(df, table_path, batch, partition_by=None):
+        if table_path.endswith("/analysis_reports"):
+            calls["reports"] += 1
+            if calls["reports"] == 2:
                 raise RuntimeError("simulated crash after the ads of a batch were written")
-        return real_write(df, table_path, batch, fmt)
+        return real_write(df, table_path, batch, partition_by)
 
-    monkeypatch.setattr(jobs.sinks, "write_batch", crash_on_second_quarantine)
+    monkeypatch.setattr(jobs.sinks, "write_batch", crash_on_second_report)
     stream = cleaner.read_message_stream(spark, os.path.join(src, "*"), max_files_per_trigger=1)
     q = cleaner.start_stream_ads(stream, out, ckpt, available_now=True)
     try:
         q.awaitTermination()
     except Exception:
         pass
-    assert calls["quarantine"] == 2
+    assert calls["reports"] == 2
     monkeypatch.setattr(jobs.sinks, "write_batch", real_write)
     stream = cleaner.read_message_stream(spark, os.path.join(src, "*"), max_files_per_trigger=1)
     cleaner.start_stream_ads(stream, out, ckpt, available_now=True).awaitTermination()
-    streamed = cleaner.stored_ads(spark, out)
+    streamed = stored_ads(spark, out)
     batch = cleaning.accepted_ads(cleaning.tag_messages(messages))
     assert _ads_rows(streamed) == _ads_rows(batch)
-    assert cleaner.stored_quarantine(spark, out).count() + streamed.count() == messages.count()
+    assert stored_quarantine(spark, out).count() + streamed.count() == messages.count()
     assert cleaner.stored_reports(spark, out).count() == 3
