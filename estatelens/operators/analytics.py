@@ -104,6 +104,11 @@ def energy_class_price_effect_by_department(enriched_ads: DataFrame) -> DataFram
     return _class_effect(enriched_ads, ["department_insee_code"])
 
 
+def class_price_effect_by_building_type(ads: DataFrame) -> DataFrame:
+    """The class price effect within houses and within apartments, whose mix differs by class."""
+    return _class_effect(ads.filter(F.col("building_type").isin(1, 2)), ["building_type"])
+
+
 def department_ges_price(enriched_ads: DataFrame) -> DataFrame:
     """Mean GES score and mean price per m2 per (department, is_rental)."""
     return enriched_ads.groupBy("department_insee_code", "is_rental").agg(
@@ -201,3 +206,14 @@ FROM (SELECT city_insee_code, count(*) AS ads, avg(price_per_m2) AS avg_price_pe
       FROM property_ads WHERE NOT is_rental GROUP BY city_insee_code)
 ORDER BY ads DESC, city_insee_code LIMIT 20
 """
+
+CLASS_PRICE_EFFECT_BY_BUILDING_TYPE_SQL = """
+WITH used AS (
+  SELECT building_type, is_rental, 'energy_consumption' AS kind, energy_consumption AS class, price_per_m2 FROM property_ads
+  UNION ALL SELECT building_type, is_rental, 'ges', ges, price_per_m2 FROM property_ads),
+kept AS (SELECT * FROM used WHERE building_type IN (1, 2) AND class IS NOT NULL AND price_per_m2 IS NOT NULL),
+market AS (SELECT building_type, is_rental, kind, avg(price_per_m2) AS market_avg FROM kept GROUP BY ALL)
+SELECT building_type, is_rental, kind, class, count(*) AS ads, avg(price_per_m2) AS avg_price_per_m2,
+       any_value(market.market_avg) AS market_avg, avg(price_per_m2) / nullif(any_value(market.market_avg), 0) AS relative
+FROM kept JOIN market USING (building_type, is_rental, kind) GROUP BY ALL
+"""

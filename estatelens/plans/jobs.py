@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens import schemas
-from estatelens.operators import changes, cleaning, crawling, dvf, extraction
+from estatelens.operators import changes, cleaning, crawling, dvf, extraction, staging_history
 from estatelens.session import run_dir
 from estatelens.sources import open_data, seeds, sinks
 from estatelens.sources.tables import read_table
@@ -183,6 +183,29 @@ def staging_to_ads(spark: SparkSession, root: str, out_dir: str | None = None, n
     return stored_ads(spark, out)
 
 
+def recover_stranded_listings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the staged documents that every extraction pass missed; checkpoints stay as they are.
+
+    Documents that an earlier run in the same folder published are left out of
+    the topic, so a second run publishes nothing again. Returns all stranded documents.
+    """
+    out, started = _out(spark, out_dir, "recover_stranded_listings"), _clock()
+    stranded = staging_history.with_stranded(read_table(spark, root, "staging_log"),
+                                             read_table(spark, root, "extraction_log")).filter("stranded")
+    message = schemas.struct(("doc_id", schemas.S), ("source_id", schemas.S), ("last_seen", schemas.TS),
+                             ("topic", schemas.S), ("value", schemas.S))
+    published = sinks.read_batches(spark, f"{out}/messages", message).select("doc_id")
+    rows = stranded.select("doc_id", "source_id", "last_seen", *[F.col(f"property_ad_data.{n}") for n in schemas.ITEM_NAMES],
+                           F.col("property_ad_data").isNotNull().alias("_has_item"))
+    name = f"run-{started.strftime('%Y%m%dT%H%M%S%f')}"
+    written = spark.read.parquet(sinks.write_batch(
+        extraction.extract_messages(rows.join(published, "doc_id", "left_anti")), f"{out}/messages", name))
+    report = extraction.scheduling_report(extraction.dispatch_counts(written), started, _clock())
+    sinks.write_batch(report.select(F.xxhash64(F.lit(f"{out}:{name}")).alias("id"), "*",
+                                    F.lit(_clock()).cast("timestamp").alias("inserted_at")), f"{out}/scheduling_reports", name)
+    return rows.drop("_has_item")
+
+
 def scheduling_report(spark: SparkSession, root: str) -> DataFrame:
     """The scheduling report of one extraction pass (timing from the clock)."""
     started = _clock()
@@ -262,3 +285,29 @@ def apply_change_requests(spark: SparkSession, root: str, out_dir: str | None =
         dims["cities"][1].unionByName(dims["departments"][1]).unionByName(dims["regions"][1]))
     sinks.write_batch(outcomes, f"{out}/outcomes", "run")
     return spark.read.schema(schemas.PROPERTY_ADS).parquet(written)
+
+
+def repair_stored_ads(spark: SparkSession, root: str, out_dir: str | None = None, ads: DataFrame | None = None) -> DataFrame:
+    """Put stored building types of open-register sales right and refresh derived fields, with counts of what changed.
+
+    By default the stored ads of ``root`` are repaired. ``ads`` may be the
+    snapshot that an earlier run in the same folder wrote: the ads it swapped
+    are on record there and aren't swapped back.
+    """
+    out = _out(spark, out_dir, "repair_stored_ads")
+    sales = (read_table(spark, root, "ad_arrivals").filter(F.col("topic") == schemas.DVF_TOPIC)
+             .select(F.col("ad_id").alias("id")).distinct())
+    before = read_table(spark, root, "property_ads") if ads is None else ads
+    if ads is None:
+        sinks.write_batch(sales, f"{out}/swapped", "run")
+    else:
+        sales = sales.join(sinks.read_batches(spark, f"{out}/swapped", "id bigint"), "id", "left_anti")
+    snapshot = spark.read.schema(schemas.PROPERTY_ADS).parquet(
+        sinks.write_batch(changes.repair_ads(before, sales), f"{out}/property_ads", "run" if ads is None else "again"))
+    old, changed = before.alias("old"), lambda c: ~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    counts = old.join(snapshot.alias("new"), "id").agg(
+        F.count_if(changed("building_type")).alias("new_types"),
+        F.count_if(changed("energy_consumption_score") | changed("ges_score")).alias("new_scores"),
+        F.count_if(changed("price_per_m2")).alias("new_prices_per_m2"))
+    sinks.write_batch(counts, f"{out}/repair_reports", "run" if ads is None else "again")
+    return snapshot

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.operators import analytics, crawling, extraction, geography, monitoring
+from estatelens.operators import analytics, crawling, extraction, geography, monitoring, staging_history
 from estatelens.sources import seeds
 from estatelens.sources.tables import read_table
 
@@ -284,3 +284,37 @@ def delete_rows(spark: SparkSession, root: str) -> DataFrame:
     from estatelens.operators import changes
     kept, _unknown = changes.delete_rows(_ads(spark, root), _requests(spark, root))
     return kept
+
+
+def lookup_records(spark: SparkSession, root: str) -> DataFrame:
+    from estatelens.operators import changes
+    seed = _seed(spark, root)
+    reports = ["fetching_reports", "scheduling_reports", "analysis_reports"]
+    dimensions = {"regions": seeds.load_regions(seed), "departments": seeds.load_departments(seed),
+                  "cities": seeds.load_cities(seed)}
+    requests = _requests(spark, root).filter(F.col("target").isin(*dimensions)).unionByName(
+        read_table(spark, root, "report_requests").filter(F.col("target").isin(*reports)))
+    return changes.lookup_records(dimensions | {name: read_table(spark, root, name) for name in reports}, requests)
+
+
+# ---------------------------------------------------------------- staging history, open questions of the feeds
+
+def class_price_effect_by_building_type(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.class_price_effect_by_building_type(_ads(spark, root))
+
+
+def listings_restaged_per_crawl(spark: SparkSession, root: str) -> DataFrame:
+    return staging_history.listings_restaged_per_crawl(read_table(spark, root, "staging_log"))
+
+
+def stranded_listings_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return staging_history.stranded_listings_by_day(read_table(spark, root, "staging_log"),
+                                                    read_table(spark, root, "extraction_log"))
+
+
+def dvf_refetch_list(spark: SparkSession, root: str) -> DataFrame:
+    from estatelens.operators import dvf
+    from estatelens.sources import open_data
+    responses = read_table(spark, root, "api_responses")
+    return dvf.refetch_list(seeds.load_departments(_seed(spark, root)), open_data.read_communes(responses),
+                            open_data.read_sections(responses), responses)

@@ -63,6 +63,12 @@ ANALYSIS_REPORTS = struct(*REPORT_FIELDS, ("accepted", B), ("discard_reason", S)
 CHANGE_REQUESTS = struct(("request_id", L), ("received_at", TS), ("method", S),
                          ("target", S), ("target_key", S), ("payload", S))
 
+REPORT_REQUESTS = CHANGE_REQUESTS
+AD_ARRIVALS = struct(("ad_id", L), ("topic", S), ("partition", I), ("offset", L), ("arrived_at", TS))
+STAGING_LOG = struct(("doc_id", S), ("crawl_id", L), ("source_id", S), ("last_seen", TS), ("staged_at", TS),
+                     ("property_ad_data", ITEM))
+EXTRACTION_LOG = struct(("source_id", S), ("ran_at", TS), ("last_schedule_date", TS))
+
 REGIONS = struct(("region_insee_code", S), ("name", S), ("area", D), ("population", I),
                  ("capital_city_insee_code", S))
 DEPARTMENTS = struct(("department_insee_code", S), ("name", S), ("area", D),
@@ -85,4 +91,8 @@ TABLES = {
     "scheduling_reports": SCHEDULING_REPORTS,
     "analysis_reports": ANALYSIS_REPORTS,
     "change_requests": CHANGE_REQUESTS,
+    "report_requests": REPORT_REQUESTS,
+    "ad_arrivals": AD_ARRIVALS,
+    "staging_log": STAGING_LOG,
+    "extraction_log": EXTRACTION_LOG,
 }
