@@ -332,20 +332,24 @@ OUTCOME_COLUMNS = ("id", "topic", "partition", "offset", "timestamp", "value", "
 
 def tag_messages(messages: DataFrame, now=None, seed: int = IMPUTATION_SEED,
                  rental_max_price: float = RENTAL_MAX_PRICE, keep_event_date: bool = False,
-                 dvf_topic: str = DVF_TOPIC, steps: bool = True) -> DataFrame:
+                 dvf_topic: str = DVF_TOPIC, steps: bool = True, feed: str | None = None) -> DataFrame:
     """All cleaning steps on message envelopes (``topic, partition, offset, value``).
 
+    With ``feed`` (``dvf`` or ``scraper``) only its messages are cleaned: they are
+    picked by topic before anything is parsed, and the optimizer drops the other
+    feed's rules.
+
     One row per input message with the outcome and the final ``ad_*`` fields
     of accepted rows; with ``steps`` every intermediate column is kept too.
     A narrow projection: no shuffle beyond spreading a small input over the
     cores. The column expressions are built once per session and parameter
     set and replayed, so a micro-batch does not pay for building them again.
     """
-    params = (now, seed, rental_max_price, keep_event_date, dvf_topic, steps, tuple(messages.columns))
-    if isinstance(now, Column):
-        recipe = _record(params)
-    else:
-        recipe = _recipe(messages.sparkSession, params)
+    if feed:
+        is_sale = F.col("topic").eqNullSafe(dvf_topic)
+        messages = messages.filter(is_sale if feed == "dvf" else ~is_sale)
+    params = (now, seed, rental_max_price, keep_event_date, dvf_topic, feed, steps, tuple(messages.columns))
+    recipe = _record(params) if isinstance(now, Column) else _recipe(messages.sparkSession, params)
     df = spread(messages)
     for method, args in recipe:
         df = getattr(df, method)(*args)
@@ -386,10 +390,10 @@ class _Recorder:
 
 
 def _record(params):
-    now, seed, rental_max_price, keep_event_date, dvf_topic, steps, columns = params
+    now, seed, rental_max_price, keep_event_date, dvf_topic, feed, steps, columns = params
     df = _Recorder(columns)
     df = parse_messages(df)
-    df = route_by_topic(df, dvf_topic)
+    df = df.withColumns({"feed": F.lit(feed)}) if feed else route_by_topic(df, dvf_topic)
     df = coerce_dvf(df)
     df = filter_dvf(df)
     df = impute_energy_classes(df, seed)

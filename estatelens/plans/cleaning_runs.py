@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.operators import cleaning
-from estatelens.schemas import PAYLOAD_KEYS
+from estatelens.schemas import DVF_TOPIC, PAYLOAD_KEYS
 from estatelens.sources.tables import read_table
 
 
@@ -31,7 +31,7 @@ def route_by_topic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coerce_dvf(spark: SparkSession, root: str) -> DataFrame:
-    t = tagged_messages(spark, root)
+    t = tagged_messages(spark, root, feed="dvf")
     return (t.filter(F.col("coerce_ok").isNotNull())
             .select("id", "coerce_ok", F.col("dvf_price").alias("price"), F.col("dvf_area").alias("area"),
                     F.col("dvf_rooms_count").alias("rooms_count"),
@@ -39,12 +39,12 @@ def coerce_dvf(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_dvf(spark: SparkSession, root: str) -> DataFrame:
-    t = tagged_messages(spark, root)
+    t = tagged_messages(spark, root, feed="dvf")
     return t.filter(F.col("coerce_ok")).select("id", F.col("dvf_passed").alias("passed"))
 
 
 def impute_energy_classes(spark: SparkSession, root: str) -> DataFrame:
-    t = tagged_messages(spark, root)
+    t = tagged_messages(spark, root, feed="dvf")
     return t.filter(F.col("dvf_passed")).select(
         "id", "city_insee_code", F.col("dvf_energy_consumption").alias("energy_consumption"),
         F.col("dvf_ges").alias("ges"))
@@ -52,8 +52,8 @@ def impute_energy_classes(spark: SparkSession, root: str) -> DataFrame:
 
 def shape_dvf_ads(spark: SparkSession, root: str) -> DataFrame:
     # Shaped values before the non-finite scrub.
-    df = cleaning.parse_messages(read_table(spark, root, "ad_messages"))
-    df = cleaning.route_by_topic(df)
+    sales = read_table(spark, root, "ad_messages").filter(F.col("topic") == DVF_TOPIC)
+    df = cleaning.route_by_topic(cleaning.parse_messages(sales))
     df = cleaning.fence(cleaning.shape_dvf_ads(cleaning.filter_dvf(cleaning.coerce_dvf(df))))
     return df.filter(F.col("dvf_passed")).select(
         "id", "city_insee_code", F.col("dvf_building_type").alias("building_type"),
@@ -64,14 +64,14 @@ def shape_dvf_ads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scrub_non_finite(spark: SparkSession, root: str) -> DataFrame:
-    t = tagged_messages(spark, root)
+    t = tagged_messages(spark, root, feed="dvf")
     return t.filter(F.col("dvf_passed")).select(
         "id", F.col("dvf_price").alias("price"), F.col("dvf_area").alias("area"),
         F.col("dvf_latitude").alias("latitude"), F.col("dvf_longitude").alias("longitude"))
 
 
 def conform_scraped(spark: SparkSession, root: str) -> DataFrame:
-    t = tagged_messages(spark, root)
+    t = tagged_messages(spark, root, feed="scraper")
     return t.filter(F.col("scr_building_type").isNotNull() | F.col("scr_passed").isNotNull()).select(
         "id", F.col("scr_building_type").alias("building_type"),
         F.col("scr_is_rental").alias("is_rental"),
@@ -79,7 +79,7 @@ def conform_scraped(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_scraped(spark: SparkSession, root: str) -> DataFrame:
-    t = tagged_messages(spark, root)
+    t = tagged_messages(spark, root, feed="scraper")
     return t.filter(F.col("scr_passed").isNotNull()).select(
         "id", F.col("scr_passed").alias("passed"), "missing_classes")
 
