@@ -5,26 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, shipped whole to every executor. France has
-# about 35,000 communes, so the geography fits many times over.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is at most ``max_rows``.
-
-    The side is first materialized once with ``checkpoint()`` in the shared
-    checkpoint folder, so the count that proves its size and the join that
-    uses it read the same stored rows instead of recomputing them; a larger
-    side is left to a shuffle join planned by adaptive execution, with skew
-    splitting.
-    """
-    from estatelens.session import shared_dir
-    shared_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
-
-
 # Estimated input size from which spreading a few splits over all cores pays
 # for the extra shuffle (cleaning costs on the order of 100 microseconds a row).
 SPREAD_MIN_BYTES = 4 * 1024 * 1024

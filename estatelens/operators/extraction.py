@@ -2,8 +2,8 @@
 
 The staging store holds each portal's current documents; the checkpoint log
 records, per source, the newest stamp already extracted. One pass handles all
-sources at once: a per-source aggregate, a broadcast join with the latest
-checkpoints (one row per source, size checked), and a filter. A document is
+sources at once: a per-source aggregate, a join with the latest
+checkpoints (one row per source), and a filter. A document is
 extracted when its source has no checkpoint or its stamp is strictly after it.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions.dates import staging_stamp_text
-from estatelens.operators.common import broadcast_if_small
 from estatelens.schemas import ITEM_NAMES, SCRAPER_TOPIC
 
 
@@ -52,7 +51,7 @@ def latest_checkpoint(checkpoints: DataFrame) -> DataFrame:
 def source_freshness(staged: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Per staged source: up to date when a checkpoint exists and is >= its newest stamp."""
     stats = source_stats(staged)
-    ckpt = broadcast_if_small(latest_checkpoint(checkpoints))
+    ckpt = latest_checkpoint(checkpoints)
     out = stats.join(ckpt, "source_id", "left")
     return out.select(
         "source_id", F.col("last_seen").alias("newest_last_seen"),
@@ -61,7 +60,7 @@ def source_freshness(staged: DataFrame, checkpoints: DataFrame) -> DataFrame:
 
 
 def _with_checkpoint(staged: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    ckpt = broadcast_if_small(latest_checkpoint(checkpoints))
+    ckpt = latest_checkpoint(checkpoints)
     return staged.join(ckpt, "source_id", "left")
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.operators.common import broadcast_if_small
 from estatelens.sources.seeds import LOAD_CITIES_SQL, LOAD_DEPARTMENTS_SQL, LOAD_REGIONS_SQL
 
 
@@ -16,15 +15,15 @@ def enrich_geography(ads: DataFrame, cities: DataFrame, departments: DataFrame,
     Cities match on the exact commune code, departments on the city's parent
     code, regions on the department's parent. Dimensions have one row per
     key, so the left joins keep the ad count; an unmatched level leaves its
-    columns and those above it null. Each dimension is broadcast after a row
-    count check, which also keeps a hot city from skewing a shuffle.
+    columns and those above it null. Spark ships small dimensions whole, and
+    splits a hot city's rows where a larger one has to be shuffled.
     """
-    city = broadcast_if_small(cities.select(
-        "city_insee_code", F.col("name").alias("city_name"), "department_insee_code"))
-    dept = broadcast_if_small(departments.select(
-        "department_insee_code", F.col("name").alias("department_name"), "region_insee_code"))
-    region = broadcast_if_small(regions.select(
-        "region_insee_code", F.col("name").alias("region_name")))
+    city = cities.select(
+        "city_insee_code", F.col("name").alias("city_name"), "department_insee_code")
+    dept = departments.select(
+        "department_insee_code", F.col("name").alias("department_name"), "region_insee_code")
+    region = regions.select(
+        "region_insee_code", F.col("name").alias("region_name"))
     return (ads.join(city, "city_insee_code", "left")
             .join(dept, "department_insee_code", "left")
             .join(region, "region_insee_code", "left"))

@@ -6,7 +6,7 @@ per-commune class distribution: the score of class ``c`` in commune ``k`` is
 ``n(k, c) + m * p(c)``, where ``p`` is the overall class share and ``m`` the
 prior weight, so a commune with few listings falls back to the overall most
 frequent class. Training is two aggregations; prediction is one join with
-the per-commune winners (one row per commune, broadcast after a size check).
+the per-commune winners (one row per commune).
 Listings whose id hashes to a final MD5 digit of 0 or 1 are held out for
 evaluation.
 """
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions import codes
-from estatelens.operators.common import broadcast_if_small
 
 CLASS_KINDS = ("energy_consumption", "ges")
 PRIOR_WEIGHT = 20.0
@@ -71,7 +70,7 @@ def choose_prior_weight(train: DataFrame, kind: str, weights=CANDIDATE_WEIGHTS)
     scores = {}
     for w in weights:
         by_city, mode = fit_class_model(fit, kind, w)
-        scored = val.join(broadcast_if_small(by_city), "city_insee_code", "left").select(
+        scored = val.join(by_city, "city_insee_code", "left").select(
             (F.coalesce(F.col("predicted"), F.lit(mode)) == F.col("_true")).cast("double").alias("hit"))
         row = scored.agg(F.avg("hit").alias("acc"), F.count(F.lit(1)).alias("n")).first()
         scores[w] = (row["acc"] or 0.0, row["n"])
@@ -92,7 +91,7 @@ def predict_classes(train: DataFrame, targets: DataFrame, prior_weight: float |
     for kind in CLASS_KINDS:
         weight = prior_weight if prior_weight is not None else choose_prior_weight(train, kind)
         by_city, mode = fit_class_model(train, kind, weight)
-        out = out.join(broadcast_if_small(by_city.withColumnRenamed("predicted", f"_{kind}")),
+        out = out.join(by_city.withColumnRenamed("predicted", f"_{kind}"),
                        "city_insee_code", "left")
         out = out.withColumn(kind, F.coalesce(F.col(f"_{kind}"), F.lit(mode).cast("string")))
     return out.select("id", *CLASS_KINDS)

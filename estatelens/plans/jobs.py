@@ -235,8 +235,7 @@ def seed_dimensions(spark: SparkSession, root: str, out_dir: str | None = None)
     sinks.write_batch(invalid, f"{out}/quarantine", "run")
     cities = spark.read.parquet(written["cities"])
     depts = spark.read.parquet(written["departments"]).select("department_insee_code", "region_insee_code")
-    from estatelens.operators.common import broadcast_if_small
-    return cities.join(broadcast_if_small(depts), "department_insee_code", "left").select(
+    return cities.join(depts, "department_insee_code", "left").select(
         "city_insee_code", "name", "zip_code", "latitude", "longitude", "department_insee_code", "region_insee_code")
 
 
