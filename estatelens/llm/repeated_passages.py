@@ -26,7 +26,7 @@ LENGTH = 100
 # Bytes of pieces whose suffixes are sorted at once; pieces of one anchor stay together.
 SORTED_BYTES = 4 << 20
 # Texts whose equal pieces are folded before they travel.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 4 << 20
 BLOCK = 1 << 17
 RANGES = "array<struct<start:bigint,end:bigint>>"
 
@@ -44,18 +44,21 @@ def _stretch_hashes(data: np.ndarray, doublings: int) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pieces of texts laid end to end: first and last passage start, and hash of the anchor.
+def _doublings(length: int) -> int:
+    """Anchors are stretches of this power of two in bytes, a third of a passage at most."""
+    return max(0, (length // 3).bit_length() - 1)
+
+
+def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces of texts laid end to end: first and last passage start, place and hash of the anchor.
 
     Each passage of ``length`` bytes has the leftmost stretch with the smallest
     hash as its anchor, wherever the passage stands.
     """
-    doublings = max(0, (length // 3).bit_length() - 1)
-    if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    doublings = _doublings(length)
     count, width = len(data) - length + 1, length - (1 << doublings) + 1
     low = np.uint64(2 * BLOCK - 1)
-    first, last, own, before = [], [], [], (-1, -1)  # the passage before, and where its anchor is
+    first, last, place, own, before = [], [], [], [], (-1, -1)  # the passage before, and where its anchor is
     with np.errstate(over="ignore"):
         for block in range(0, count, BLOCK):
             part = min(BLOCK, count - block)
@@ -77,11 +80,12 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
             if len(closing):
                 first.append(starts[new])
                 last.append(closing)
+                place.append(found[new] + block)
                 own.append(hashes[found[new]])
             before = starts[-1], found[-1] + block
     if not first:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    return np.concatenate(first), np.concatenate(last), np.concatenate(own)
+        return *(np.zeros(0, np.int64) for _ in range(3)), np.zeros(0, np.uint64)
+    return np.concatenate(first), np.concatenate(last), np.concatenate(place), np.concatenate(own)
 
 
 def _laid_out(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +98,7 @@ def _count_anchors(length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
-                found, times = np.unique(anchors(*_laid_out(part), length)[2], return_counts=True)
+                found, times = np.unique(anchors(*_laid_out(part), length)[3], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["anchor", "n"])
 
     return run
@@ -108,6 +112,7 @@ def _runs(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndar
     return text[new], start[new], end[np.append(new[1:], True)]
 
 
+CUT = ["id", "row", "start", "last", "at", "content"]
 PIECES = ["anchor", "id", "row", "start", "last", "content"]
 
 
@@ -121,9 +126,9 @@ def _cut_pieces(length: int, repeated: HashFilter):
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 data, ends = _laid_out(part)
-                first, last, anchor = anchors(data, ends, length)
+                first, last, place, anchor = anchors(data, ends, length)
                 kept = repeated.passes(anchor)
-                first, last, anchor = first[kept], last[kept], anchor[kept]
+                first, last, place = first[kept], last[kept], place[kept]
                 if not len(first):
                     continue
                 text = np.searchsorted(ends, first, "right")
@@ -135,15 +140,15 @@ def _cut_pieces(length: int, repeated: HashFilter):
                 ranked = np.lexsort((first, rows[text], ids[text], same))
                 leading = ranked[np.append(True, np.diff(same[ranked]) != 0)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor[leading].view(np.int64)), pa.array(ids[text[leading]]), pa.array(rows[text[leading]]),
-                     pa.array((first - begins)[leading]), pa.array((last - begins)[leading]), content.take(pa.array(leading))], PIECES)
+                    [pa.array(ids[text[leading]]), pa.array(rows[text[leading]]), pa.array((first - begins)[leading]),
+                     pa.array((last - begins)[leading]), pa.array((place - first)[leading]), content.take(pa.array(leading))], CUT)
                 copies = np.ones(len(first), bool)
                 copies[leading] = False
                 places, start, end = _runs(text[copies], first[copies], last[copies] + 1)
                 before = np.append(0, ends)[places]
-                yield pa.RecordBatch.from_arrays(  # dealt out by row, for want of an anchor
-                    [pa.array(rows[places]), pa.array(ids[places]), pa.array(rows[places]), pa.array(start - before),
-                     pa.array(end - 1 - before), pa.nulls(len(places), pa.binary())], PIECES)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[places]), pa.array(rows[places]), pa.array(start - before), pa.array(end - 1 - before),
+                     pa.nulls(len(places), pa.int64()), pa.nulls(len(places), pa.binary())], CUT)
 
     return run
 
@@ -245,9 +250,12 @@ def _repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
               .agg(F.sum("n").alias("n")).where(F.col("n") > 1).checkpoint())
     pieces = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     groups = 1 + pieces * length // SORTED_BYTES
+    # The anchor is part of the content, so it need not travel. Copies have no content and go by row.
+    stretch = F.substring("content", F.col("at").cast("int") + 1, F.lit(1 << _doublings(length)))
+    anchor = F.when(F.col("content").isNull(), F.col("row")).otherwise(F.xxhash64(stretch))
     return (rows.mapInArrow(_cut_pieces(length, HashFilter(counts, "anchor")),
-                            "anchor bigint, id bigint, row bigint, start bigint, last bigint, content binary")
-            .repartition(groups, "anchor").sortWithinPartitions("anchor")
+                            "id bigint, row bigint, start bigint, last bigint, at bigint, content binary")
+            .repartition(groups, anchor).withColumn("anchor", anchor).select(*PIECES).sortWithinPartitions("anchor")
             .mapInArrow(_settle(length), "row bigint, start bigint, end bigint"))
 
 
