@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.operators import analytics, crawling, extraction, geography, monitoring, staging_history
+from estatelens.operators import analytics, crawling, extraction, geography, monitoring, premium, staging_history
+from estatelens.schemas import DVF_TOPIC
 from estatelens.sources import seeds
 from estatelens.sources.tables import read_table
 
@@ -303,6 +304,11 @@ def class_price_effect_by_building_type(spark: SparkSession, root: str) -> DataF
     return analytics.class_price_effect_by_building_type(_ads(spark, root))
 
 
+def energy_class_premium(spark: SparkSession, root: str) -> DataFrame:
+    sales = read_table(spark, root, "ad_arrivals").filter(F.col("topic") == DVF_TOPIC)
+    return premium.energy_class_premium(_enriched(spark, root), sales.select(F.col("ad_id").alias("id")))
+
+
 def listings_restaged_per_crawl(spark: SparkSession, root: str) -> DataFrame:
     return staging_history.listings_restaged_per_crawl(read_table(spark, root, "staging_log"))
 
