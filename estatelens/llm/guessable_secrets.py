@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.arrow_text import map_texts
+from estatelens.llm.frequent import most_frequent
 from estatelens.llm.spans import SPANS
+from estatelens.session import shared_dir
 
 KINDS = ["assign", "access", "hex", "guess"]
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -99,7 +101,7 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
 
 
 def word_ranks(docs: DataFrame, text_col: str = "text", words: int = WORDS) -> dict[str, int]:
-    """The ``words`` most frequent lower-case words of all texts, numbered from 1."""
+    """The most frequent lower-case words of all texts, at most ``words``, numbered from 1."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts = Counter()
@@ -110,9 +112,10 @@ def word_ranks(docs: DataFrame, text_col: str = "text", words: int = WORDS) -> d
                                            pa.array([n for _, n in kept], pa.int64())], ["word", "n"])
 
     counted = map_texts(docs.select(F.col(text_col).cast("string").alias("text")), "text", "word string, n bigint", run)
-    top = (counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(words)
-           .select("word").toArrow().column(0).to_pylist())
-    return {word: rank for rank, word in enumerate(top, 1)}
+    shared_dir(docs.sparkSession)
+    top = most_frequent(counted.groupBy("word").agg(F.sum("n").alias("n")).checkpoint(), words).toArrow()
+    ranked = sorted(zip(top.column("n").to_pylist(), top.column("word").to_pylist()), key=lambda r: (-r[0], r[1]))
+    return {word: rank for rank, (_, word) in enumerate(ranked, 1)}
 
 
 def find_spans(text: str, ranks: dict[str, int]) -> Iterator[tuple[int, int, int]]:
