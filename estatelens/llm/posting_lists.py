@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from estatelens.session import shared_dir
 
-# The index is fitted on at most this many vectors, chosen by a hash.
+# The index is fitted on about this many vectors at most, chosen by a hash.
 SAMPLE_ROWS = 40_000
+_HASHES = 1 << 30
 LIST_ROWS = 400
 PART_ROWS = 16_384
 COPIES = 4
@@ -202,7 +203,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
         return vectors.sparkSession.createDataFrame([], result)
     folded = folded.where(F.size("vector") == facts.size)
     longest = folded.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x))).first()[0] ** 0.5
-    sample = _matrix(folded.orderBy(F.xxhash64("key")).limit(SAMPLE_ROWS).select("vector").toArrow()
+    share = F.lit(int(_HASHES * min(1.0, SAMPLE_ROWS / facts.n)))
+    sample = _matrix(folded.where(F.pmod(F.xxhash64("key"), F.lit(_HASHES)) < share).select("vector").toArrow()
                      .column(0).combine_chunks())
     lists = max(1, min(facts.n // list_rows, len(sample) // 8))
     centres = cluster(sample, lists, longest)

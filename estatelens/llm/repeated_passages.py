@@ -28,6 +28,8 @@ SORTED_BYTES = 4 << 20
 # Texts whose equal pieces are folded before they travel.
 SLICE_BYTES = 4 << 20
 BLOCK = 1 << 17
+# Pieces handed back to Spark at once.
+PASSED_ROWS = 8_192
 RANGES = "array<struct<start:bigint,end:bigint>>"
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -139,9 +141,11 @@ def _cut_pieces(length: int, repeated: HashFilter):
                 same = content.dictionary_encode().indices.to_numpy()
                 ranked = np.lexsort((first, rows[text], ids[text], same))
                 leading = ranked[np.append(True, np.diff(same[ranked]) != 0)]
-                yield pa.RecordBatch.from_arrays(
+                pieces = pa.RecordBatch.from_arrays(
                     [pa.array(ids[text[leading]]), pa.array(rows[text[leading]]), pa.array((first - begins)[leading]),
                      pa.array((last - begins)[leading]), pa.array((place - first)[leading]), content.take(pa.array(leading))], CUT)
+                for at in range(0, len(leading), PASSED_ROWS):
+                    yield pieces.slice(at, PASSED_ROWS)
                 copies = np.ones(len(first), bool)
                 copies[leading] = False
                 places, start, end = _runs(text[copies], first[copies], last[copies] + 1)
