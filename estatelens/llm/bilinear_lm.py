@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.arrow_text import slices
+from estatelens.llm.frequent import most_frequent
 from estatelens.session import shared_dir
 
 SYMBOLS = 1024
@@ -39,7 +40,7 @@ FIRST_STEP = 3.0
 SAMPLE_ROWS = 2_000
 SAMPLE_EPOCHS = 3
 
-# Words whose counts every task knows; the counts of rarer ones are joined.
+# At most so many words' counts are known to every task; the counts of rarer ones are joined.
 COMMON_WORDS = 300_000
 COUNTED_AT_ONCE = 400_000
 
@@ -120,7 +121,9 @@ class Trainer:
         # How far each is from being told apart: data from noise, and noise from data.
         with np.errstate(over="ignore"):  # an infinite power gives a zero, as it should
             right = 1 / (1 + np.exp(right))
-            wrong = -1 / (1 + np.exp(-wrong))
+            np.exp(np.negative(wrong, out=wrong), out=wrong)
+            wrong += 1
+            np.divide(-1, wrong, out=wrong)
         back = right[:, None] * p.outputs[target] + wrong @ p.outputs[noise]
         outputs = _scattered(target, right[:, None] * expected, size)
         np.add.at(outputs, noise, wrong.T @ expected)
@@ -216,9 +219,13 @@ def _average(partials: DataFrame) -> np.ndarray | None:
     return sum(np.frombuffer(r.flat, np.float64) for r in rows) / sum(r.weight for r in rows)
 
 
-def train(rows: DataFrame, symbols: dict[bytes, int], counts: np.ndarray) -> Parameters:
-    """Parameters trained on all texts of ``rows``, after a start on a bounded sample of them."""
-    sample = rows.orderBy(F.xxhash64("row")).limit(SAMPLE_ROWS).select("text").toArrow().combine_chunks().to_batches()
+_HASHES = 1 << 30
+
+
+def train(rows: DataFrame, texts: int, symbols: dict[bytes, int], counts: np.ndarray) -> Parameters:
+    """Parameters trained on all ``texts`` rows, after a start on about ``SAMPLE_ROWS`` of them, chosen by hash."""
+    share = F.lit(int(_HASHES * min(1.0, SAMPLE_ROWS / max(1, texts))))
+    sample = rows.where(F.pmod(F.xxhash64("row"), F.lit(_HASHES)) < share).select("text").toArrow().combine_chunks().to_batches()
     trainer = Trainer(Parameters.start(counts), counts)
     for _ in range(SAMPLE_EPOCHS):
         for ids, before in _symbol_batches(sample, symbols):
@@ -252,13 +259,15 @@ def score(docs: DataFrame, held_out: F.Column, id_col: str = "doc_id", text_col:
     training = rows.where(~F.col("held_out"))
     counts = word_counts(training).checkpoint()
     all_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
-    common = dict(zip(top.column("word").to_pylist(), top.column("n").to_pylist()))
-    frequent = [b"", *[w for w in list(common)[:SYMBOLS - 3] if w]]
+    top = most_frequent(counts, COMMON_WORDS).toArrow()
+    counted = dict(zip(top.column("word").to_pylist(), top.column("n").to_pylist())) | {b"": training.count()}
+    # In this order the words that are looked up most lie close together in memory.
+    common = dict(sorted(counted.items(), key=lambda item: (-item[1], item[0])))
+    frequent = [b"", *[w for w in common if w][:SYMBOLS - 3]]
     symbols = {w: k for k, w in enumerate(frequent, 2)}
     known = np.array([common.get(w, 0) for w in frequent], np.float64)
     others, other_words = all_words.n - known.sum(), all_words.words - int((known > 0).sum())
-    model = train(training, symbols, np.concatenate([[0, others], known]))
+    model = train(training, common[b""], symbols, np.concatenate([[0, others], known]))
     shared = docs.sparkSession.sparkContext.broadcast(Scorer.of(model, symbols, common))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
