@@ -1,12 +1,13 @@
 """Personal data in texts: fixed forms, and identifiers that stand in the same contexts.
 
 Emails, IP addresses, card numbers and phone numbers of valid form are the
-seeds. The word before or after a seed, with the rough shape of the seed, is a
-lexical pattern. Other number-like tokens are candidates, tied to the patterns
-they match. Patterns are trusted by the share of their matches that are known
-identifiers, and candidates by the patterns they match; a few rounds of both
-over the whole corpus, as joins of counted edges, spread the trust of the
-seeds. Candidates that trusted patterns agree on are marked as well.
+seeds. The word before or after an identifier is a lexical pattern. Other
+number-like tokens are candidates, whatever their form. Patterns are trusted by
+the share of their numbers that are known identifiers, and candidates by the
+patterns around them. Candidates that trusted patterns agree on are identifiers
+from then on, so that in the next round they support patterns that no seed has.
+How a number is built only speaks against it: forms that stand mostly in other
+contexts, such as dates, are left alone.
 """
 
 from __future__ import annotations
@@ -31,15 +32,20 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 # A number-like token has a digit and one of these lengths, without the punctuation around it.
-TOKEN = re.compile(r"[^\s\"'!?,;:()\[\]{}<>#$%&*|]+")
+TOKEN = re.compile(r"[^\s\"'!?,;:=()\[\]{}<>#$%&*|]+")
 TOKEN_LENGTH = range(6, 65)
-WORD_BEFORE = re.compile(r"(\S{1,40})\s+\S{0,3}$")
-WORD_AFTER = re.compile(r"\S{0,3}\s+(\S{1,40})")
+# Tokens without small letters belong together when only this divides them, as in "(030) 12 34 56".
+GAP = re.compile(r"[\x20()\[\]]{1,3}")
+SMALL = re.compile(r"[a-z]")
+WORD_BEFORE = re.compile(r"(\w[\w'-]{0,39})\W{1,4}$")
+WORD_AFTER = re.compile(r"\W{1,4}(\w[\w'-]{0,39})")
 CONTEXT = 48
 
 ROUNDS = 3
 PATTERN_SEEDS = 3
 TRUST = 0.8
+# Least share of a form's numbers that stand in the contexts of identifiers.
+FORM_SHARE = 0.1
 
 
 def luhn(digits: str) -> bool:
@@ -77,44 +83,79 @@ def seeds(text: str) -> Iterator[tuple[int, int, int]]:
                 yield *m.span(), 3
 
 
-def shape(token: str) -> str:
-    """Digits as 0, letters as a, repeats folded."""
-    return re.sub(r"(.)\1+", r"\1", re.sub(r"[^\W\d_]", "a", re.sub(r"\d", "0", token)))
+def form(token: str) -> str:
+    """Roughly how a token is built: how many digits, whether letters, and which signs."""
+    signs = "".join(sorted({c for c in token if not c.isalnum() and c not in " ()[]"}))
+    return f"{len(DIGIT.findall(token)) // 3}{'a' * any(map(str.isalpha, token))}{signs}"
 
 
-def patterns(text: str, start: int, end: int) -> list[str]:
-    """Shape of a token with the word before and with the word after it."""
-    form = shape(text[start:end])
+def context(text: str, start: int, end: int) -> tuple[str | None, str | None]:
+    """The patterns of a token: the word before it and the word after it."""
     before = WORD_BEFORE.search(text[max(0, start - CONTEXT):start])
     after = WORD_AFTER.match(text[end:end + CONTEXT])
-    return ([f"{before[1].lower()} [{form}]"] if before else []) + ([f"[{form}] {after[1].lower()}"] if after else [])
+    return before and f"{before[1].lower()} []", after and f"[] {after[1].lower()}"
+
+
+def _whole(text: str, parts: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The number that neighbouring tokens make up, or each token where that gets too long."""
+    if not parts:
+        return
+    start, end = parts[0][0], parts[-1][1]
+    if end - start >= TOKEN_LENGTH.stop:
+        yield from parts
+        return
+    inside = text[start:end]
+    if start and text[start - 1] in "([" and inside.count(")") + inside.count("]") > inside.count("(") + inside.count("["):
+        start -= 1
+    yield start, end
+
+
+def numbers(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Number-like tokens outside the spans in ``taken``, which are sorted."""
+    at, parts = 0, []
+    for m in TOKEN.finditer(text):
+        if not DIGIT.search(m[0]):
+            continue
+        start, end = m.start(), m.end() - len(m[0]) + len(m[0].rstrip(".-/"))
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        if at < len(taken) and taken[at][0] < end:
+            continue
+        if not (parts and GAP.fullmatch(text, parts[-1][1], start)
+                and not SMALL.search(text, parts[-1][0], parts[-1][1]) and not SMALL.search(text, start, end)):
+            yield from _whole(text, parts)
+            parts = []
+        parts.append((start, end))
+    yield from _whole(text, parts)
 
 
 def mentions(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int | None]]:
     """The seeds, and number-like tokens outside them (kind None)."""
     yield from found
-    taken, at = sorted((start, end) for start, end, _ in found), 0
-    for m in TOKEN.finditer(text) if DIGIT.search(text) else ():
-        while at < len(taken) and taken[at][1] <= m.start():
-            at += 1
-        free = at == len(taken) or taken[at][0] >= m.end()
-        if free and m.end() - m.start() in TOKEN_LENGTH and DIGIT.search(m[0]):
-            yield *m.span(), None
+    if DIGIT.search(text):
+        for start, end in numbers(text, sorted((start, end) for start, end, _ in found)):
+            if end - start in TOKEN_LENGTH:
+                yield start, end, None
 
 
 def _scan(docs: DataFrame, text_col: str, keep: dict[str, str]) -> DataFrame:
     """Seeds and mentions of every text, next to the columns named in ``keep``."""
     span = pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
     mention = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32()), ("token", pa.string()),
-                         ("patterns", pa.list_(pa.string()))])
+                         ("form", pa.string()), ("before", pa.string()), ("after", pa.string())])
+
+    def mentioned(text: str, start: int, end: int, kind: int | None) -> dict:
+        before, after = context(text, start, end)
+        return {"start": start, "end": end, "kind": kind, "token": text[start:end], "form": form(text[start:end]),
+                "before": before, "after": after}
+
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         spans, others = [], []
         for text in batch.column("text").to_pylist():
             found = list(seeds(text or ""))
             spans.append([{"start": s, "rank": k, "end": e, "kind": KINDS[k]} for s, e, k in found])
-            others.append([{"start": s, "end": e, "kind": k, "token": text[s:e], "patterns": patterns(text, s, e)}
-                           for s, e, k in mentions(text or "", found)])
+            others.append([mentioned(text, *m) for m in mentions(text or "", found)])
         return pa.RecordBatch.from_arrays(
             [*batch.columns[:-1], pa.array(spans, pa.list_(span)), pa.array(others, pa.list_(mention))],
             [*batch.schema.names[:-1], "base", "mentions"])
@@ -123,43 +164,66 @@ def _scan(docs: DataFrame, text_col: str, keep: dict[str, str]) -> DataFrame:
                        F.col(text_col).cast("string").alias("text"))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
     return map_texts(rows, "text", f"{schema}, base {SPANS}, mentions array<struct<start:int,end:int,kind:int,"
-                                   "token:string,patterns:array<string>>>", run)
+                                   "token:string,form:string,before:string,after:string>>", run)
 
 
-def trusted(edges: DataFrame, rounds: int = ROUNDS, trust: float = TRUST) -> DataFrame:
+def _pattern_trust(edges: DataFrame, found: DataFrame | None) -> DataFrame:
+    """``pattern, trust``: for each kind, the share of a pattern's numbers that are known identifiers of it.
+
+    A pattern needs several different identifiers of a kind to be trusted with
+    it. One more match that is no identifier keeps rare patterns modest.
+    """
+    known = edges if found is None else (edges.join(found.withColumnRenamed("kind", "new"), "token", "left")
+                                         .withColumn("kind", F.coalesce("kind", "new")))
+    kinds = range(len(KINDS))
+    counted = known.groupBy("pattern").agg(
+        F.sum("n").alias("total"), *[F.count_if(F.col("kind") == k).alias(f"different{k}") for k in kinds],
+        *[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in kinds])
+    enough = [F.col(f"different{k}") >= PATTERN_SEEDS for k in kinds]
+    return counted.where(F.greatest(*[F.col(f"different{k}") for k in kinds]) >= PATTERN_SEEDS).select(
+        "pattern", F.array(*[F.when(e, F.col(f"n{k}") / (F.col("total") + 1)).otherwise(0.0) for k, e in enumerate(enough)])
+        .alias("trust"))
+
+
+def trusted(seen: DataFrame, rounds: int = ROUNDS, trust: float = TRUST) -> DataFrame:
     """Tokens and the kind that trusted patterns give them: ``token, kind``.
 
-    ``edges`` counts how often a token matches a pattern: ``pattern, token,
-    kind, n``, with a null kind for tokens not known yet. A pattern needs
-    several different seeds of a kind to be trusted with it.
+    ``seen`` counts the mentions: ``token, kind, form, before, after, n``, with
+    a null kind for tokens not known yet. Where a token is mentioned several
+    times, all its contexts count, so that common numbers don't add up trust.
     """
-    totals = edges.groupBy("pattern").agg(F.sum("n").alias("total"))
-    support = (edges.where("kind is not null").groupBy("pattern", "kind")
-               .agg(F.count("*").alias("seeds"), F.sum("n").alias("seed_n")).where(F.col("seeds") >= PATTERN_SEEDS))
-    base = support.join(totals, "pattern")
-    unknown = edges.where("kind is null").drop("kind")
-    gained = None
+    edges = (seen.select("token", "kind", "n", F.explode(F.array_compact(F.array("before", "after"))).alias("pattern"))
+             .groupBy("pattern", "token", "kind").agg(F.sum("n").alias("n")).checkpoint())
+    kinds, found = range(len(KINDS)), None
     for _ in range(rounds):
-        known = base if gained is None else base.join(gained, ["pattern", "kind"], "left")
-        extra = F.lit(0.0) if gained is None else F.coalesce("gained", F.lit(0.0))
-        # One more match that is no identifier keeps rare patterns modest.
-        confident = known.select("pattern", "kind", ((F.col("seed_n") + extra) / (F.col("total") + 1)).alias("trust"))
-        scored = (unknown.join(confident, "pattern").groupBy("token", "kind")
-                  .agg((1 - F.exp(F.sum(F.log(1 - F.col("trust"))))).alias("score")))
-        gained = (unknown.join(scored, "token").groupBy("pattern", "kind")
-                  .agg(F.sum(F.col("n") * F.col("score")).alias("gained")))
-    return (scored.where(F.col("score") >= trust).groupBy("token")
-            .agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind")))
+        patterns = _pattern_trust(edges, found).checkpoint()
+        left, right = (patterns.select(F.col("pattern").alias(side), F.col("trust").alias(f"{side}_trust"))
+                       for side in ("before", "after"))
+        of = lambda side, k: F.coalesce(F.col(f"{side}_trust")[k], F.lit(0.0))
+        doubt = lambda side: 1 - sum(of(side, k) for k in kinds)
+        mean = lambda value: F.sum(F.col("n") * value) / F.sum("n")
+        scored = (seen.where("kind is null").join(left, "before", "left").join(right, "after", "left").groupBy("token", "form")
+                  .agg(F.sum("n").alias("n"), mean(1 - doubt("before") * doubt("after")).alias("score"),
+                       F.array(*[mean(of("before", k) + of("after", k)) for k in kinds]).alias("near")).checkpoint())
+        forms = (scored.select("form", "n", "score", F.lit(None).cast("int").alias("kind"))
+                 .unionAll(seen.where("kind is not null").select("form", "n", F.lit(1.0), "kind")).groupBy("form")
+                 .agg(mean(F.col("score")).alias("share"),
+                      F.array(*[mean(F.when(F.col("kind") == k, 1.0).otherwise(0.0)) for k in kinds]).alias("built")))
+        # The contexts tell the kind, and seeds of the same form if several kinds share the contexts.
+        kind = -F.greatest(*[F.struct((F.col("near")[k] * (F.col("built")[k] + 0.01)).alias("score"), F.lit(-k).alias("kind"))
+                             for k in kinds])["kind"]
+        found = (scored.where(F.col("score") >= trust).join(forms.where(F.col("share") >= FORM_SHARE), "form")
+                 .select("token", kind.alias("kind")).groupBy("token").agg(F.min("kind").alias("kind")).checkpoint())
+    return found
 
 
 def _find(docs: DataFrame, text_col: str, keep: dict[str, str]) -> DataFrame:
     shared_dir(docs.sparkSession)
     scanned = _scan(docs, text_col, keep).checkpoint()
     met = scanned.select("row", F.inline("mentions"))
-    edges = (met.select("token", "kind", F.explode("patterns").alias("pattern")).groupBy("pattern", "token", "kind")
-             .agg(F.count("*").alias("n")).checkpoint())
+    seen = met.groupBy("token", "kind", "form", "before", "after").agg(F.count("*").alias("n")).checkpoint()
     names = F.array(*map(F.lit, KINDS))
-    more = (met.where("kind is null").drop("kind").join(trusted(edges), "token").groupBy("row")
+    more = (met.where("kind is null").drop("kind").join(trusted(seen), "token").groupBy("row")
             .agg(F.collect_list(F.struct("start", F.col("kind").alias("rank"), "end", names[F.col("kind")].alias("kind")))
                  .alias("more")))
     return (scanned.drop("mentions").join(more, "row", "left").drop("row")
