@@ -32,7 +32,7 @@ ASSIGN_LENGTH, ACCESS_LENGTH = 8, 16
 # Words that announce a credential, whatever stands around them in a name such as DB_PWD.
 CREDENTIAL = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|credentials?|auth|bearer|token|api_?key|private_?key|access_?key|login)"""
-    r"""["']?(?:\x20*[:=]\x20*|\x20+is:?\x20+)["']?([^\s"'<>,;]{6,128})""", re.I | re.A)
+    r"""["']?(?:\x20*[:=]\x20*|\x20+is:?\x20+)["']?([^\s"'<>,;]{6,})""", re.I | re.A)
 # Guesses, as a power of ten, from which a value counts as a secret.
 LEAST_COST = 8.0
 
@@ -62,6 +62,33 @@ def _tries(character: str) -> int:
     return 26 if character.isalpha() and character.isascii() else 33
 
 
+def doubled(value: str) -> list[int]:
+    """For every end in ``value``, the size of the shortest part written twice before it, from two characters, or 0.
+
+    Stretches of 2, 4, 8, ... characters are named so that equal ones have equal
+    names. A part is doubled if the stretches at its start and at its end recur
+    at a distance of its size. Where no shorter part is doubled, few stretches
+    recur that near, so that the work grows little faster than the value.
+    """
+    sizes, names, length = [0] * (len(value) + 1), list(value), 1
+    while 4 * length <= len(value):
+        numbers: dict[tuple, int] = {}
+        names = [numbers.setdefault(pair, len(numbers)) for pair in zip(names, names[length:])]
+        length *= 2
+        if len(numbers) == len(names):
+            break
+        last, before = {}, []
+        for at, name in enumerate(names):
+            other, end = last.get(name, -1), at + length
+            before.append(other)
+            last[name] = at
+            while not sizes[end] and other >= 0 and (size := at - other) < 2 * length and 2 * size <= end:
+                if size >= length and names[end - size] == names[end - 2 * size]:
+                    sizes[end] = size
+                other = before[other]
+    return sizes
+
+
 def guess_cost(value: str, ranks: dict[str, int]) -> float:
     """Guesses for ``value`` by its cheapest segmentation, as a power of ten.
 
@@ -71,6 +98,8 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
     low = value.lower()
     plain = low.translate(LOOKALIKES)
     walk = repeat = 0  # how far back a walk and a repeat ending here reach
+    twice = doubled(value)
+    firsts = [0] * len(twice)  # where the first of several equal parts ends
     best = [0.0]
     for end in range(1, len(value) + 1):
         last = value[end - 1]
@@ -81,10 +110,9 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
             cost = min(cost, best[end - walk] + log10(47 * 4 * walk) + 0.3)
         if repeat >= 3:
             cost = min(cost, best[end - repeat] + log10(_tries(last) * repeat) + 0.3)
-        for size in range(2, end // 2 + 1):  # a longer part written twice
-            if value[end - size:end] == value[end - 2 * size:end - size]:
-                cost = min(cost, best[end - size] + 0.6)
-                break
+        if size := twice[end]:  # a longer part written twice or more often
+            first = firsts[end] = firsts[end - size] if twice[end - size] == size else end - size
+            cost = min(cost, best[end - size] + 0.6, best[first] + 0.6 + log10((end - first + size) / size / 2))
         for size in DATE_LENGTHS:
             if size <= end and DATE.fullmatch(value, end - size, end):
                 cost = min(cost, best[end - size] + log10(365 * 120 if size > 4 else 120) + 0.3)
@@ -131,7 +159,7 @@ def find_spans(text: str, ranks: dict[str, int]) -> Iterator[tuple[int, int, int
     yield from taken
     for m in CREDENTIAL.finditer(text):
         start, end = m.span(1)
-        if not any(s < end and start < e for s, e, _ in taken) and guess_cost(m[1], ranks) >= LEAST_COST:
+        if not any(s <= start < e for s, e, _ in taken) and guess_cost(m[1], ranks) >= LEAST_COST:
             yield start, end, 3
 
 
