@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.llm import (
-    bilinear_lm, contextual_pii, guessable_secrets, histogram_shards, posting_lists, quality_classifier, repeated_passages, simhash_dedup,
-    vector_packing, winnowing)
+    bilinear_lm, contextual_pii, guessable_secrets, histogram_shards, posting_lists, quality_classifier, quality_rules, repeated_passages,
+    simhash_dedup, vector_packing, winnowing)
 from estatelens.llm.spans import count_of, joined
 
 
@@ -84,3 +84,9 @@ def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s.end - s.start)
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text measures of every document, and whether it passes the limits of its language and source."""
+    return quality_rules.judge(_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
