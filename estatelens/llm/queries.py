@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.llm import (
-    bilinear_lm, contextual_pii, guessable_secrets, histogram_shards, posting_lists, quality_classifier, quality_rules, repeated_passages,
+    bilinear_lm, contextual_pii, dataset_manifest, guessable_secrets, histogram_shards, posting_lists, quality_classifier, quality_rules, repeated_passages,
     simhash_dedup, vector_packing, winnowing)
 from estatelens.llm.spans import count_of, joined
 
@@ -90,3 +91,16 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text measures of every document, and whether it passes the limits of its language and source."""
     return quality_rules.judge(_table(spark, sf_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The proof of every document in the dataset's hash tree, tried on a copy in which a fifth lost its capitals."""
+    docs = _table(spark, sf_dir, "documents")
+    text = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0,
+                  F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    copied = dataset_manifest.leaf_hash([text if f == "text" else F.col(f) for f in dataset_manifest.FIELDS])
+    found = dataset_manifest.build_manifest(docs.withColumn("copied", copied), more=["copied"])
+    beside = F.array_join(F.transform("path", lambda p: F.concat(p.left, p.right)), "")
+    return (found.withColumn("folded_root", dataset_manifest.folded_root(F.col("copied"), F.col("path")))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
