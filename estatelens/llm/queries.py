@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.llm import (
-    bilinear_lm, contextual_pii, dataset_manifest, guessable_secrets, histogram_shards, posting_lists, quality_classifier, quality_rules, repeated_passages,
+    bilinear_lm, contextual_pii, dataset_manifest, guessable_secrets, histogram_shards, lexical_search, posting_lists, quality_classifier, quality_rules, repeated_passages,
     simhash_dedup, vector_packing, winnowing)
 from estatelens.llm.spans import count_of, joined
 
@@ -104,3 +104,8 @@ def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (found.withColumn("folded_root", dataset_manifest.folded_root(F.col("copied"), F.col("path")))
             .select("doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), "folded_root",
                     (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return lexical_search.search(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
