@@ -129,9 +129,9 @@ def build_manifest(docs: DataFrame, id_col: str = "doc_id", source_col: str = "s
     levels = _levels(_numbered(leaves, ["id", "hash", "row"]))
     sources = _tops(levels).select(F.lit("").alias("tree"), F.col("tree").alias("name"), "hash")
     source_levels = _levels(_numbered(sources, ["name"]))
-    root = _tops(source_levels).first()
-    end = docs.sparkSession.range(1).select(F.lit("").alias("tree"), F.array().cast(PATH).alias("path"))
-    above = _with_paths(source_levels, end).select(F.col("name").alias("tree"), "path", F.col("hash").alias("subroot"))
+    top = _tops(source_levels)
+    root = top.first()
+    above = _with_paths(source_levels, top.select("tree", F.array().cast(PATH).alias("path"))).select(F.col("name").alias("tree"), "path", F.col("hash").alias("subroot"))
     return _with_paths(levels, above.checkpoint()).select(
         F.col("id").alias(id_col), F.col("hash").alias("leaf"), "subroot", F.lit(root and root.hash).alias("root"), "path",
         *[F.col("more").getField(c).alias(c) for c in more])

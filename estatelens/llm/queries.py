@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.llm import (
-    bilinear_lm, contextual_pii, dataset_manifest, guessable_secrets, histogram_shards, lexical_search, posting_lists, quality_classifier, quality_rules, repeated_passages,
-    simhash_dedup, vector_packing, winnowing)
+    bilinear_lm, contextual_pii, dataset_manifest, guessable_secrets, histogram_shards, lexical_search, posting_lists,
+    quality_classifier, quality_rules, repeated_passages, simhash_dedup, vector_packing, winnowing)
 from estatelens.llm.spans import count_of, joined
 
 

@@ -54,6 +54,20 @@ def encoder(folder: str):
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@functools.cache
+def _plain_encoder(folder: str):
+    """The same vocabulary in ``tokenizers``: slower, but without a limit on runs of blanks."""
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def token_ids(text: str, folder: str) -> list[int]:
+    try:
+        return encoder(folder).encode(text, allowed_special="all")
+    except ValueError:  # its pattern can't match about a million blanks in a row
+        return _plain_encoder(folder).encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(docs: DataFrame, longest: int, folder: str, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """Token pieces of every text: ``id, row, piece, start, length, ids_crc32``.
@@ -65,9 +79,9 @@ def token_pieces(docs: DataFrame, longest: int, folder: str, id_col: str = "doc_
     """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encode, out, ids, rows = encoder(folder), [], batch.column(0), []
+        out, ids, rows = [], batch.column(0), []
         for at, text in enumerate(batch.column(2).to_pylist()):
-            tokens = np.array([*encode.encode(text or "", allowed_special="all"), CLOSING_ID], "<u4")
+            tokens = np.array([*token_ids(text or "", folder), CLOSING_ID], "<u4")
             end, piece = len(tokens) % longest or min(longest, len(tokens)), 0
             start = 0
             while start < len(tokens):

@@ -14,7 +14,8 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     item = say(30)
     copies = [(200 + i, clean[i][1], "en", "web", 0) for i in range(10)]
     leaks = [(300 + i, f"{say(50)} {item} {say(50)}", "en", "web", 0) for i in range(5)]
-    private = [(400, f"{say(80)} jane.doe@mail.example.com {say(20)}", "en", "web", 0)]
+    private = [(400, f"{say(80)} jane.doe@mail.example.com {say(20)}", "en", "web", 0),
+               (401, say(80) + " " * 1_500_000 + say(40), "en", "web", 0)]
     odd = [(500, None, None, None, None), (None, say(90), "en", None, 1)]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     docs = spark.createDataFrame(clean + junk + copies + leaks + private + odd, schema)

@@ -18,7 +18,8 @@ def made_up_rows():
     rng = random.Random(5)
     words = ["alpha", "Beta", "été", "don't", "  ", "\n\n", "12345", "###", "<|endoftext|>", "日本", "x" * 50]
     rows = [(i, " ".join(rng.choices(words, k=rng.choice([0, 1, 5, 60, 700])))) for i in range(80)]
-    return rows + [(100, None), (100, None), (None, "no id"), (101, " " * 5000), (102, "a b " * 9000)]
+    rows += [(100, None), (100, None), (None, "no id"), (101, " " * 5000), (102, "a b " * 9000)]
+    return rows + [(103 + k, "x" + run * 2_000_000 + "y") for k, run in enumerate([" ", "\n", "a"])]
 
 
 @pytest.mark.parametrize("rule", ["norm", "dot"])
