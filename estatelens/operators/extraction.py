@@ -131,10 +131,10 @@ def incremental_extract_with_flag(staged: DataFrame, checkpoints: DataFrame) ->
                     F.col("property_ad_data").isNotNull().alias("_has_item")))
 
 
-def scheduling_report(counts: DataFrame, started_at, ended_at) -> DataFrame:
+def scheduling_report(counts: DataFrame, started_at, ended_at, success: bool = True) -> DataFrame:
     """One row for a pass: success, the sum of sent rows (0 when none) and the timing."""
     return counts.agg(F.coalesce(F.sum("sent"), F.lit(0)).cast("bigint").alias("scheduled_ads_count")).select(
-        F.lit(True).alias("success"), "scheduled_ads_count",
+        F.lit(success).alias("success"), "scheduled_ads_count",
         F.lit(started_at).cast("timestamp").alias("started_at"),
         F.lit(ended_at).cast("timestamp").alias("ended_at"),
         ((F.unix_micros(F.lit(ended_at).cast("timestamp")) - F.unix_micros(F.lit(started_at).cast("timestamp")))

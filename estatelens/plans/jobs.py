@@ -3,12 +3,13 @@
 Each job writes into ``out_dir`` (by default a new folder under the session's
 shared checkpoint directory) and returns its main table read back from what
 was written. Jobs never delete: a rerun in the same folder writes each batch
-again, and readers take the latest finished one, so equal input leaves equal
-tables and new input takes the place of the old.
+again in place of the old one, so equal input leaves equal tables. Run reports,
+checkpoints and crawled sources add up over all runs in a folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens import schemas
-from estatelens.operators import changes, cleaning, crawling, dvf, extraction, staging_history
+from estatelens.operators import changes, cleaning, crawling, dvf, extraction, offsets, staging_history
 from estatelens.session import run_dir
 from estatelens.sources import open_data, seeds, sinks
 from estatelens.sources.tables import read_table
@@ -25,11 +26,18 @@ ADS_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("feed", T.StringType()),
     *[T.StructField(n, t) for n, t in schemas.AD_FIELDS],
     T.StructField("classes_imputed", T.BooleanType()), T.StructField("inserted_at", T.TimestampType())])
+CLEANED_PARTITION = ["outcome"]
 QUARANTINE_SCHEMA = schemas.struct(("id", schemas.S), ("topic", schemas.S), ("partition", schemas.I),
                                    ("offset", schemas.L), ("value", schemas.S), ("feed", schemas.S),
                                    ("reject_reason", schemas.S))
 
 
+# Everything that a cleaned batch stores, and its report.
+CLEANED_SCHEMA = T.StructType([*ADS_SCHEMA.fields, *[f for f in QUARANTINE_SCHEMA.fields if f.name not in ADS_SCHEMA.names],
+                               T.StructField("outcome", T.StringType())])
+REPORT_SCHEMA = T.StructType([*schemas.ANALYSIS_REPORTS.fields, T.StructField("messages", T.LongType())])
+
+
 def _clock() -> datetime:
     return datetime.now(timezone.utc)
 
@@ -38,6 +46,11 @@ def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return (out_dir or run_dir(spark, job)).rstrip("/")
 
 
+def _run_number(started_at: datetime) -> int:
+    """A number for one run of a job, later than those of earlier runs."""
+    return int(started_at.timestamp() * 1_000_000)
+
+
 def report_row(summary: DataFrame, run_key: str, started_at: datetime, ended_at: datetime) -> DataFrame:
     """Adds the run columns of a report to a one-row summary: id from the run key, timing."""
     return summary.select(
@@ -48,21 +61,32 @@ def report_row(summary: DataFrame, run_key: str, started_at: datetime, ended_at:
         F.lit(ended_at).cast("timestamp").alias("inserted_at"))
 
 
-def write_cleaned(tagged: DataFrame, out: str, batch: str, started_at: datetime) -> None:
-    """Ads and quarantine of a tagged batch in one pass over it, then its analysis report."""
+def write_cleaned(tagged: DataFrame, out: str, batch: str, started_at: datetime, number: int | None = None) -> None:
+    """Ads and quarantine of a tagged batch in one pass over it, then its analysis report.
+
+    The numbered batches of a stream replace their own report when they are
+    replayed. Without a number the batch is a run of a job, and each run adds a report.
+    """
     measures = Observation()
     accepted = F.col("reject_reason").isNull()
     rows = tagged.observe(measures, *cleaning.report_measures()).select(
         F.when(accepted, F.lit("ads")).otherwise(F.lit("quarantine")).alias("outcome"), "id", "feed",
         *[F.col(f"ad_{c}").alias(c) for c in cleaning.CLEANED_AD_COLUMNS[2:]],
         "topic", "partition", "offset", F.when(~accepted, F.col("value")).alias("value"), "reject_reason")
-    sinks.write_batch(rows, f"{out}/cleaned", batch, ["outcome"])
+    sinks.write_batch(rows, f"{out}/cleaned", batch, CLEANED_PARTITION, number or 0)
     spark = tagged.sparkSession
     found = spark.range(1).select(*[F.lit(n).cast("bigint").alias(name) for name, n in measures.get.items()])
-    report = report_row(cleaning.report_of(found), f"{out}:{batch}", started_at, _clock())
+    run = _run_number(started_at) if number is None else number
+    report = report_row(cleaning.report_of(found), f"{out}:{batch}:{run}", started_at, _clock())
     sinks.write_batch(report.select("id", "success", "started_at", "ended_at", "duration_in_seconds",
                                     "inserted_at", "accepted", "discard_reason", "messages"),
-                      f"{out}/analysis_reports", batch)
+                      f"{out}/analysis_reports", batch, number=run)
+
+
+def merge_cleaned(spark: SparkSession, out: str) -> None:
+    """Merge the small parts that many cleaned batches leave."""
+    sinks.merge_parts(spark, f"{out}/cleaned", CLEANED_SCHEMA, CLEANED_PARTITION)
+    sinks.merge_parts(spark, f"{out}/analysis_reports", REPORT_SCHEMA)
 
 
 def stored_ads(spark: SparkSession, out: str) -> DataFrame:
@@ -84,14 +108,18 @@ def append_ads(spark: SparkSession, root: str, out_dir: str | None = None, now=N
                table: str | None = None) -> DataFrame:
     """Append the accepted ads of the message table to an ads table, idempotently.
 
-    Ads are keyed by their message coordinate: ids the table already holds
-    are skipped, so appending the same messages again adds nothing. Returns
-    the table after the append.
+    A ledger beside the table marks the offsets of all messages seen, one bit
+    each, so a message never counts twice and stored ads aren't read again. An
+    append is complete once its messages are in the ledger; one that died
+    before is replaced by the next. Returns the table after the append.
     """
     table = table or f"{_out(spark, out_dir, 'append_ads')}/property_ads"
-    ads = cleaning.accepted_ads(cleaning.tag_messages(read_table(spark, root, "ad_messages"), now=now, steps=False))
-    existing = sinks.read_batches(spark, table, ADS_SCHEMA).select("id")
-    sinks.write_batch(ads.join(existing, "id", "left_anti"), table, f"append-{_clock().strftime('%Y%m%dT%H%M%S%f')}")
+    ledger = f"{table.rstrip('/')}_ledger"
+    number = sinks.next_number(spark, ledger, "append")
+    new = offsets.unseen(read_table(spark, root, "ad_messages"), sinks.read_batches(spark, ledger, offsets.LEDGER))
+    ads = cleaning.accepted_ads(cleaning.tag_messages(new, now=now, steps=False))
+    sinks.write_batch(ads, table, "append", number=number)
+    sinks.write_batch(offsets.ledger_of(new), ledger, "append", number=number)
     return sinks.read_batches(spark, table, ADS_SCHEMA)
 
 
@@ -135,14 +163,17 @@ def _pass_name(checkpoints: DataFrame) -> str:
     return f"pass-{state[0]}-{state[1] or 0}"
 
 
-def _publish_pending(spark: SparkSession, root: str, out: str, staged: DataFrame | None,
-                     checkpoints: DataFrame | None) -> tuple[str, DataFrame]:
+def checkpoint_log(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The stored checkpoint log and what earlier passes into ``out`` added to it."""
+    added = sinks.read_batches(spark, f"{out}/schedule_checkpoints", schemas.SCHEDULE_CHECKPOINTS)
+    return read_table(spark, root, "schedule_checkpoints").unionByName(added)
+
+
+def _publish_pending(out: str, staged: DataFrame, checkpoints: DataFrame) -> tuple[str, DataFrame]:
     """Write the messages of all documents newer than their checkpoint; the pass and what was written."""
-    staged = staged if staged is not None else read_table(spark, root, "staged_listings")
-    checkpoints = checkpoints if checkpoints is not None else read_table(spark, root, "schedule_checkpoints")
     name = _pass_name(checkpoints)
     messages = extraction.extract_messages(extraction.incremental_extract_with_flag(staged, checkpoints))
-    return name, spark.read.parquet(sinks.write_batch(messages, f"{out}/messages", name))
+    return name, staged.sparkSession.read.parquet(sinks.write_batch(messages, f"{out}/messages", name))
 
 
 def _advance(written: DataFrame, out: str, name: str) -> None:
@@ -151,33 +182,65 @@ def _advance(written: DataFrame, out: str, name: str) -> None:
                       f"{out}/schedule_checkpoints", name)
 
 
-def run_incremental_extract(spark: SparkSession, root: str, out_dir: str | None = None,
-                            staged: DataFrame | None = None, checkpoints: DataFrame | None = None) -> DataFrame:
+def _before_unreadable(staged: DataFrame, read_checkpoint: Callable[[str], object]) -> tuple[DataFrame, Exception | None]:
+    """The documents of all sources, in order, before the first whose checkpoint can't be read."""
+    for source in sorted(r.source_id for r in staged.select("source_id").dropna().distinct().collect()):
+        try:
+            read_checkpoint(source)
+        except Exception as error:
+            return staged.where(F.col("source_id") < source), error
+    return staged, None
+
+
+def run_incremental_extract(spark: SparkSession, root: str, out_dir: str | None = None, staged: DataFrame | None = None,
+                            read_checkpoint: Callable[[str], object] | None = None) -> DataFrame:
     """One extraction pass: publish new staged listings, then checkpoint, then report.
 
     The extracted set is fixed once by writing the messages; the advanced
     checkpoints are derived from what was written, and added only after it, so
-    a failure in between can resend rows but never lose them. The folder keeps
-    one batch for each pass: a pass repeated from the same checkpoints replaces
-    its own rows, and ``schedule_checkpoints`` holds the new rows of all passes.
+    a failure in between can resend rows but never lose them. The next pass
+    into the same folder goes on from there: without new documents it publishes
+    nothing. A pass repeated after a failure replaces its own messages.
+
+    Sources are taken in order. ``read_checkpoint`` is called for each one
+    first, for logs that another service guards; if it fails, the sources before
+    are still published, and the pass then fails. Every pass adds one
+    scheduling report, failed ones too.
     """
-    out, started = _out(spark, out_dir, "run_incremental_extract"), _clock()
-    name, written = _publish_pending(spark, root, out, staged, checkpoints)
-    _advance(written, out, name)
-    report = extraction.scheduling_report(extraction.dispatch_counts(written), started, _clock())
-    sinks.write_batch(report.select(F.xxhash64(F.lit(f"{out}:{name}")).alias("id"), "*",
-                                    F.lit(_clock()).cast("timestamp").alias("inserted_at")),
-                      f"{out}/scheduling_reports", name)
+    out, started, written, error = _out(spark, out_dir, "run_incremental_extract"), _clock(), None, None
+    try:
+        staged = staged if staged is not None else read_table(spark, root, "staged_listings")
+        if read_checkpoint:
+            staged, error = _before_unreadable(staged, read_checkpoint)
+        name, written = _publish_pending(out, staged, checkpoint_log(spark, root, out))
+        _advance(written, out, name)
+    except Exception as failure:
+        error = failure
+    _report_pass(spark, out, written, started, error is None)
+    if error:
+        raise error
     return written.select("doc_id", "topic", "value")
 
 
+def _report_pass(spark: SparkSession, out: str, written: DataFrame | None, started: datetime, success: bool = True) -> None:
+    """Add the scheduling report of a pass to those of the passes before."""
+    counts = (extraction.dispatch_counts(written) if written is not None
+              else spark.createDataFrame([], "source_id string, sent bigint, failed bigint"))
+    report = extraction.scheduling_report(counts, started, _clock(), success)
+    number = _run_number(started)
+    sinks.write_batch(report.select(F.xxhash64(F.lit(f"{out}:{number}")).alias("id"), "*",
+                                    F.lit(_clock()).cast("timestamp").alias("inserted_at")),
+                      f"{out}/scheduling_reports", "pass", number=number)
+
+
 def staging_to_ads(spark: SparkSession, root: str, out_dir: str | None = None, now=None) -> DataFrame:
     """Extract new staged listings and clean them into ads in one pass.
 
-    Checkpoints advance only after the ads and the quarantine are written.
+    Checkpoints advance only after the ads and the quarantine are written. The
+    next pass into the same folder adds the ads of newer listings.
     """
     out, started = _out(spark, out_dir, "staging_to_ads"), _clock()
-    name, written = _publish_pending(spark, root, out, None, None)
+    name, written = _publish_pending(out, read_table(spark, root, "staged_listings"), checkpoint_log(spark, root, out))
     write_cleaned(cleaning.tag_messages(_envelopes(written, F.col("doc_id")), now=now, steps=False), out, name, started)
     _advance(written, out, name)
     return stored_ads(spark, out)
@@ -197,12 +260,10 @@ def recover_stranded_listings(spark: SparkSession, root: str, out_dir: str | Non
     published = sinks.read_batches(spark, f"{out}/messages", message).select("doc_id")
     rows = stranded.select("doc_id", "source_id", "last_seen", *[F.col(f"property_ad_data.{n}") for n in schemas.ITEM_NAMES],
                            F.col("property_ad_data").isNotNull().alias("_has_item"))
-    name = f"run-{started.strftime('%Y%m%dT%H%M%S%f')}"
     written = spark.read.parquet(sinks.write_batch(
-        extraction.extract_messages(rows.join(published, "doc_id", "left_anti")), f"{out}/messages", name))
-    report = extraction.scheduling_report(extraction.dispatch_counts(written), started, _clock())
-    sinks.write_batch(report.select(F.xxhash64(F.lit(f"{out}:{name}")).alias("id"), "*",
-                                    F.lit(_clock()).cast("timestamp").alias("inserted_at")), f"{out}/scheduling_reports", name)
+        extraction.extract_messages(rows.join(published, "doc_id", "left_anti")), f"{out}/messages", "recovered",
+        number=_run_number(started)))
+    _report_pass(spark, out, written, started)
     return rows.drop("_has_item")
 
 
@@ -243,22 +304,24 @@ def crawl_to_staging(spark: SparkSession, root: str, out_dir: str | None = None)
     """Stage crawled items source by source and report every crawl run.
 
     Only the crawled sources are written, partitioned by source: each holds
-    exactly its latest crawl, none after an empty one. The returned store joins
-    them with the untouched documents of the other sources.
+    exactly its latest crawl, none after an empty one. All of them switch to
+    the new documents in one step, and sources crawled by earlier runs into
+    the same folder stay. The returned store joins them with the documents of
+    the sources that were never crawled. Each crawl is reported once.
     """
     out = _out(spark, out_dir, "crawl_to_staging")
     runs, items = read_table(spark, root, "crawl_runs"), read_table(spark, root, "crawl_items")
-    sinks.write_batch(runs.select(F.col("source_name").alias("source_id")).distinct(), f"{out}/crawled_sources", "run")
-    new_docs = sinks.write_batch(crawling.latest_crawl_documents(runs, items), f"{out}/staged_listings", "run", ["source_id"])
+    names = [r.source_name for r in runs.select("source_name").distinct().collect()]
+    sinks.write_series(crawling.latest_crawl_documents(runs, items), f"{out}/staged_listings", "source_id", names)
     report = crawling.fetching_report(runs, items).select(
         F.col("crawl_id").alias("id"), "success", "started_at", "ended_at", "duration_in_seconds",
         F.lit(_clock()).cast("timestamp").alias("inserted_at"), "source_name", "fetch_type",
         "item_processed_count")
-    sinks.write_batch(report, f"{out}/fetching_reports", "run")
-    crawled = sinks.read_batches(spark, f"{out}/crawled_sources", schemas.struct(("source_id", schemas.S)))
-    store = crawling.replace_sources(read_table(spark, root, "staged_listings"), crawled,
-                                     spark.read.schema(schemas.STAGED_LISTINGS).parquet(new_docs))
-    return extraction.flatten_staged(store)
+    reported = sinks.read_batches(spark, f"{out}/fetching_reports", "id bigint")
+    sinks.write_batch(report.join(reported, "id", "left_anti"), f"{out}/fetching_reports", "run", number=_run_number(_clock()))
+    documents, crawled = sinks.read_series(spark, f"{out}/staged_listings", "source_id", schemas.STAGED_LISTINGS)
+    crawled = spark.createDataFrame([(name,) for name in crawled], schemas.struct(("source_id", schemas.S)))
+    return extraction.flatten_staged(crawling.replace_sources(read_table(spark, root, "staged_listings"), crawled, documents))
 
 
 # ---------------------------------------------------------------- change requests

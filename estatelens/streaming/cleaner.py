@@ -2,7 +2,8 @@
 
 Each micro-batch goes through the same tagging as the batch job and is
 written with ``foreachBatch`` as a batch named by the stream id and the batch
-id: ads and quarantine in one pass, then an analysis report. The stream id is
+id: ads and quarantine in one pass, then an analysis report. Small parts are
+merged now and then. The stream id is
 the query id Spark keeps in the checkpoint, so a restart from the same
 checkpoint replays a batch in place of its first attempt, while a new
 checkpoint gets a new id. ``now`` is fixed by default so a replayed batch gives
@@ -15,40 +16,58 @@ import json
 import time
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from estatelens.operators import cleaning
-from estatelens.plans.jobs import stored_ads, write_cleaned
-from estatelens.schemas import ANALYSIS_REPORTS, DVF_TOPIC, ENVELOPE, SCRAPER_TOPIC
+from estatelens.plans.jobs import REPORT_SCHEMA, merge_cleaned, stored_ads, write_cleaned
+from estatelens.schemas import DVF_TOPIC, ENVELOPE, SCRAPER_TOPIC
 from estatelens.session import run_dir
 from estatelens.sources import sinks
 from estatelens.sources.tables import file_stream, table_path
 
 TOPICS = (DVF_TOPIC, SCRAPER_TOPIC)
-REPORT_SCHEMA = T.StructType(ANALYSIS_REPORTS.fields + [T.StructField("messages", T.LongType())])
+# Messages in one micro-batch, so that a backlog is worked off in parts.
+MAX_MESSAGES = 1_000_000
 
 
 def read_message_stream(spark: SparkSession, path: str | None = None, topics=None,
-                        kafka_servers: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        kafka_servers: str | None = None, max_files_per_trigger: int | None = None,
+                        max_messages: int = MAX_MESSAGES) -> DataFrame:
     """Envelopes ``topic, partition, offset, value, timestamp`` as a stream.
 
     From Kafka (subscribed to ``topics``, earliest offsets) when
     ``kafka_servers`` is given, otherwise from Parquet files of envelopes
     under ``path`` with the declared schema. Values are text, unparsed.
+
+    A micro-batch takes at most ``max_messages``. Files are taken whole, so
+    for them the bound is a number of files, by the largest one there at the
+    start, and at least one; ``max_files_per_trigger`` sets it directly.
     """
     if kafka_servers:
         raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
-               .option("subscribe", ",".join(topics or TOPICS)).option("startingOffsets", "earliest").load())
+               .option("subscribe", ",".join(topics or TOPICS)).option("startingOffsets", "earliest")
+               .option("maxOffsetsPerTrigger", max_messages).load())
         return raw.select("topic", "partition", "offset", F.col("value").cast("string").alias("value"),
                           "timestamp")
-    df = file_stream(spark, path, ENVELOPE, max_files_per_trigger).select(
+    files = max_files_per_trigger or max(1, max_messages // _largest_file(spark, path))
+    df = file_stream(spark, path, ENVELOPE, files).select(
         "topic", "partition", "offset", "value", "timestamp")
     return df.filter(F.col("topic").isin(*topics)) if topics else df
 
 
+def _largest_file(spark: SparkSession, path: str) -> int:
+    """Most messages in one file, at least 1."""
+    try:
+        files = spark.read.schema(ENVELOPE).parquet(path)
+    except AnalysisException:  # nothing has arrived yet
+        return 1
+    counts = files.groupBy(F.col("_metadata.file_path")).count()
+    return counts.agg(F.greatest(F.coalesce(F.max("count"), F.lit(1)), F.lit(1))).first()[0]
+
+
 def read_messages(spark: SparkSession, root: str, topics=None) -> DataFrame:
     """The message table as envelopes, optionally limited to some topics."""
     df = spark.read.schema(ENVELOPE).parquet(table_path(root, "ad_messages")).select(
@@ -72,7 +91,9 @@ def start_stream_ads(messages: DataFrame, out_dir: str, checkpoint: str, now=Non
     def process(batch: DataFrame, batch_id: int) -> None:
         started = datetime.now(timezone.utc)
         stream = _stream_id(spark, checkpoint, cache)
-        write_cleaned(cleaning.tag_messages(batch, now=now, steps=False), out_dir, f"{stream}-{batch_id}", started)
+        write_cleaned(cleaning.tag_messages(batch, now=now, steps=False), out_dir, stream, started, batch_id)
+        if batch_id % sinks.MERGED_PARTS == sinks.MERGED_PARTS - 1:
+            merge_cleaned(spark, out_dir)
 
     writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if available_now:

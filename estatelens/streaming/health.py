@@ -4,8 +4,7 @@ The hourly table is kept in Spark's state store in complete mode, with no
 watermark: a report that arrives after later hours still counts in its own
 hour, and the totals survive restarts through the checkpoint. The state
 holds one row per hour, so it grows with time, not with data volume. Each
-micro-batch writes the complete table to its batch folder; the latest
-committed batch is the current result.
+micro-batch writes the complete table in place of the one before.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from estatelens.sources.tables import read_table_stream
 def start_processing_health(reports: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
     """Start the hourly health aggregate of a stream of analysis reports."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, f"{out_dir}/health", f"{batch_id:012d}")
+        sinks.write_batch(batch, f"{out_dir}/health", "latest")
 
     writer = (processing_health(reports).writeStream.outputMode("complete")
               .foreachBatch(process).option("checkpointLocation", checkpoint))
@@ -32,7 +31,7 @@ def start_processing_health(reports: DataFrame, out_dir: str, checkpoint: str, a
 
 def latest_health(spark: SparkSession, out_dir: str) -> DataFrame:
     """The table written by the most recent finished micro-batch."""
-    return spark.read.parquet(sinks.finished_attempts(spark, f"{out_dir}/health")[-1])
+    return sinks.read_latest(spark, f"{out_dir}/health")
 
 
 def stream_processing_health(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Batch jobs run twice into one folder: equal input leaves equal tables, new input replaces them.
+"""Batch jobs run again into one folder: equal input leaves equal tables, new input builds on them.
 
 The tables are a few made-up rows.
 """
@@ -57,15 +57,15 @@ def envelopes(messages):
 def test_clean_messages(spark, tables, tmp_path):
     out = str(tmp_path / "out")
     first = tables(ad_messages=envelopes(MESSAGES))
-    for _ in range(2):
+    for run in (1, 2):
         ads = {r.id: r for r in jobs.clean_messages(spark, first, out).collect()}
         assert set(ads) == {"property-ads:0:0", "dvf-property-ads:0:4"}
         assert ads["property-ads:0:0"].price_per_m2 == 3000.0 and ads["dvf-property-ads:0:4"].price_per_m2 == 5000.0
         rejects = {r.offset: r.reject_reason for r in jobs.stored_quarantine(spark, out).collect()}
         assert rejects == {1: "filter_conditions", 2: "missing_fields", 3: "filter_conditions", 5: "filter_conditions",
                            6: "invalid_json"}
-        reports = sinks.read_batches(spark, f"{out}/analysis_reports", "accepted boolean, messages bigint").collect()
-        assert [tuple(r) for r in reports] == [(True, 7)]
+        reports = sinks.read_batches(spark, f"{out}/analysis_reports", "id bigint, accepted boolean, messages bigint").collect()
+        assert [(r.accepted, r.messages) for r in reports] == [(True, 7)] * run and len({r.id for r in reports}) == run
     second = tables(ad_messages=envelopes(MESSAGES[4:5]))
     assert [r.id for r in jobs.clean_messages(spark, second, out).collect()] == ["dvf-property-ads:0:0"]
 
@@ -78,6 +78,29 @@ def test_append_ads(spark, tables, tmp_path):
         "dvf-property-ads:0:4", "property-ads:0:0", "property-ads:0:7"]
 
 
+def test_an_unfinished_append_is_replaced(spark, tables, tmp_path, monkeypatch):
+    out, root, ledger_of = str(tmp_path / "out"), tables(ad_messages=envelopes(MESSAGES)), jobs.offsets.ledger_of
+
+    def stop(_):
+        raise RuntimeError("stopped before the messages were entered in the ledger")
+
+    monkeypatch.setattr(jobs.offsets, "ledger_of", stop)
+    with pytest.raises(RuntimeError):
+        jobs.append_ads(spark, root, out)
+    monkeypatch.setattr(jobs.offsets, "ledger_of", ledger_of)
+    assert jobs.append_ads(spark, root, out).count() == 2
+
+
+def test_ledger_of_offsets(spark):
+    rows = [("t", p, o) for p in (0, 1) for o in (0, 1, 7, 8, 32_767, 32_768, 32_769, 10**12)] + [("u", 0, 5)]
+    messages = spark.createDataFrame(rows, "topic string, `partition` int, offset bigint")
+    for odd in (0, 1):
+        half = messages.where(f"(offset + partition) % 2 = {odd}")
+        ledger = jobs.offsets.ledger_of(half)
+        assert sorted(jobs.offsets.unseen(messages, ledger).collect()) == sorted(messages.exceptAll(half).collect())
+    assert jobs.offsets.unseen(messages.limit(0), ledger).count() == 0
+
+
 def staged(*days):
     return [(f"doc{d}", "portal", ITEM, DAY + timedelta(days=d)) for d in days]
 
@@ -96,17 +119,50 @@ def staging(tables):
     return write
 
 
-def test_extraction_passes(spark, staging, tmp_path):
-    out, log = str(tmp_path / "out"), schemas.SCHEDULE_CHECKPOINTS
-    for _ in range(2):  # the same pass again takes the place of the first
-        sent = jobs.run_incremental_extract(spark, staging([0, 1, 2], 0), out)
-        assert sorted(r.doc_id for r in sent.collect()) == ["doc1", "doc2"]
-        added = sinks.read_batches(spark, f"{out}/schedule_checkpoints", log).collect()
-        assert [r.last_schedule_date.day for r in added] == [3]
-    jobs.run_incremental_extract(spark, staging([2, 3], 2), out)  # a later pass adds its own rows
-    assert sinks.read_batches(spark, f"{out}/schedule_checkpoints", log).count() == 2
-    reports = sinks.read_batches(spark, f"{out}/scheduling_reports", "id bigint, scheduled_ads_count bigint").collect()
-    assert sorted(r.scheduled_ads_count for r in reports) == [1, 2] and len({r.id for r in reports}) == 2
+def reports_of(spark, out):
+    rows = sinks.read_batches(spark, f"{out}/scheduling_reports", schemas.SCHEDULING_REPORTS).orderBy("started_at").collect()
+    assert len({r.id for r in rows}) == len(rows)
+    return [(r.success, r.scheduled_ads_count) for r in rows]
+
+
+def test_a_pass_goes_on_where_the_last_one_ended(spark, staging, tmp_path):
+    out, sent = str(tmp_path / "out"), []
+    for days in ([0, 1, 2], [0, 1, 2], [1, 2, 3]):
+        sent.append(sorted(r.doc_id for r in jobs.run_incremental_extract(spark, staging(days, 0), out).collect()))
+    assert sent == [["doc1", "doc2"], [], ["doc3"]]
+    added = sinks.read_batches(spark, f"{out}/schedule_checkpoints", schemas.SCHEDULE_CHECKPOINTS).collect()
+    assert sorted(r.last_schedule_date.day for r in added) == [3, 4]
+    assert reports_of(spark, out) == [(True, 2), (True, 0), (True, 1)]
+
+
+def test_a_failed_pass_is_reported_and_made_good(spark, staging, tmp_path, monkeypatch):
+    out, root, advance = str(tmp_path / "out"), staging([0, 1, 2], 0), jobs._advance
+
+    def stop(*_):
+        raise RuntimeError("stopped after the messages were written")
+
+    monkeypatch.setattr(jobs, "_advance", stop)
+    with pytest.raises(RuntimeError):
+        jobs.run_incremental_extract(spark, root, out)
+    monkeypatch.setattr(jobs, "_advance", advance)
+    assert jobs.run_incremental_extract(spark, root, out).count() == 2
+    assert sinks.read_batches(spark, f"{out}/messages", "doc_id string").count() == 2
+    assert reports_of(spark, out) == [(False, 2), (True, 2)]
+
+
+def test_sources_before_an_unreadable_checkpoint_are_published(spark, tables, tmp_path):
+    rows = [(f"{source}{k}", source, None, DAY + timedelta(days=k)) for source in "abc" for k in (1, 2)]
+    root, out = tables(staged_listings=rows, schedule_checkpoints=[("a", DAY + timedelta(days=1))]), str(tmp_path / "out")
+
+    def read(source):
+        if source == "c":
+            raise RuntimeError("the log of this source can't be read")
+
+    with pytest.raises(RuntimeError):
+        jobs.run_incremental_extract(spark, root, out, read_checkpoint=read)
+    assert sorted(r.doc_id for r in sinks.read_batches(spark, f"{out}/messages", "doc_id string").collect()) == ["a2", "b1", "b2"]
+    assert sorted(r.doc_id for r in jobs.run_incremental_extract(spark, root, out).collect()) == ["c1", "c2"]
+    assert reports_of(spark, out) == [(False, 3), (True, 2)]
 
 
 def test_staging_to_ads(spark, staging, tmp_path):
@@ -117,20 +173,25 @@ def test_staging_to_ads(spark, staging, tmp_path):
 
 
 def test_crawls_replace_their_sources_only(spark, tables, tmp_path):
-    run_names = [f.name for f in schemas.CRAWL_RUNS.fields]
-    runs = [{"crawl_id": i, "source_name": s, "started_at": DAY + timedelta(hours=i), "ended_at": DAY + timedelta(hours=i + 1),
-             "finish_reason": None} for i, s in [(1, "crawled"), (2, "emptied")]]
-    items = [(1, "crawled", DAY, "flat", False, 1.0, 1.0, None, None, 1, "A", "B", "1", "x")]
-    documents = [(i, s, None, DAY) for i, s in [("a", "crawled"), ("b", "emptied"), ("c", "untouched")]]
-    root = tables(staged_listings=documents, crawl_items=items, crawl_runs=[tuple(r[n] for n in run_names) for r in runs])
-    out = str(tmp_path / "out")
-    for _ in range(2):
-        store = jobs.crawl_to_staging(spark, root, out).collect()
-        assert sorted((r.source_id, r.building_type) for r in store) == [("crawled", "APARTMENT"), ("untouched", None)] or \
-            {(r.source_id, r.building_type) for r in store} == {("crawled", "APARTMENT"), ("untouched", None)}
-        assert sinks.read_batches(spark, f"{out}/fetching_reports", "id bigint").count() == 2
-        written = {p.name for p in (tmp_path / "out" / "staged_listings").glob("batch=*/attempt=*/source_id=*")}
-        assert written == {"source_id=crawled"}
+    documents = [(i, s, None, DAY) for i, s in [("a", "one"), ("b", "two"), ("c", "emptied"), ("d", "never crawled")]]
+
+    def crawl(*runs):
+        """Tables of crawls given as id, source and number of items."""
+        made = [{"crawl_id": i, "source_name": s, "started_at": DAY + timedelta(hours=i), "ended_at": DAY + timedelta(hours=i + 1),
+                 "finish_reason": None} for i, s, _ in runs]
+        items = [(i, s, DAY, "flat", False, float(i), 1.0, None, None, 1, "A", "B", "1", "x") for i, s, n in runs for _ in range(n)]
+        return tables(staged_listings=documents, crawl_items=items,
+                      crawl_runs=[tuple(r[f.name] for f in schemas.CRAWL_RUNS.fields) for r in made])
+
+    out, stores = str(tmp_path / "out"), []
+    for root in (crawl((1, "one", 2)), crawl((2, "two", 1), (3, "emptied", 0)), crawl((2, "two", 1), (3, "emptied", 0)), crawl((4, "one", 1))):
+        stores.append(sorted((r.source_id, r.price) for r in jobs.crawl_to_staging(spark, root, out).collect()))
+    rest = [("never crawled", None)]
+    assert stores[0] == [("emptied", None), *rest, ("one", 1.0), ("one", 1.0), ("two", None)]
+    assert stores[1] == stores[2] == [*rest, ("one", 1.0), ("one", 1.0), ("two", 2.0)]
+    assert stores[3] == [*rest, ("one", 4.0), ("two", 2.0)]
+    reports = sinks.read_batches(spark, f"{out}/fetching_reports", "id bigint, success boolean").collect()
+    assert sorted(map(tuple, reports)) == [(1, True), (2, True), (3, False), (4, True)]
 
 
 def test_texts_and_numbers_are_told_apart(spark):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from estatelens.operators import cleaning
 from estatelens.plans.jobs import stored_ads, stored_quarantine, write_cleaned
 from estatelens.schemas import ENVELOPE
+from estatelens.sources import sinks
 from estatelens.streaming import cleaner, health
 from estatelens.sources.tables import read_table
 
@@ -18,7 +19,8 @@ def _ads_rows(df):
                                               "energy_consumption", "ges", "publication_date").collect())
 
 
-def test_stream_restart_equals_batch(spark, data_dir):
+def test_stream_restart_equals_batch(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGED_PARTS", 2)  # so that the first two batches are merged
     root = os.path.join(data_dir, "sf0.001")
     messages = read_table(spark, root, "ad_messages")
     src = tempfile.mkdtemp(prefix="estatelens-src-")
@@ -51,8 +53,8 @@ def test_replayed_batch_adds_nothing(spark):
     tagged = cleaning.tag_messages(spark.createDataFrame(rows, schema))
     out = tempfile.mkdtemp(prefix="estatelens-replay-")
     started = datetime.now(timezone.utc)
-    write_cleaned(tagged, out, "s-0", started)
-    write_cleaned(tagged, out, "s-0", started)
+    write_cleaned(tagged, out, "stream", started, 0)
+    write_cleaned(tagged, out, "stream", started, 0)
     assert stored_quarantine(spark, out).count() == 1
     assert cleaner.stored_reports(spark, out).count() == 1
 
@@ -91,12 +93,12 @@ def test_crash_inside_a_batch_then_resume(spark, data_dir, monkeypatch):
     real_write = jobs.sinks.write_batch
     calls = {"reports": 0}
 
-    def crash_on_second_report(df, table_path, batch, partition_by=None):
+    def crash_on_second_report(df, table_path, batch, partition_by=None, number=0):
         if table_path.endswith("/analysis_reports"):
             calls["reports"] += 1
             if calls["reports"] == 2:
                 raise RuntimeError("simulated crash after the ads of a batch were written")
-        return real_write(df, table_path, batch, partition_by)
+        return real_write(df, table_path, batch, partition_by, number)
 
     monkeypatch.setattr(jobs.sinks, "write_batch", crash_on_second_report)
     stream = cleaner.read_message_stream(spark, os.path.join(src, "*"), max_files_per_trigger=1)
