@@ -1,13 +1,10 @@
 """Reading JSON text into text columns, the way a Python feed writer meant it.
 
-Spark's JSON reader does all the parsing. Three gaps between it and a strict
-reading of one JSON document are closed here with column expressions:
-
-* it accepts trailing text after the first object (``{...} junk``);
-* it prints a number read into a text field with Java's ``Double.toString``
-  (``1.0E7``), where the feeds write the shortest positional form
-  (``10000000.0``); such numbers are rendered back to that form;
-* it quotes bare ``NaN`` and ``Infinity`` when copying them into text.
+Spark's JSON reader does all the parsing. It accepts trailing text after the
+first object (``{...} junk``), which is refused here. Members that may be numbers
+or texts are read as variants, which keep the kind of a value and the digits of
+a number. Numbers with an exponent are shown in the form the feeds write
+(``10000000.0``).
 """
 
 from __future__ import annotations
@@ -25,21 +22,17 @@ _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 # A number as Java prints it in scientific form: 1.0E7, -9.73E-4.
 _JAVA_SCIENTIFIC = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
 
-_QUOTED_NON_FINITE = ('"NaN"', '"Infinity"', '"-Infinity"')
-
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
                 "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "_corrupt"}
 
 
-def text_schema(keys) -> T.StructType:
-    """A struct of text fields for ``keys`` plus the corrupt-record marker."""
-    return T.StructType([T.StructField(k, T.StringType()) for k in keys]
-                        + [T.StructField("_corrupt", T.StringType())])
-
+def parse_object(value: Column, keys, variants=()) -> Column:
+    """``from_json`` of ``value`` into text fields named ``keys``, or variants for those in ``variants``.
 
-def parse_object(value: Column, keys) -> Column:
-    """``from_json`` of ``value`` into text fields named ``keys``."""
-    return F.from_json(value, text_schema(keys), JSON_OPTIONS)
+    ``_corrupt`` holds what can't be parsed.
+    """
+    fields = [T.StructField(k, T.VariantType() if k in variants else T.StringType()) for k in keys]
+    return F.from_json(value, T.StructType([*fields, T.StructField("_corrupt", T.StringType())]), JSON_OPTIONS)
 
 
 def single_object(value: Column) -> Column:
@@ -49,11 +42,9 @@ def single_object(value: Column) -> Column:
     with ``}``, and its brackets may return to depth zero only at the end.
     Meant for texts whose leading object ``from_json`` already accepted.
     """
-    trimmed = F.regexp_replace(value, r"^\s+|\s+$", "")
-    opens = F.length(trimmed) - F.length(F.replace(trimmed, F.lit("{"), F.lit("")))
-    closes = F.length(trimmed) - F.length(F.replace(trimmed, F.lit("}"), F.lit("")))
     # Fast path: a flat object, whose only braces are its first and last character.
-    flat = trimmed.startswith("{") & trimmed.endswith("}") & (opens == 1) & (closes == 1)
+    trimmed = F.trim(value, F.lit(" \t\n\r"))
+    flat = trimmed.startswith("{") & (F.locate("{", trimmed, 2) == 0) & (F.locate("}", trimmed) == F.length(trimmed))
     skeleton = F.regexp_replace(F.regexp_replace(value, _STRING_LITERAL, '""'), r"^\s+|\s+$", "")
     brackets = F.regexp_replace(skeleton, r"[^\[\]{}]", "")
     closes_once = F.aggregate(
@@ -65,8 +56,7 @@ def single_object(value: Column) -> Column:
             (acc["early"] | ((acc["depth"] == 0) & (acc["seen"] > 0) & (ch != ""))).alias("early"),
             (acc["seen"] + 1).alias("seen")),
         lambda acc: ~acc["early"])
-    return flat | (skeleton.startswith("{") & skeleton.endswith("}")
-                   & ((brackets == "{}") | closes_once))
+    return F.when(flat, True).otherwise(skeleton.startswith("{") & skeleton.endswith("}") & ((brackets == "{}") | closes_once))
 
 
 def plain_number_text(text: Column) -> Column:
@@ -89,37 +79,33 @@ def plain_number_text(text: Column) -> Column:
             .otherwise(scientific))
 
 
-def unquote_non_finite(text: Column) -> Column:
-    """Bare NaN / Infinity come out of ``from_json`` quoted; drop the quotes."""
-    return F.when(text.isin(*_QUOTED_NON_FINITE), F.regexp_replace(text, '"', "")).otherwise(text)
+def plain_text(text: Column) -> Column:
+    """A member that is read as text: bare NaN and Infinity come quoted, and lose the quotes here."""
+    return F.when(text.isin('"NaN"', '"Infinity"', '"-Infinity"'), F.replace(text, F.lit('"'), F.lit(""))).otherwise(text)
 
 
-def number_member(value: Column, key: str) -> Column:
-    """True when the last member ``key`` of the JSON text ``value`` is a number, not a text that looks like one."""
-    return F.coalesce(value.rlike(rf'(?s)"{key}"\s*:\s*-?\d(?!.*"{key}"\s*:)'), F.lit(False))
+def variant_text(value: Column) -> Column:
+    """A variant as text: strings unchanged, numbers as written, NaN as NaN, nested values as JSON."""
+    text, kind = F.try_variant_get(value, "$", "string"), F.schema_of_variant(value)
+    return (F.when(kind == "DOUBLE", plain_number_text(text))
+            .when(kind.startswith("DECIMAL") & kind.endswith(",0)"), F.concat(text, F.lit(".0")))  # 100.0, not 100
+            .otherwise(text))
 
 
-def integer_member(text: Column, value: Column, key: str) -> Column:
-    """The 32-bit integer that member ``key`` of ``value`` holds, else null.
-
-    ``text`` is the member as text: an integer text, or a JSON number without a fraction.
-    """
-    number = to_double(text, blanks=False)
-    return (F.when(text.rlike(f"^{INTEGER_TEXT}$"), text.try_cast("int"))
-            .when(is_number_text(text, blanks=False) & is_finite(number) & (number == F.floor(number))
-                  & number_member(value, key), number.try_cast("int")))
+def is_json_text(value: Column) -> Column:
+    """True when a variant is a string, not a number, truth value, array or object."""
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
 
 
-def json_value_text(text: Column, value: Column | None = None, key: str = "") -> Column:
-    """A field read by ``from_json`` as text.
+def integer_value(text: Column, is_text: Column) -> Column:
+    """The 32-bit integer in a JSON value, given as text with its kind, else null.
 
-    With ``value``, the whole JSON text, member ``key`` may be a number, which is
-    then shown as the writer wrote it; a text that looks like a number stays.
+    That is an integer text, or a number without a fraction.
     """
-    text = unquote_non_finite(text)
-    if value is None:
-        return text
-    return F.when(text.rlike(_JAVA_SCIENTIFIC) & number_member(value, key), plain_number_text(text)).otherwise(text)
+    number = to_double(text, blanks=False)
+    return (F.when(text.rlike(f"^{INTEGER_TEXT}$"), text.try_cast("int"))
+            .when(~is_text & is_number_text(text, blanks=False) & is_finite(number) & (number == F.floor(number)),
+                  number.try_cast("int")))
 
 
 # A bare non-finite number token in value position, with what precedes it.

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from estatelens.functions import codes
 from estatelens.functions.dates import iso_text_to_utc, is_iso_date_text
 from estatelens.functions.hashing import seeded_hash
-from estatelens.functions.json_text import (integer_member, json_value_text, number_member, object_keys,
-                                            parse_object, single_object)
+from estatelens.functions.json_text import (integer_value, is_json_text, object_keys, parse_object, plain_text,
+                                            single_object, variant_text)
 from estatelens.operators.common import spread
 from estatelens.functions.numbers import (is_finite, is_number_text, price_per_m2,
                                           to_double, trunc_to_int)
@@ -45,8 +45,9 @@ DVF_MIN_PRICE = 200.0          # exclusive
 DVF_MAX_PRICE = 10_000_000.0   # exclusive
 DVF_TYPES = (1, 2)
 
-# Payload keys whose values are numbers; only these get the number re-rendering.
-NUMERIC_KEYS = ("building_type", "price", "area", "latitude", "longitude", "rooms_count")
+# Payload keys whose values may be numbers, and those where it matters whether they are texts.
+NUMERIC_KEYS = ("building_type", "price", "area", "latitude", "longitude", "rooms_count", "city_insee_code")
+KIND_KEYS = ("building_type", "rooms_count", "city_insee_code")
 REASONS = ("filter_conditions", "invalid_json", "missing_fields")
 CLASS_KINDS = ("energy_consumption", "ges")
 
@@ -72,16 +73,19 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     ``valid_json`` holds only for one complete JSON object; payload columns
     are null when the key is absent, JSON null, or the value is not valid.
+    ``<key>_is_text`` tells texts from numbers for building type, rooms and city.
     """
-    parsed = parse_object(F.col("value"), PAYLOAD_KEYS)
+    parsed = parse_object(F.col("value"), PAYLOAD_KEYS, NUMERIC_KEYS)
     valid = (F.col("value").isNotNull() & parsed.isNotNull() & parsed["_corrupt"].isNull()
              & single_object(F.col("value")))
-    df = messages.withColumns({"_j": parsed}).withColumns({"valid_json": F.coalesce(valid, F.lit(False))})
-    fields = {k: F.when(F.col("valid_json"), json_value_text(F.col("_j")[k], F.col("value") if k in NUMERIC_KEYS else None, k))
+    texts = F.transform(F.array(*[F.col("_j")[k] for k in NUMERIC_KEYS]), variant_text)
+    df = messages.withColumns({"_j": parsed}).withColumns({"valid_json": F.coalesce(valid, F.lit(False)), "_texts": texts})
+    fields = {k: F.when(F.col("valid_json"), F.col("_texts")[NUMERIC_KEYS.index(k)] if k in NUMERIC_KEYS else plain_text(F.col("_j")[k]))
               for k in PAYLOAD_KEYS}
+    fields |= {f"{k}_is_text": is_json_text(F.col("_j")[k]) for k in KIND_KEYS}
     if "id" not in messages.columns:
         fields["id"] = message_id(F.col("topic"), F.col("partition"), F.col("offset"))
-    return df.withColumns(fields).drop("_j")
+    return df.withColumns(fields).drop("_j", "_texts")
 
 
 def route_by_topic(messages: DataFrame, dvf_topic: str = DVF_TOPIC) -> DataFrame:
@@ -201,7 +205,7 @@ def filter_scraped(df: DataFrame) -> DataFrame:
     missing = F.col("energy_consumption").isNull() | F.col("ges").isNull()
     bt = F.col("scr_building_type")
     zero_type = (is_number_text(bt, blanks=False) & (to_double(bt, blanks=False) == 0)
-                 & number_member(F.col("value"), "building_type"))
+                 & ~F.col("building_type_is_text"))
     pub = F.col("scr_publication_date")
     non_finite = F.lit(False)
     for c in ("price", "area", "latitude", "longitude"):
@@ -222,7 +226,6 @@ def validate_ads(df: DataFrame) -> DataFrame:
     """
     sale = F.col("dvf_passed")
     listing = F.col("scr_passed")
-    value = F.col("value")
 
     def null_or_number(c: str) -> Column:
         return F.col(c).isNull() | is_number_text(F.col(c))
@@ -230,9 +233,9 @@ def validate_ads(df: DataFrame) -> DataFrame:
     def null_or_class(c: Column) -> Column:
         return c.isNull() | codes.is_energy_class(c)
 
-    bt_code = integer_member(F.col("scr_building_type"), value, "building_type")
-    rooms = integer_member(F.col("rooms_count"), value, "rooms_count")
-    city_is_text = F.col("city_insee_code").isNotNull() & ~number_member(value, "city_insee_code")
+    bt_code = integer_value(F.col("scr_building_type"), F.col("building_type_is_text"))
+    rooms = integer_value(F.col("rooms_count"), F.col("rooms_count_is_text"))
+    city_is_text = F.col("city_insee_code_is_text")
     scr_checks = {
         "area": is_number_text(F.col("area")),
         "building_type": F.coalesce(bt_code.between(1, 9), F.lit(False)),
@@ -303,15 +306,14 @@ def finish_ads(df: DataFrame, now=None) -> DataFrame:
     cols = {
         "ad_city_insee_code": pick(F.col("city_insee_code"), F.col("city_insee_code")),
         "ad_building_type": pick(F.col("dvf_building_type"),
-                                 integer_member(F.col("scr_building_type"), F.col("value"),
-                                           "building_type")),
+                                 integer_value(F.col("scr_building_type"), F.col("building_type_is_text"))),
         "ad_is_rental": pick(F.col("dvf_is_rental"), F.col("scr_is_rental") == "true"),
         "ad_price": price,
         "ad_area": area,
         "ad_publication_date": pick(F.col("dvf_publication_date"),
                                     iso_text_to_utc(F.col("scr_publication_date"))),
         "ad_rooms_count": pick(F.col("dvf_rooms_count"),
-                               integer_member(F.col("rooms_count"), F.col("value"), "rooms_count")),
+                               integer_value(F.col("rooms_count"), F.col("rooms_count_is_text"))),
         "ad_longitude": pick(F.col("dvf_longitude"), to_double(F.col("longitude"))),
         "ad_latitude": pick(F.col("dvf_latitude"), to_double(F.col("latitude"))),
         "ad_energy_consumption": ec,
@@ -421,9 +423,14 @@ def fence(df: DataFrame) -> DataFrame:
     non-deterministic term, so every column is guarded by
     ``spark_partition_id() >= 0``, which always holds: values are unchanged,
     and the guard survives column pruning because each column carries it.
+
+    The projection is too large to be compiled together with its neighbours.
+    Spark tries in vain for each new plan, unless a term has no compiled form;
+    the guard of the outcome is such a term.
     """
     keep = F.spark_partition_id() >= 0
-    return df.select(*[F.when(keep, F.col(c)).alias(c) for c in df.columns])
+    uncompiled = F.exists(F.array(F.spark_partition_id()), lambda part: part >= 0)
+    return df.select(*[F.when(uncompiled if c == "reject_reason" else keep, F.col(c)).alias(c) for c in df.columns])
 
 
 def accepted_ads(tagged: DataFrame) -> DataFrame:

@@ -59,14 +59,15 @@ def split_seed_lines(seed_lines: DataFrame, file_name: str) -> DataFrame:
     checks = []
     for name, kind in sorted(spec):
         c = F.col(name)
+        is_integer = F.coalesce(c.rlike(f"^{INTEGER_TEXT}$") & c.try_cast("int").isNotNull(), F.lit(False))
         if kind in ("key", "required", "parent"):
             bad = c.isNull()
         elif kind == "double":
             bad = c.isNotNull() & ~is_number_text(c, blanks=False)
         elif kind == "integer":
-            bad = c.isNotNull() & ~c.rlike(f"^{INTEGER_TEXT}$")
+            bad = c.isNotNull() & ~is_integer
         elif kind == "required_integer":
-            bad = c.isNull() | ~c.rlike(f"^{INTEGER_TEXT}$")
+            bad = ~is_integer
         else:
             continue
         checks.append(F.when(bad, F.lit(name)))

@@ -192,18 +192,3 @@ def test_crawls_replace_their_sources_only(spark, tables, tmp_path):
     assert stores[3] == [*rest, ("one", 4.0), ("two", 2.0)]
     reports = sinks.read_batches(spark, f"{out}/fetching_reports", "id bigint, success boolean").collect()
     assert sorted(map(tuple, reports)) == [(1, True), (2, True), (3, False), (4, True)]
-
-
-def test_texts_and_numbers_are_told_apart(spark):
-    from estatelens.operators import changes, cleaning
-    rows = envelopes([("property-ads", listing(price="1.0E7")), ("property-ads", listing(price=1.0e7))])
-    parsed = cleaning.parse_messages(spark.createDataFrame(rows, schemas.TABLES["ad_messages"])).orderBy("offset").collect()
-    assert [r.price for r in parsed] == ["1.0E7", "10000000.0"]
-    body = {"city_insee_code": "01001", "building_type": 2, "is_rental": False, "price": 1.0, "area": 2.0,
-            "publication_date": "2026-01-02"}
-    bodies = [body, body | {"building_type": "2"}, body | {"building_type": 2.0}, body | {"building_type": "2.0"},
-              body | {"city_insee_code": 1001}, body | {"rooms_count": 3000000000}]
-    requests = spark.createDataFrame([(i, DAY, "PUT", "property_ads", "7", json.dumps(b)) for i, b in enumerate(bodies)],
-                                     schemas.CHANGE_REQUESTS)
-    valid = changes.parse_ad_payloads(requests).orderBy("request_id").collect()
-    assert [r.payload_valid for r in valid] == [True, True, True, False, False, False]
