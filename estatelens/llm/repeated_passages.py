@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,12 @@ from estatelens.llm.induced_sorting import sorted_suffixes
 from estatelens.session import shared_dir
 
 LENGTH = 100
+# Shared lengths are kept in one byte each.
+MOST_LENGTH = 254
 # Bytes of pieces whose suffixes are sorted at once; pieces of one anchor stay together.
-SORTED_BYTES = 4 << 20
+SORTED_BYTES = 2 << 20
+# Bytes whose passages are compared at once to find those that occur again.
+COMPARED_BYTES = 1 << 20
 # Texts whose equal pieces are folded before they travel.
 SLICE_BYTES = 4 << 20
 BLOCK = 1 << 17
@@ -157,32 +162,45 @@ def _cut_pieces(length: int, repeated: HashFilter):
     return run
 
 
-def _repeating_parts(pieces: np.ndarray, content: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """The parts of pieces that may hold repeats: piece, bytes before the part, and its bytes.
+def _repeated_starts(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Where passages start that may occur again in texts laid end to end.
 
-    A passage is left out if the hashes of the stretches at its two ends don't
-    occur together again.
+    A passage counts as occurring again if the stretches at its two ends do so
+    together, by their hashes. Hashes are compared in turns, each time those of
+    one remainder, so that memory stays near the size of the texts.
     """
+    doublings, turns = length.bit_length() - 1, 1 + len(data) // COMPARED_BYTES
+    again = np.zeros(len(data), bool)
+    for turn in range(turns):
+        values, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for block in range(0, len(data) - length + 1, BLOCK):
+            part = data[block:block + BLOCK + length - 1]
+            with np.errstate(over="ignore"):
+                hashes = _stretch_hashes(part, doublings)
+                both = hashes[:len(part) - length + 1] * _MIX + hashes[length - (1 << doublings):]
+            at = np.flatnonzero((both >> np.uint64(32)) % np.uint64(turns) == turn)
+            at = at[ends[np.searchsorted(ends, at + block, "right")] - at - block >= length]
+            values.append(both[at])
+            places.append(at + block)
+        value, place = np.concatenate(values), np.concatenate(places)
+        order = np.argsort(value)
+        equal = np.diff(value[order]) == 0
+        again[place[order[np.append(equal, False) | np.append(False, equal)]]] = True
+    return np.flatnonzero(again)
+
+
+def _repeating_parts(pieces: np.ndarray, content: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The parts of pieces that may hold repeats: piece, bytes before the part, and its bytes."""
     if not len(pieces):
-        return pieces, pieces, []
-    texts = content.to_pylist()
-    sizes = np.array([len(t) for t in texts])
-    ends = np.cumsum(sizes)
-    doublings = length.bit_length() - 1
-    with np.errstate(over="ignore"):
-        hashes = _stretch_hashes(np.frombuffer(b"".join(texts), np.uint8), doublings)
-        both = hashes[:len(hashes) - length + (1 << doublings)] * _MIX + hashes[length - (1 << doublings):]
-    starts = np.flatnonzero(np.repeat(ends, sizes)[:len(both)] - np.arange(len(both)) >= length)
-    order = np.argsort(both[starts])
-    equal = np.diff(both[starts][order]) == 0
-    again = np.zeros(len(starts), bool)
-    again[order[np.append(equal, False) | np.append(False, equal)]] = True
-    starts = starts[again]
+        return pieces, pieces, pa.array([], pa.binary())
+    sizes = pc.binary_length(content).to_numpy()
+    ends = np.cumsum(sizes, dtype=np.int64)
+    data = np.frombuffer(pc.binary_join(pa.ListArray.from_arrays([0, len(content)], content), b"")[0].as_buffer(), np.uint8)
+    starts = _repeated_starts(data, ends, length)
     text = np.searchsorted(ends, starts, "right")
     text, first, last = _runs(text, starts, starts + 1)
-    first = first - (ends - sizes)[text]
-    last = last - (ends - sizes)[text] - 1
-    return pieces[text], first, [texts[t][a:b + length] for t, a, b in zip(text.tolist(), first.tolist(), last.tolist())]
+    parts = [data[a:b + length - 1].tobytes() for a, b in zip(first.tolist(), last.tolist())]
+    return pieces[text], first - (ends - sizes)[text], pa.array(parts, pa.binary())
 
 
 def repeats_in_pieces(anchor: np.ndarray, ids: np.ndarray, row: np.ndarray, start: np.ndarray, last: np.ndarray,
@@ -201,8 +219,16 @@ def repeats_in_pieces(anchor: np.ndarray, ids: np.ndarray, row: np.ndarray, star
     # Only anchors with different contents need their suffixes sorted.
     _, group, members = np.unique(anchor[leading], return_inverse=True, return_counts=True)
     mixed = leading[members[group] > 1]
-    piece, skipped, texts = _repeating_parts(mixed, content.take(pa.array(mixed)), length)
-    if len(piece):
+    piece, skipped, parts = _repeating_parts(mixed, content.take(pa.array(mixed)), length)
+    # Where many texts share a passage, few of their parts differ: only the first of equal ones is sorted.
+    same = parts.dictionary_encode().indices.to_numpy()
+    ranked = np.lexsort((skipped, rank[piece], same))
+    first = np.append(True, np.diff(same[ranked]) != 0)[:len(ranked)]
+    copies, leading = ranked[~first], ranked[first]
+    at = start[piece[copies]] + skipped[copies]
+    found.append((row[piece[copies]], at, at + pc.binary_length(parts.take(pa.array(copies))).to_numpy() - length))
+    if len(leading):
+        piece, skipped, texts = piece[leading], skipped[leading], parts.take(pa.array(leading)).to_pylist()
         text, offset, shared = sorted_suffixes(texts, length)
         equal = np.cumsum(shared < length)
         fits = offset <= np.array([len(t) for t in texts])[text] - length
@@ -301,8 +327,10 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     and end in UTF-8 bytes, as long as can be) and ``kept``, the bytes outside
     them. Null texts count as empty. Ids are integers. ``docs`` is read several
     times and must give its rows in the same order each time, as files and
-    stored tables do.
+    stored tables do. ``length`` is at most 254.
     """
+    if not 1 <= length <= MOST_LENGTH:
+        raise ValueError(f"length must be 1 to {MOST_LENGTH}, not {length}")
     shared_dir(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit((1 << 63) - 1)).alias("id"),
                        F.monotonically_increasing_id().alias("row"), F.col(text_col).cast("string").alias("text"))

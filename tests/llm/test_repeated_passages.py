@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from estatelens.llm import induced_sorting, repeated_passages
@@ -62,6 +64,7 @@ def made_up_rows():
 @pytest.mark.parametrize("length, sorted_bytes", [(100, 4 << 20), (100, 2000), (7, 4 << 20)])
 def test_removed_bytes(spark, monkeypatch, length, sorted_bytes):
     monkeypatch.setattr(repeated_passages, "SORTED_BYTES", sorted_bytes)
+    monkeypatch.setattr(repeated_passages, "COMPARED_BYTES", sorted_bytes)
     rows = made_up_rows()
     random.Random(1).shuffle(rows)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, spans string").repartition(5).checkpoint()
@@ -76,5 +79,33 @@ def test_repeated_rows_keep_one_copy(spark):
     assert sorted(len(r.kept) for r in repeated_passages.find_repeats(docs).collect()) == [0, 300]
 
 
+def test_one_passage_in_very_many_texts():
+    """All pieces of one anchor at once: a shared passage between letters that differ everywhere."""
+    rng, length, count = np.random.default_rng(2), 100, 30_000
+    shared_part = rng.integers(97, 123, 130).astype(np.uint8)
+    texts = rng.integers(97, 123, (count, 190)).astype(np.uint8)
+    texts[:, 30:160] = shared_part
+    content = pa.array([t.tobytes() for t in texts], pa.binary())
+    ids = np.arange(count)
+    row, start, last = repeated_passages.repeats_in_pieces(
+        np.zeros(count, np.int64), ids, ids, np.full(count, 7), np.full(count, 7 + 90), content, length)
+    found = {(r, k) for r, a, b in zip(row.tolist(), start.tolist(), last.tolist()) for k in range(a, b + 1)}
+    seen, expected = set(), set()
+    for i, text in enumerate(content.to_pylist()):
+        for k in range(91):
+            passage = hash(text[k:k + length])
+            if passage in seen:
+                expected.add((i, 7 + k))
+            seen.add(passage)
+    assert found == expected and len(found) > 30 * count
+
+
+def test_lengths_that_fit(spark):
+    docs = spark.createDataFrame([(1, "ab" * 400)], "doc_id long, text string").checkpoint()
+    assert [len(r.kept) for r in repeated_passages.find_repeats(docs, length=254).collect()] == [2]
+    with pytest.raises(ValueError):
+        repeated_passages.find_repeats(docs, length=255)
+
+
 def test_empty_table(spark):
     assert repeated_passages.find_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
