@@ -28,8 +28,11 @@ LENGTH = 100
 MOST_LENGTH = 254
 # Bytes of pieces whose suffixes are sorted at once; pieces of one anchor stay together.
 SORTED_BYTES = 2 << 20
-# Bytes whose passages are compared at once to find those that occur again.
-COMPARED_BYTES = 1 << 20
+# Bytes whose passages are compared at once to find those that occur again, and most turns for larger groups.
+COMPARED_BYTES, TURNS = 2 << 20, 8
+COMPARED_ROWS = 16_384
+# An anchor with more different pieces than this is settled without sorting.
+LARGE_BYTES = 8 << 20
 # Texts whose equal pieces are folded before they travel.
 SLICE_BYTES = 4 << 20
 BLOCK = 1 << 17
@@ -162,14 +165,21 @@ def _cut_pieces(length: int, repeated: HashFilter):
     return run
 
 
-def _repeated_starts(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """Where passages start that may occur again in texts laid end to end.
+def _laid_end_to_end(content: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all pieces, and where each one ends."""
+    whole = pc.binary_join(pa.ListArray.from_arrays([0, len(content)], content), b"")[0]
+    return np.frombuffer(whole.as_buffer(), np.uint8), np.cumsum(pc.binary_length(content).to_numpy(), dtype=np.int64)
+
+
+def _repeated_starts(data: np.ndarray, ends: np.ndarray, length: int, later: bool = False) -> np.ndarray:
+    """Where passages start that occur more than once in texts laid end to end.
 
     A passage counts as occurring again if the stretches at its two ends do so
-    together, by their hashes. Hashes are compared in turns, each time those of
-    one remainder, so that memory stays near the size of the texts.
+    together, by their hashes. With ``later`` the first occurrence is left
+    out, and the others are compared with it. Hashes are looked at in turns, so
+    that memory stays within a few times the size of the texts.
     """
-    doublings, turns = length.bit_length() - 1, 1 + len(data) // COMPARED_BYTES
+    doublings, turns = length.bit_length() - 1, min(TURNS, 1 + len(data) // COMPARED_BYTES)
     again = np.zeros(len(data), bool)
     for turn in range(turns):
         values, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -178,29 +188,32 @@ def _repeated_starts(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndar
             with np.errstate(over="ignore"):
                 hashes = _stretch_hashes(part, doublings)
                 both = hashes[:len(part) - length + 1] * _MIX + hashes[length - (1 << doublings):]
-            at = np.flatnonzero((both >> np.uint64(32)) % np.uint64(turns) == turn)
+            at = np.flatnonzero((both >> np.uint64(32)) % np.uint64(turns) == turn) if turns > 1 else np.arange(len(both))
             at = at[ends[np.searchsorted(ends, at + block, "right")] - at - block >= length]
             values.append(both[at])
             places.append(at + block)
         value, place = np.concatenate(values), np.concatenate(places)
-        order = np.argsort(value)
-        equal = np.diff(value[order]) == 0
-        again[place[order[np.append(equal, False) | np.append(False, equal)]]] = True
+        order = np.argsort(value, kind="stable")
+        place, equal = place[order], np.diff(value[order]) == 0
+        if not later:
+            again[place[np.append(equal, False) | np.append(False, equal)]] = True
+            continue
+        new = np.append(True, ~equal)[:len(place)]
+        first, passages = place[new][np.cumsum(new) - 1], np.lib.stride_tricks.sliding_window_view(data, length)
+        others = np.flatnonzero(~new)
+        for at in range(0, len(others), COMPARED_ROWS):
+            some = others[at:at + COMPARED_ROWS]
+            again[place[some[(passages[place[some]] == passages[first[some]]).all(1)]]] = True
     return np.flatnonzero(again)
 
 
-def _repeating_parts(pieces: np.ndarray, content: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The parts of pieces that may hold repeats: piece, bytes before the part, and its bytes."""
-    if not len(pieces):
-        return pieces, pieces, pa.array([], pa.binary())
-    sizes = pc.binary_length(content).to_numpy()
-    ends = np.cumsum(sizes, dtype=np.int64)
-    data = np.frombuffer(pc.binary_join(pa.ListArray.from_arrays([0, len(content)], content), b"")[0].as_buffer(), np.uint8)
-    starts = _repeated_starts(data, ends, length)
+def _parts(content: pa.Array, length: int, later: bool = False) -> tuple[np.ndarray, ...]:
+    """Parts in which every passage occurs again: piece, first and last start, start of the piece; and the bytes of all."""
+    data, ends = _laid_end_to_end(content)
+    starts = _repeated_starts(data, ends, length, later)
     text = np.searchsorted(ends, starts, "right")
-    text, first, last = _runs(text, starts, starts + 1)
-    parts = [data[a:b + length - 1].tobytes() for a, b in zip(first.tolist(), last.tolist())]
-    return pieces[text], first - (ends - sizes)[text], pa.array(parts, pa.binary())
+    text, first, end = _runs(text, starts, starts + 1)
+    return text, first, end - 1, np.append(0, ends)[text], data
 
 
 def repeats_in_pieces(anchor: np.ndarray, ids: np.ndarray, row: np.ndarray, start: np.ndarray, last: np.ndarray,
@@ -219,24 +232,23 @@ def repeats_in_pieces(anchor: np.ndarray, ids: np.ndarray, row: np.ndarray, star
     # Only anchors with different contents need their suffixes sorted.
     _, group, members = np.unique(anchor[leading], return_inverse=True, return_counts=True)
     mixed = leading[members[group] > 1]
-    piece, skipped, parts = _repeating_parts(mixed, content.take(pa.array(mixed)), length)
-    # Where many texts share a passage, few of their parts differ: only the first of equal ones is sorted.
-    same = parts.dictionary_encode().indices.to_numpy()
-    ranked = np.lexsort((skipped, rank[piece], same))
-    first = np.append(True, np.diff(same[ranked]) != 0)[:len(ranked)]
-    copies, leading = ranked[~first], ranked[first]
-    at = start[piece[copies]] + skipped[copies]
-    found.append((row[piece[copies]], at, at + pc.binary_length(parts.take(pa.array(copies))).to_numpy() - length))
-    if len(leading):
-        piece, skipped, texts = piece[leading], skipped[leading], parts.take(pa.array(leading)).to_pylist()
+    large = pc.sum(pc.binary_length(content.take(pa.array(mixed)))).as_py() or 0
+    if large > LARGE_BYTES:  # one anchor with more than can be sorted at once: passages are compared one by one
+        mixed = mixed[np.argsort(rank[mixed])]
+    text, first, last, begin, data = _parts(content.take(pa.array(mixed)), length, large > LARGE_BYTES)
+    piece = mixed[text]
+    if large > LARGE_BYTES:
+        found.append((row[piece], start[piece] + first - begin, start[piece] + last - begin))
+    elif len(piece):
+        texts = [data[a:b + length].tobytes() for a, b in zip(first.tolist(), last.tolist())]
         text, offset, shared = sorted_suffixes(texts, length)
         equal = np.cumsum(shared < length)
         fits = offset <= np.array([len(t) for t in texts])[text] - length
-        piece, offset, equal = piece[text[fits]], offset[fits] + skipped[text[fits]], equal[fits]
+        piece, offset, equal = piece[text[fits]], offset[fits] + (first - begin)[text[fits]], equal[fits]
         by_place = np.lexsort((offset, rank[piece], equal))
-        later = by_place[np.append(False, np.diff(equal[by_place]) == 0)]
-        at = start[piece[later]] + offset[later]
-        found.append((row[piece[later]], at, at))
+        again = by_place[np.append(False, np.diff(equal[by_place]) == 0)]
+        at = start[piece[again]] + offset[again]
+        found.append((row[piece[again]], at, at))
     return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -289,14 +301,6 @@ def _repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
             .mapInArrow(_settle(length), "row bigint, start bigint, end bigint"))
 
 
-def _passing(touched: HashFilter, wanted: bool):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(touched.passes(batch.column("hash").to_numpy().view(np.uint64)) == wanted))
-
-    return run
-
-
 def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the ranges of each text out of it."""
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -336,12 +340,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                        F.monotonically_increasing_id().alias("row"), F.col(text_col).cast("string").alias("text"))
     ranges = (_repeated_ranges(rows, length).groupBy("row")
               .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
-    ranges = ranges.checkpoint()
-    rows = rows.withColumn("hash", F.xxhash64("row"))
-    touched = HashFilter(ranges.select(F.xxhash64("row").alias("hash")), "hash")
-    # Only texts that may have repeats travel to their ranges.
-    whole = rows.mapInArrow(_passing(touched, False), rows.schema).select("id", "text", F.lit(None).cast(RANGES).alias("ranges"))
-    found = (rows.mapInArrow(_passing(touched, True), rows.schema).join(ranges, "row", "left").select("id", "text", "ranges")
-             .union(whole).withColumn("id", F.when(F.col("id") < (1 << 63) - 1, F.col("id")))
+    found = (rows.join(ranges, "row", "left").select("id", "text", "ranges")
+             .withColumn("id", F.when(F.col("id") < (1 << 63) - 1, F.col("id")))
              .mapInArrow(_without, f"id bigint, n_bytes bigint, spans {RANGES}, kept binary"))
     return found.withColumnRenamed("id", id_col)

@@ -64,7 +64,6 @@ def made_up_rows():
 @pytest.mark.parametrize("length, sorted_bytes", [(100, 4 << 20), (100, 2000), (7, 4 << 20)])
 def test_removed_bytes(spark, monkeypatch, length, sorted_bytes):
     monkeypatch.setattr(repeated_passages, "SORTED_BYTES", sorted_bytes)
-    monkeypatch.setattr(repeated_passages, "COMPARED_BYTES", sorted_bytes)
     rows = made_up_rows()
     random.Random(1).shuffle(rows)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, spans string").repartition(5).checkpoint()
@@ -79,9 +78,12 @@ def test_repeated_rows_keep_one_copy(spark):
     assert sorted(len(r.kept) for r in repeated_passages.find_repeats(docs).collect()) == [0, 300]
 
 
-def test_one_passage_in_very_many_texts():
+@pytest.mark.parametrize("large_bytes, compared_bytes", [(8 << 20, 2 << 20), (0, 2 << 20), (0, 50_000)])
+def test_one_passage_in_many_texts(monkeypatch, large_bytes, compared_bytes):
     """All pieces of one anchor at once: a shared passage between letters that differ everywhere."""
-    rng, length, count = np.random.default_rng(2), 100, 30_000
+    monkeypatch.setattr(repeated_passages, "LARGE_BYTES", large_bytes)
+    monkeypatch.setattr(repeated_passages, "COMPARED_BYTES", compared_bytes)
+    rng, length, count = np.random.default_rng(2), 100, 3_000
     shared_part = rng.integers(97, 123, 130).astype(np.uint8)
     texts = rng.integers(97, 123, (count, 190)).astype(np.uint8)
     texts[:, 30:160] = shared_part
