@@ -194,11 +194,13 @@ def _repeated_starts(data: np.ndarray, ends: np.ndarray, length: int, later: boo
             places.append(at + block)
         value, place = np.concatenate(values), np.concatenate(places)
         order = np.argsort(value, kind="stable")
+        if not len(order):
+            continue
         place, equal = place[order], np.diff(value[order]) == 0
         if not later:
             again[place[np.append(equal, False) | np.append(False, equal)]] = True
             continue
-        new = np.append(True, ~equal)[:len(place)]
+        new = np.append(True, ~equal)
         first, passages = place[new][np.cumsum(new) - 1], np.lib.stride_tricks.sliding_window_view(data, length)
         others = np.flatnonzero(~new)
         for at in range(0, len(others), COMPARED_ROWS):
