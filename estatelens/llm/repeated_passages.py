@@ -151,7 +151,7 @@ def _cut_pieces(length: int, repeated: HashFilter):
                 leading = ranked[np.append(True, np.diff(same[ranked]) != 0)]
                 pieces = pa.RecordBatch.from_arrays(
                     [pa.array(ids[text[leading]]), pa.array(rows[text[leading]]), pa.array((first - begins)[leading]),
-                     pa.array((last - begins)[leading]), pa.array((place - first)[leading]), content.take(pa.array(leading))], CUT)
+                     pa.nulls(len(leading), pa.int64()), pa.array((place - first)[leading]), content.take(pa.array(leading))], CUT)
                 for at in range(0, len(leading), PASSED_ROWS):
                     yield pieces.slice(at, PASSED_ROWS)
                 copies = np.ones(len(first), bool)
@@ -294,12 +294,13 @@ def _repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
               .agg(F.sum("n").alias("n")).where(F.col("n") > 1).checkpoint())
     pieces = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     groups = 1 + pieces * length // SORTED_BYTES
-    # The anchor is part of the content, so it need not travel. Copies have no content and go by row.
+    # The anchor and the last start follow from the content, so they need not travel. Copies have no content and go by row.
     stretch = F.substring("content", F.col("at").cast("int") + 1, F.lit(1 << _doublings(length)))
     anchor = F.when(F.col("content").isNull(), F.col("row")).otherwise(F.xxhash64(stretch))
     return (rows.mapInArrow(_cut_pieces(length, HashFilter(counts, "anchor")),
                             "id bigint, row bigint, start bigint, last bigint, at bigint, content binary")
-            .repartition(groups, anchor).withColumn("anchor", anchor).select(*PIECES).sortWithinPartitions("anchor")
+            .repartition(groups, anchor).withColumn("anchor", anchor)
+            .withColumn("last", F.coalesce("last", F.col("start") + F.octet_length("content") - length)).select(*PIECES).sortWithinPartitions("anchor")
             .mapInArrow(_settle(length), "row bigint, start bigint, end bigint"))
 
 
