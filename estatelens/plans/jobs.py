@@ -9,6 +9,7 @@ checkpoints and crawled sources add up over all runs in a folder.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens import schemas
-from estatelens.operators import changes, cleaning, crawling, dvf, extraction, offsets, staging_history
+from estatelens.operators import changes, cleaning, crawling, dvf, extraction, offsets, paging, report_changes, staging_history
 from estatelens.session import run_dir
 from estatelens.sources import open_data, seeds, sinks
 from estatelens.sources.tables import read_table
@@ -349,6 +350,44 @@ def apply_change_requests(spark: SparkSession, root: str, out_dir: str | None =
     return spark.read.schema(schemas.PROPERTY_ADS).parquet(written)
 
 
+REPORT_TABLES = ("fetching_reports", "scheduling_reports", "analysis_reports")
+
+
+def apply_report_requests(spark: SparkSession, root: str, out_dir: str | None = None, now=None) -> DataFrame:
+    """Apply bulk requests to the three run-report tables, writing new snapshots and outcomes; all reports afterwards."""
+    out, requests = _out(spark, out_dir, "apply_report_requests"), read_table(spark, root, "report_requests")
+    tables, outcomes = [], []
+    for name in REPORT_TABLES:
+        table, found = report_changes.apply_report_requests(read_table(spark, root, name), requests, now or cleaning.FIXED_NOW, name)
+        written = spark.read.schema(schemas.TABLES[name]).parquet(sinks.write_batch(table, f"{out}/{name}", "run"))
+        tables.append(written.select(F.lit(name).alias("target"), "*"))
+        outcomes.append(found)
+    sinks.write_batch(functools.reduce(DataFrame.unionByName, outcomes), f"{out}/outcomes", "run")
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def page_tables(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, str]]:
+    """The seven stored tables that are browsed by page, with the key that orders each."""
+    cities, departments, regions = _dimensions(spark, root)
+    return {"property_ads": (read_table(spark, root, "property_ads"), "id"),
+            **{name: (read_table(spark, root, name), "id") for name in REPORT_TABLES},
+            "regions": (regions, "region_insee_code"), "departments": (departments, "department_insee_code"),
+            "cities": (cities, "city_insee_code")}
+
+
+def build_record_pages(spark: SparkSession, root: str, out_dir: str | None = None, limit: int = paging.PAGE_ROWS) -> DataFrame:
+    """Store all browsed tables in pages of ``limit`` rows; where each record stands.
+
+    ``paging.read_page`` opens a page of the tables written under ``out_dir``.
+    """
+    out = _out(spark, out_dir, "build_record_pages")
+    places = []
+    for name, (table, key) in page_tables(spark, root).items():
+        stored = paging.write_pages(table, f"{out}/{name}", key, limit)
+        places.append(stored.select(F.lit(name).alias("target"), F.col(key).cast("string").alias("record_key"), "page", "position"))
+    return functools.reduce(DataFrame.unionByName, places)
+
+
 def repair_stored_ads(spark: SparkSession, root: str, out_dir: str | None = None, ads: DataFrame | None = None) -> DataFrame:
     """Put stored building types of open-register sales right and refresh derived fields, with counts of what changed.
 
