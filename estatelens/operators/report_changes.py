@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens.functions.dates import iso_text_to_utc
-from estatelens.functions.json_text import is_json_text, parse_object, single_object, variant_text
+from estatelens.functions.json_text import parse_object, single_object, variant_text
 from estatelens.operators.changes import exact_id, request_order
 from estatelens.session import shared_dir
 
@@ -22,8 +22,12 @@ MAY_BE_NULL = ("discard_reason",)
 
 
 def _typed(value: Column, kind: T.DataType) -> Column:
-    """A JSON value as a column of type ``kind``, null when it isn't one: numbers in texts don't count."""
-    text, is_text, form = variant_text(value), is_json_text(value), F.schema_of_variant(value)
+    """A JSON value, given as ``text`` and ``form``, as a column of type ``kind``, null when it isn't one.
+
+    Numbers in texts don't count.
+    """
+    text, form = value.text, value.form
+    is_text = form == "STRING"
     number = (form == "BIGINT") | (form == "DOUBLE") | form.startswith("DECIMAL")
     if isinstance(kind, T.StringType):
         return F.when(is_text, text)
@@ -45,12 +49,15 @@ def parse_report_payloads(requests: DataFrame, table: T.StructType) -> DataFrame
     fields = [f for f in table.fields if f.name not in KEPT]
     names = [f.name for f in fields]
     parsed = requests.withColumn("_p", parse_object(F.col("payload"), names, names))
-    typed = parsed.withColumn("new", F.struct(*[_typed(F.col("_p")[f.name], f.dataType).alias(f.name) for f in fields]))
+    read = F.transform(F.array(*[F.col("_p")[n] for n in names]),
+                       lambda v: F.struct(variant_text(v).alias("text"), F.schema_of_variant(v).alias("form")))
+    typed = parsed.withColumn("_read", read).withColumn(
+        "new", F.struct(*[_typed(F.col("_read")[i], f.dataType).alias(f.name) for i, f in enumerate(fields)]))
     valid = F.col("_p").isNotNull() & F.col("_p._corrupt").isNull() & single_object(F.col("payload"))
-    for f in fields:
-        empty = F.coalesce(F.schema_of_variant(F.col("_p")[f.name]) == "VOID", F.lit(True))
+    for i, f in enumerate(fields):
+        empty = F.coalesce(F.col("_read")[i].form == "VOID", F.lit(True))
         valid &= F.col("new")[f.name].isNotNull() | (empty if f.name in MAY_BE_NULL else F.lit(False))
-    return typed.withColumn("payload_valid", F.coalesce(valid, F.lit(False))).drop("_p")
+    return typed.withColumn("payload_valid", F.coalesce(valid, F.lit(False))).drop("_p", "_read")
 
 
 def apply_report_requests(reports: DataFrame, requests: DataFrame, now, target: str) -> tuple[DataFrame, DataFrame]:
