@@ -5,17 +5,22 @@ or an ordinary word. It is judged by the guesses an informed attacker needs: a
 dynamic program cuts the value into words (cheap if frequent in the corpus),
 dates, repeats, keyboard walks and characters to be tried one by one, so that
 the product of the guesses is smallest. Values that stay expensive are secrets.
+
+Every word of the corpus has its rank, however rare. Tasks hold only the most
+frequent words, which settle nearly all values: the others cost at least as much
+as the first word behind them. Where that leaves a value open, its words are
+looked up in the full counts by a join.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import ChainMap, Counter
+from collections.abc import Iterator, Mapping
 from math import log10
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.llm.arrow_text import map_texts
@@ -36,6 +41,7 @@ CREDENTIAL = re.compile(
 # Guesses, as a power of ten, from which a value counts as a secret.
 LEAST_COST = 8.0
 
+# Words that every task holds in memory; it has no influence on results.
 WORDS = 50_000
 WORD_LENGTH = range(3, 25)
 LETTERS = re.compile(r"[a-z]+")
@@ -89,15 +95,16 @@ def doubled(value: str) -> list[int]:
     return sizes
 
 
-def guess_cost(value: str, ranks: dict[str, int]) -> float:
+def guess_cost(value: str, ranks: Mapping[str, int], other: int = 0) -> float:
     """Guesses for ``value`` by its cheapest segmentation, as a power of ten.
 
-    ``ranks`` numbers known words by frequency, from 1. Each further segment
-    costs a little for guessing how the value is put together.
+    ``ranks`` numbers known words by frequency, from 1. ``other`` is the rank of
+    all other letter runs of a word's length; at 0 they are no words. Each
+    further segment costs a little for guessing how the value is put together.
     """
     low = value.lower()
     plain = low.translate(LOOKALIKES)
-    walk = repeat = 0  # how far back a walk and a repeat ending here reach
+    walk = repeat = letters = 0  # how far back a walk, a repeat and letters ending here reach
     twice = doubled(value)
     firsts = [0] * len(twice)  # where the first of several equal parts ends
     best = [0.0]
@@ -116,38 +123,66 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
         for size in DATE_LENGTHS:
             if size <= end and DATE.fullmatch(value, end - size, end):
                 cost = min(cost, best[end - size] + log10(365 * 120 if size > 4 else 120) + 0.3)
+        letters = letters + 1 if "a" <= plain[end - 1] <= "z" else 0
         for size in WORD_LENGTH:
-            if size > end:
+            if size > letters:
                 break
-            exact, start = low[end - size:end], end - size
-            rank = ranks.get(exact) or 2 * ranks.get(plain[start:end], 0)
-            if rank:
-                capitals = value[start:end] != exact
-                cost = min(cost, best[start] + log10(rank + 1) + 0.3 * (1 + capitals))
+            start = end - size
+            if rank := ranks.get(plain[start:end], other):
+                exact = low[start:end]
+                rank *= 1 + (exact != plain[start:end])
+                cost = min(cost, best[start] + log10(rank + 1) + 0.3 * (1 + (value[start:end] != exact)))
         best.append(cost)
     return best[-1]
 
 
-def word_ranks(docs: DataFrame, text_col: str = "text", words: int = WORDS) -> dict[str, int]:
-    """The most frequent lower-case words of all texts, at most ``words``, numbered from 1."""
+def words_in(value: str) -> set[str]:
+    """All parts of a credential value that may be words."""
+    runs = LETTERS.findall(value.lower().translate(LOOKALIKES))
+    return {run[at:at + size] for run in runs for size in WORD_LENGTH for at in range(len(run) - size + 1)}
+
+
+def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``word, n`` of all lower-case words of 3 to 24 letters.
+
+    Credential values are left out: a password is no word because it leaked.
+    """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts = Counter()
         for text in batch.column(0).to_pylist():
-            counts.update(LETTERS.findall(text or ""))
+            text, at = text or "", 0
+            for m in CREDENTIAL.finditer(text):
+                counts.update(LETTERS.findall(text, at, m.start(1)))
+                at = m.end()
+            counts.update(LETTERS.findall(text, at))
         kept = [(w, n) for w, n in counts.items() if len(w) in WORD_LENGTH]
         return pa.RecordBatch.from_arrays([pa.array([w for w, _ in kept], pa.string()),
                                            pa.array([n for _, n in kept], pa.int64())], ["word", "n"])
 
     counted = map_texts(docs.select(F.col(text_col).cast("string").alias("text")), "text", "word string, n bigint", run)
-    shared_dir(docs.sparkSession)
-    top = most_frequent(counted.groupBy("word").agg(F.sum("n").alias("n")).checkpoint(), words).toArrow()
-    ranked = sorted(zip(top.column("n").to_pylist(), top.column("word").to_pylist()), key=lambda r: (-r[0], r[1]))
-    return {word: rank for rank, (_, word) in enumerate(ranked, 1)}
+    return counted.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def frequent_ranks(counts: DataFrame, words: int = WORDS) -> dict[str, int]:
+    """Ranks of the most frequent words, at most ``words`` of them.
+
+    A word's rank is the number of words at least as frequent, so equally
+    frequent ones share the last of their places.
+    """
+    top = most_frequent(counts, words).toArrow().to_pydict()
+    rank, seen = {}, 0
+    for n, same in sorted(Counter(top["n"]).items(), reverse=True):
+        rank[n] = seen = seen + same
+    return {word: rank[n] for word, n in zip(top["word"], top["n"])}
 
 
-def find_spans(text: str, ranks: dict[str, int]) -> Iterator[tuple[int, int, int]]:
-    """``start, end, kind number`` of every secret in a text."""
+def find_spans(text: str, ranks: Mapping[str, int], other: int = 0) -> Iterator[tuple[int, int, int]]:
+    """``start, end, kind number`` of every secret in a text.
+
+    With ``other``, the least rank of words that ``ranks`` lacks, values that
+    depend on the exact ranks of such words have the kind number -1.
+    """
     taken = []
     for m in ASSIGN.finditer(text):
         if len(m[1]) >= ASSIGN_LENGTH:
@@ -160,26 +195,72 @@ def find_spans(text: str, ranks: dict[str, int]) -> Iterator[tuple[int, int, int
     for m in CREDENTIAL.finditer(text):
         start, end = m.span(1)
         if not any(s <= start < e for s, e, _ in taken) and guess_cost(m[1], ranks) >= LEAST_COST:
-            yield start, end, 3
+            yield start, end, -1 if other and guess_cost(m[1], ranks, other) < LEAST_COST else 3
+
+
+def hard_values(values: DataFrame, counts: DataFrame, ranks: dict[str, int]) -> DataFrame:
+    """``key`` of the values that are hard to guess when every word of ``counts`` has its rank.
+
+    ``values`` holds distinct ``key, value``; ``ranks`` are those of the most
+    frequent words, which need no lookup.
+    """
+
+    def parts(batches):
+        for batch in batches:
+            for key, value in zip(*(c.to_pylist() for c in batch.columns)):
+                words = list(words_in(value) - ranks.keys())
+                yield pa.RecordBatch.from_arrays([pa.array([key] * len(words), pa.string()), pa.array(words, pa.string())],
+                                                 ["key", "word"])
+
+    def judge(batches):
+        for batch in batches:
+            hard = [key for key, value, words in zip(*(c.to_pylist() for c in batch.columns))
+                    if guess_cost(value, ChainMap({w["word"]: w["rank"] for w in words or []}, ranks)) >= LEAST_COST]
+            yield pa.RecordBatch.from_arrays([pa.array(hard, pa.string())], ["key"])
+
+    # One row for each different count: far fewer than words, so that one task can add them up.
+    places = counts.groupBy("n").agg(F.count("*").alias("words")).select(
+        "n", F.sum("words").over(Window.orderBy(F.desc("n"))).alias("rank"))
+    known = (values.select("key", "value").mapInArrow(parts, "key string, word string").join(counts, "word").join(places, "n")
+             .groupBy("key").agg(F.collect_list(F.struct("word", "rank")).alias("words")))
+    return values.join(known, "key", "left").select("key", "value", "words").mapInArrow(judge, "key string")
 
 
 def find_secrets(docs: DataFrame, ranks: dict[str, int] | None = None, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", words: int = WORDS) -> DataFrame:
     """Secrets of every row: ``<id_col>, spans``.
 
     Kinds are ``assign``, ``access`` and ``hex`` for the fixed forms and
-    ``guess`` for credential values that are hard to guess. ``ranks`` defaults
-    to the words of ``docs`` themselves. Null and empty texts have none;
-    repeated rows and rows without an id are searched like any other.
+    ``guess`` for credential values that are hard to guess. Without ``ranks``,
+    the words of ``docs`` themselves are known, all of them; tasks hold the
+    ``words`` most frequent ones. Null and empty texts have no secrets; repeated
+    rows and rows without an id are searched like any other.
     """
-    ranks = word_ranks(docs, text_col) if ranks is None else ranks
+    shared_dir(docs.sparkSession)
+    counts = word_counts(docs, text_col).checkpoint() if ranks is None else None
+    held = frequent_ranks(counts, words) if ranks is None else ranks
+    other = len(held) + 1 if ranks is None else 0
     span = pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
+    value = pa.struct([("span", span), ("value", pa.string())])
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [[{"start": s, "rank": k, "end": e, "kind": KINDS[k]} for s, e, k in find_spans(t or "", ranks)]
-                 for t in batch.column(1).to_pylist()]
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(span))], ["id", "spans"])
+        sure, unsure = [], []
+        for text in batch.column(1).to_pylist():
+            found = [({"start": s, "rank": k % 4, "end": e, "kind": KINDS[k]}, k) for s, e, k in find_spans(text or "", held, other)]
+            sure.append([s for s, k in found if k >= 0])
+            unsure.append([{"span": s, "value": text[s["start"]:s["end"]]} for s, k in found if k < 0])
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(sure, pa.list_(span)), pa.array(unsure, pa.list_(value))],
+                                          ["id", "spans", "unsure"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    return map_texts(rows, "text", f"id {kind}, spans {SPANS}", run).withColumnRenamed("id", id_col)
+    one = SPANS.removeprefix("array<").removesuffix(">")
+    found = map_texts(rows, "text", f"id {kind}, spans {SPANS}, unsure array<struct<span:{one},value:string>>", run)
+    if ranks is None:
+        found = found.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+        open_values = found.select("row", F.inline("unsure")).withColumn("key", F.sha2("value", 256))
+        hard = hard_values(open_values.groupBy("key").agg(F.first("value").alias("value")), counts, held)
+        more = open_values.join(hard, "key", "left_semi").groupBy("row").agg(F.collect_list("span").alias("more"))
+        found = found.join(more, "row", "left").withColumn(
+            "spans", F.when(F.col("more").isNull(), F.col("spans")).otherwise(F.concat("spans", "more")))
+    return found.select(F.col("id").alias(id_col), "spans")
