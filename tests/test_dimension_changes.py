@@ -19,7 +19,7 @@ def city(key, name):
 
 
 def log_of(spark, entries):
-    rows = [(i + 1, START + timedelta(seconds=i // 2), method, "cities", key,
+    rows = [(i + 1, START + timedelta(minutes=i // 2 * 7), method, "cities", key,
              None if body is None else body if isinstance(body, str) else json.dumps(body))
             for i, (method, key, body) in enumerate(entries)]
     shuffled = random.Random(1).sample(rows, len(rows))
@@ -78,6 +78,10 @@ LOGS = {
     "delete then create": [("DELETE", "01001", None), ("POST", None, city("01001", "Again"))],
     "many updates of one city": [("PUT", "01001", city("01001", f"Name {i}")) for i in range(100)],
     "a long chain of renames": [("PUT", "01001" if i == 0 else f"{20000 + i}", city(f"{20001 + i}", f"Name {i}")) for i in range(90)],
+    "one key comes and goes": [e for i in range(60) for e in [("POST", None, city("09999", f"New {i}"))] * (1 + i % 2)
+                               + [("PUT", "09999", city("09999", f"Newer {i}"))] * (i % 3) + [("DELETE", "09999", None)] * (i % 4)],
+    "random without renames": [e for e in random_log(3, KEYS[:5]) if e[0] != "PUT" or isinstance(e[2], str)
+                               or e[2]["city_insee_code"] == e[1]],
     "random 1": random_log(1, KEYS),
     "random 2": random_log(2, KEYS[:4]),
 }
