@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatelens.schemas import ITEM_NAMES
+
 
 def listings_restaged_per_crawl(staging_log: DataFrame) -> DataFrame:
     """Per source and crawl: documents staged, and those whose listing the source had staged with an older stamp.
@@ -49,6 +51,24 @@ def stranded_listings_by_day(staging_log: DataFrame, extraction_log: DataFrame)
             .agg(F.count(F.lit(1)).alias("staged_rows"), F.count_if("stranded").alias("stranded_rows")))
 
 
+def listing_history(staging_log: DataFrame, staged: DataFrame) -> DataFrame:
+    """One row per listing of a source: how often and how long its documents were seen, and whether one is still staged.
+
+    Documents with equal fields (null to null, NaN to NaN) show the same
+    listing; those without a nested object are left out. The log and the
+    current documents are counted together in one aggregation.
+    """
+    def documents(table: DataFrame, current: bool) -> DataFrame:
+        return table.filter(F.col("property_ad_data").isNotNull()).select(
+            "source_id", *[F.col(f"property_ad_data.{n}").alias(n) for n in ITEM_NAMES], "last_seen", F.lit(current).alias("current"))
+
+    days = (F.unix_micros("last_seen") - F.unix_micros("first_seen")) / F.lit(86_400_000_000)
+    return (documents(staging_log, False).unionByName(documents(staged, True)).groupBy("source_id", *ITEM_NAMES)
+            .agg(F.count(F.lit(1)).alias("sightings"), F.min("last_seen").alias("first_seen"),
+                 F.max("last_seen").alias("last_seen"), F.bool_or("current").alias("still_staged"))
+            .select("source_id", *ITEM_NAMES, "sightings", "first_seen", "last_seen", days.alias("days_online"), "still_staged"))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names).
 LISTINGS_RESTAGED_PER_CRAWL_SQL = """
 WITH firsts AS (SELECT source_id, property_ad_data AS d, min(last_seen) AS first_seen FROM staging_log
@@ -58,6 +78,14 @@ FROM staging_log s LEFT JOIN firsts f ON s.source_id = f.source_id AND s.propert
 GROUP BY ALL
 """
 
+LISTING_HISTORY_SQL = """
+WITH docs AS (SELECT source_id, property_ad_data AS d, last_seen AS seen, false AS current FROM staging_log
+              UNION ALL SELECT source_id, property_ad_data, last_seen, true FROM staged_listings)
+SELECT source_id, d.*, count(*) AS sightings, min(seen) AS first_seen, max(seen) AS last_seen,
+       (epoch_us(max(seen)) - epoch_us(min(seen))) / 86400000000.0 AS days_online, bool_or(current) AS still_staged
+FROM docs WHERE d IS NOT NULL GROUP BY source_id, d
+"""
+
 STRANDED_LISTINGS_BY_DAY_SQL = """
 SELECT source_id, CAST(last_seen AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS staged_rows,
        count(*) FILTER (EXISTS (SELECT 1 FROM extraction_log e WHERE e.source_id = s.source_id

@@ -313,6 +313,10 @@ def listings_restaged_per_crawl(spark: SparkSession, root: str) -> DataFrame:
     return staging_history.listings_restaged_per_crawl(read_table(spark, root, "staging_log"))
 
 
+def listing_history(spark: SparkSession, root: str) -> DataFrame:
+    return staging_history.listing_history(read_table(spark, root, "staging_log"), read_table(spark, root, "staged_listings"))
+
+
 def stranded_listings_by_day(spark: SparkSession, root: str) -> DataFrame:
     return staging_history.stranded_listings_by_day(read_table(spark, root, "staging_log"),
                                                     read_table(spark, root, "extraction_log"))
