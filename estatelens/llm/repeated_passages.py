@@ -36,6 +36,8 @@ LARGE_BYTES = 8 << 20
 # Texts whose equal pieces are folded before they travel.
 SLICE_BYTES = 4 << 20
 BLOCK = 1 << 17
+# Anchors are counted by their upper 40 bits, more than the filter of repeated ones looks at: fewer bytes travel.
+COUNTED_BITS = np.uint64(0xFFFFFFFFFF000000)
 # Pieces handed back to Spark at once.
 PASSED_ROWS = 8_192
 RANGES = "array<struct<start:bigint,end:bigint>>"
@@ -108,7 +110,7 @@ def _count_anchors(length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
-                found, times = np.unique(anchors(*_laid_out(part), length)[3], return_counts=True)
+                found, times = np.unique(anchors(*_laid_out(part), length)[3] & COUNTED_BITS, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["anchor", "n"])
 
     return run
@@ -304,27 +306,44 @@ def _repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
             .mapInArrow(_settle(length), "row bigint, start bigint, end bigint"))
 
 
+def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the ranges of each text that touch or overlap.
+
+    No passage is in two ranges, so they end in the order in which they start.
+    """
+    for batch in batches:
+        ranges = batch.column("ranges")
+        text, (start, end) = pc.list_parent_indices(ranges).to_numpy(), (c.to_numpy() for c in ranges.flatten().flatten())
+        ranked = np.lexsort((end, start, text))
+        text, start, end = _runs(text[ranked], start[ranked], end[ranked])
+        spans = pa.StructArray.from_arrays([pa.array(start), pa.array(end)], ["start", "end"])
+        borders = pa.array(np.searchsorted(text, np.arange(len(batch) + 1)), pa.int32())
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.ListArray.from_arrays(borders, spans)], ["row", "spans"])
+
+
 def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the ranges of each text out of it."""
-    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    """Cut the spans of each text out of it."""
     for batch in batches:
         for part in slices(batch, "text"):
-            sizes, spans, kept = [], [], []
-            for text, ranges in zip(part.column("text").to_pylist(), part.column("ranges").to_pylist()):
-                data, joined = (text or "").encode(), []
-                for r in sorted(ranges or [], key=lambda r: r["start"]):
-                    if joined and r["start"] <= joined[-1]["end"]:
-                        joined[-1]["end"] = max(joined[-1]["end"], r["end"])
-                    else:
-                        joined.append(r)
-                cuts = [0, *(r[side] for r in joined for side in ("start", "end")), len(data)]
+            sizes, kept = [], []
+            for text, spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist()):
+                data = text.encode()
+                cuts = [0, *(s[side] for s in spans for side in ("start", "end")), len(data)]
                 sizes.append(len(data))
-                spans.append(joined)
                 kept.append(b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2])))
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sizes, pa.int64()), pa.array(spans, span),
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sizes, pa.int64()), part.column("spans"),
                                               pa.array(kept, pa.binary())], ["id", "n_bytes", "spans", "kept"])
 
 
+def _marked(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """``rows`` with a column ``repeats``: whether ``spans`` has the row. Every task gets one bit for each row."""
+    word, bit = F.shiftright("row", 6), F.col("row").bitwiseAND(F.lit(63)).cast("int")
+    words = spans.groupBy(word.alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits"))
+    return (rows.join(F.broadcast(words), word == F.col("word"), "left")
+            .withColumn("repeats", F.coalesce(F.getbit("bits", bit) == 1, F.lit(False))).drop("word", "bits"))
+
+
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """Bytes of every text that lie in a passage which also starts earlier.
 
@@ -341,9 +360,13 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     shared_dir(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit((1 << 63) - 1)).alias("id"),
                        F.monotonically_increasing_id().alias("row"), F.col(text_col).cast("string").alias("text"))
-    ranges = (_repeated_ranges(rows, length).groupBy("row")
-              .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
-    found = (rows.join(ranges, "row", "left").select("id", "text", "ranges")
-             .withColumn("id", F.when(F.col("id") < (1 << 63) - 1, F.col("id")))
-             .mapInArrow(_without, f"id bigint, n_bytes bigint, spans {RANGES}, kept binary"))
-    return found.withColumnRenamed("id", id_col)
+    spans = (_repeated_ranges(rows, length).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+             .mapInArrow(_joined, f"row bigint, spans {RANGES}").checkpoint())
+    # Only texts with repeats travel to their spans.
+    marked = _marked(rows, spans)
+    cut = (marked.where("repeats").join(spans, "row").select("id", "text", "spans")
+           .mapInArrow(_without, f"id bigint, n_bytes bigint, spans {RANGES}, kept binary"))
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    whole = marked.where(~F.col("repeats")).select("id", F.octet_length(data).cast("bigint").alias("n_bytes"),
+                                                   F.array().cast(RANGES).alias("spans"), data.alias("kept"))
+    return cut.union(whole).select(F.when(F.col("id") < (1 << 63) - 1, F.col("id")).alias(id_col), "n_bytes", "spans", "kept")

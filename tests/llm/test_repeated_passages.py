@@ -1,6 +1,7 @@
 """Repeated passages against a set of all passages seen so far, and sorted suffixes against plain sorting."""
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -111,3 +112,27 @@ def test_lengths_that_fit(spark):
 
 def test_empty_table(spark):
     assert repeated_passages.find_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def shuffle_files(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {files.apply(i).getPath(): files.apply(i).length() for i in range(files.size()) if "shuffle_" in files.apply(i).getName()}
+
+
+def test_texts_without_repeats_stay_in_place(spark):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(string.ascii_letters + string.digits, k=20_000)) for _ in range(200)]
+    texts[150] += texts[20][:500]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4).checkpoint()
+    before = shuffle_files(spark)
+    found = repeated_passages.find_repeats(docs)
+    assert {r.doc_id: bytes(r.kept).decode() for r in found.collect()} == dict(enumerate(texts)) | {150: texts[150][:20_000]}
+    moved = sum(size for path, size in shuffle_files(spark).items() if path not in before)
+    assert 0 < moved < sum(map(len, texts)) / 2
+
+
+def test_rows_with_spans_are_marked(spark):
+    rows = spark.range(0, 200).union(spark.range(5 << 33, (5 << 33) + 200)).toDF("row")
+    wanted = {0, 63, 64, 130, (5 << 33) + 63, (5 << 33) + 199}
+    spans = spark.createDataFrame([(r,) for r in wanted], "row long")
+    assert {r.row for r in repeated_passages._marked(rows, spans).collect() if r.repeats} == wanted
