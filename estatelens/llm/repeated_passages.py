@@ -11,6 +11,7 @@ suffixes are sorted by induction, which puts equal passages side by side.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ SLICE_BYTES = 4 << 20
 BLOCK = 1 << 17
 # Anchors are counted by their upper 40 bits, more than the filter of repeated ones looks at: fewer bytes travel.
 COUNTED_BITS = np.uint64(0xFFFFFFFFFF000000)
+# Repeated anchors that one filter tells apart well. More are dealt to several filters by bits that these don't look at.
+FILTERED_ANCHORS, DEALT_SHIFT, DEALT_BITS = 1 << 25, 24, 0x1FFF
 # Pieces handed back to Spark at once.
 PASSED_ROWS = 8_192
 RANGES = "array<struct<start:bigint,end:bigint>>"
@@ -93,7 +96,8 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
                 first.append(starts[new])
                 last.append(closing)
                 place.append(found[new] + block)
-                own.append(hashes[found[new]])
+                # The smallest hashes are alike in their upper bits, which filters look at: spread them.
+                own.append(hashes[found[new]] * _BASE)
             before = starts[-1], found[-1] + block
     if not first:
         return *(np.zeros(0, np.int64) for _ in range(3)), np.zeros(0, np.uint64)
@@ -128,10 +132,10 @@ CUT = ["id", "row", "start", "last", "at", "content"]
 PIECES = ["anchor", "id", "row", "start", "last", "content"]
 
 
-def _cut_pieces(length: int, repeated: HashFilter):
-    """Pieces with a repeated anchor. Of equal ones in a run of texts the first is passed on whole.
+def _cut_pieces(length: int, repeated: HashFilter, share: int, shares: int):
+    """Pieces with a repeated anchor, for one share of all anchors.
 
-    The others come without content, joined: they repeat it.
+    Of equal ones in a run of texts the first is passed on whole. The others come without content, joined: they repeat it.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,6 +144,7 @@ def _cut_pieces(length: int, repeated: HashFilter):
                 data, ends = _laid_out(part)
                 first, last, place, anchor = anchors(data, ends, length)
                 kept = repeated.passes(anchor)
+                kept &= (anchor >> np.uint64(DEALT_SHIFT) & np.uint64(DEALT_BITS)) % np.uint64(shares) == np.uint64(share)
                 first, last, place = first[kept], last[kept], place[kept]
                 if not len(first):
                     continue
@@ -294,14 +299,18 @@ def _repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
     """``row, start, end`` of the byte ranges that repeat earlier ones; they may overlap."""
     counts = (rows.select("text").mapInArrow(_count_anchors(length), "anchor bigint, n bigint").groupBy("anchor")
               .agg(F.sum("n").alias("n")).where(F.col("n") > 1).checkpoint())
-    pieces = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    pieces, repeated = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    shares = 1 + repeated // FILTERED_ANCHORS
+    dealt = F.shiftright("anchor", DEALT_SHIFT).bitwiseAND(F.lit(DEALT_BITS)) % shares
+    cut = reduce(DataFrame.union, (
+        rows.mapInArrow(_cut_pieces(length, HashFilter(counts.where(dealt == share), "anchor"), share, shares),
+                        "id bigint, row bigint, start bigint, last bigint, at bigint, content binary")
+        for share in range(shares)))
     groups = 1 + pieces * length // SORTED_BYTES
     # The anchor and the last start follow from the content, so they need not travel. Copies have no content and go by row.
     stretch = F.substring("content", F.col("at").cast("int") + 1, F.lit(1 << _doublings(length)))
     anchor = F.when(F.col("content").isNull(), F.col("row")).otherwise(F.xxhash64(stretch))
-    return (rows.mapInArrow(_cut_pieces(length, HashFilter(counts, "anchor")),
-                            "id bigint, row bigint, start bigint, last bigint, at bigint, content binary")
-            .repartition(groups, anchor).withColumn("anchor", anchor)
+    return (cut.repartition(groups, anchor).withColumn("anchor", anchor)
             .withColumn("last", F.coalesce("last", F.col("start") + F.octet_length("content") - length)).select(*PIECES).sortWithinPartitions("anchor")
             .mapInArrow(_settle(length), "row bigint, start bigint, end bigint"))
 

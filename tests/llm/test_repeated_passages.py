@@ -136,3 +136,17 @@ def test_rows_with_spans_are_marked(spark):
     wanted = {0, 63, 64, 130, (5 << 33) + 63, (5 << 33) + 199}
     spans = spark.createDataFrame([(r,) for r in wanted], "row long")
     assert {r.row for r in repeated_passages._marked(rows, spans).collect() if r.repeats} == wanted
+
+
+def test_more_anchors_than_one_filter_holds(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "FILTERED_ANCHORS", 60)
+    rows = made_up_rows()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3).checkpoint()
+    got = repeated_passages.find_repeats(docs).select("doc_id", "kept").collect()
+    assert sorted((-1 if r.doc_id is None else r.doc_id, bytes(r.kept)) for r in got) == [(r[0], r[4]) for r in plain_result(rows, 100)]
+
+
+def test_anchor_hashes_fill_their_range():
+    data = np.random.default_rng(4).integers(97, 123, 200_000).astype(np.uint8)
+    hashes = repeated_passages.anchors(data, np.array([len(data)]), 100)[3]
+    assert np.histogram(hashes >> np.uint64(60), np.arange(17))[0].min() > len(hashes) / 20
